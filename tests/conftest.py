@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 import tempfile
 
@@ -63,7 +64,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if str(s.dtype).startswith("datetime"):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            df[c] = s.astype("datetime64[us]").astype("int64").astype(str)
+            df[c] = s.dt.strftime("%Y-%m-%d %H:%M:%S.%f").where(s.notna(), "None")
         else:
             df[c] = s.map(_canon)
     return df.sort_values(list(df.columns)).reset_index(drop=True)
@@ -74,8 +75,14 @@ def _canon(v):
         return "None"
     if isinstance(v, float):
         return repr(round(v, 9))
-    if isinstance(v, pd.Timestamp):
-        return str(v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v)
+    if isinstance(v, _dt.datetime):
+        if v.tzinfo:
+            v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, _dt.date):
+        return v.strftime("%Y-%m-%d 00:00:00.000000")
+    if isinstance(v, (bytes, bytearray)):
+        return repr(bytes(v))
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
