@@ -74,7 +74,7 @@ def _canon(v):
     if v is None or (isinstance(v, float) and pd.isna(v)):
         return "None"
     if isinstance(v, float):
-        return repr(round(v, 9))
+        return repr(v)
     if isinstance(v, _dt.datetime):
         if v.tzinfo:
             v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
@@ -92,16 +92,33 @@ def _canon(v):
     return str(v)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
-    """Order-insensitive comparison of a Spark result with expected rows, column by column."""
+def _float_columns(df: pd.DataFrame) -> list[str]:
+    return [c for c in df.columns if str(df[c].dtype).startswith(("float", "Float"))]
+
+
+def assert_same_rows(spark_df, expected: pd.DataFrame, rel_tol: float = 1e-9) -> None:
+    """Order-insensitive comparison of a Spark result with expected rows.
+
+    Non-float columns must be equal; float columns may differ by ``rel_tol`` (sums of doubles
+    depend on the order of addition).
+    """
     got = spark_df.toPandas()
-    assert list(got.columns) == [c for c in got.columns if c in expected.columns]
-    a = _normalise(got)
-    b = _normalise(expected[list(got.columns)])
+    expected = expected[list(got.columns)]
+    floats = sorted(set(_float_columns(got)) | set(_float_columns(expected)))
+    others = [c for c in got.columns if c not in floats]
+    a = _normalise(got.astype({c: "float64" for c in floats}))
+    b = _normalise(expected.astype({c: "float64" for c in floats}))
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
-    diff = a.merge(b, how="outer", indicator=True)
-    bad = diff[diff["_merge"] != "both"]
-    assert bad.empty, bad.head(20).to_string()
+    if others:
+        a = a.sort_values(others + floats).reset_index(drop=True)
+        b = b.sort_values(others + floats).reset_index(drop=True)
+        mismatch = (a[others] != b[others]).any(axis=1)
+        assert not mismatch.any(), pd.concat([a[mismatch].head(10), b[mismatch].head(10)]).to_string()
+    for c in floats:
+        x = pd.to_numeric(a[c].replace("None", None), errors="coerce").astype(float)
+        y = pd.to_numeric(b[c].replace("None", None), errors="coerce").astype(float)
+        same = (x.isna() & y.isna()) | ((x - y).abs() <= rel_tol * (1 + y.abs()))
+        assert same.all(), pd.concat([a[~same].head(10), b[~same].head(10)]).to_string()
 
 
 def assert_matches_sql(spark_df, base: str, sql: str) -> None:

@@ -83,3 +83,33 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
         *df.columns,
         *[_combine(aggs[n][0], F.col(prior[n]), F.col(inner[n])).alias(n) for n in names])
     return out
+
+
+def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                    columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c`` for each of ``columns``: the value on the previous row of the key in
+    ``order`` (null for the first row), like ``lag(c)``, without one task per key.
+
+    Inside a bucket ``lag`` is used; the first row of a bucket takes the last row of the
+    nearest earlier non-empty bucket, found in the small per-bucket table.  ``order`` are
+    column names (ascending) and must be unique within a key.
+    """
+    keys = list(keys)
+    b = "__prev_bucket"
+    d = df.withColumn(b, bucket)
+    last = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(o) for o in order]))
+    per_bucket = d.groupBy(*keys, b).agg(last.alias("__last"))
+    key_alias = {k: f"__prev_k{i}" for i, k in enumerate(keys)}
+    prior = per_bucket.select(
+        *[F.col(k).alias(key_alias[k]) for k in keys], F.col(b).alias("__prev_b"),
+        F.lag("__last").over(Window.partitionBy(*keys).orderBy(b)).alias("__prior"))
+    w = Window.partitionBy(*keys, b).orderBy(*order)
+    d = d.select("*", F.row_number().over(w).alias("__rn"),
+                 *[F.lag(c).over(w).alias(f"__in_{c}") for c in columns])
+    cond = [F.col(b) == F.col("__prev_b")]
+    cond += [F.col(k).eqNullSafe(F.col(key_alias[k])) for k in keys]
+    j = d.join(prior, on=cond, how="left")
+    first = F.col("__rn") == 1
+    return j.select(*df.columns, *[
+        F.when(first, F.col("__prior")[c]).otherwise(F.col(f"__in_{c}")).alias(prefix + c)
+        for c in columns])
