@@ -86,24 +86,32 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-                    columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                    columns: Sequence[str], prefix: str = "prev_",
+                    direction: str = "previous") -> DataFrame:
     """Add ``prefix + c`` for each of ``columns``: the value on the previous row of the key in
-    ``order`` (null for the first row), like ``lag(c)``, without one task per key.
+    ``order`` (null for the first row), like ``lag(c)``, without one task per key.  With
+    ``direction="next"`` it is the following row instead, like ``lead(c)``.
 
-    Inside a bucket ``lag`` is used; the first row of a bucket takes the last row of the
-    nearest earlier non-empty bucket, found in the small per-bucket table.  ``order`` are
-    column names (ascending) and must be unique within a key.
+    Inside a bucket ``lag``/``lead`` is used; the first (last) row of a bucket takes the last
+    (first) row of the nearest earlier (later) non-empty bucket, found in the small per-bucket
+    table.  ``order`` are column names (ascending) and must be unique within a key.
     """
+    if direction not in ("previous", "next"):
+        raise ValueError("direction must be 'previous' or 'next'")
+    forward = direction == "previous"
     keys = list(keys)
     b = "__prev_bucket"
     d = df.withColumn(b, bucket)
-    last = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(o) for o in order]))
-    per_bucket = d.groupBy(*keys, b).agg(last.alias("__last"))
+    pick = F.max_by if forward else F.min_by
+    edge = pick(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(o) for o in order]))
+    per_bucket = d.groupBy(*keys, b).agg(edge.alias("__edge"))
     key_alias = {k: f"__prev_k{i}" for i, k in enumerate(keys)}
+    neighbour = F.lag if forward else F.lead
     prior = per_bucket.select(
         *[F.col(k).alias(key_alias[k]) for k in keys], F.col(b).alias("__prev_b"),
-        F.lag("__last").over(Window.partitionBy(*keys).orderBy(b)).alias("__prior"))
-    w = Window.partitionBy(*keys, b).orderBy(*order)
+        neighbour("__edge").over(Window.partitionBy(*keys).orderBy(b)).alias("__prior"))
+    sort = [F.col(o) if forward else F.col(o).desc() for o in order]
+    w = Window.partitionBy(*keys, b).orderBy(*sort)
     d = d.select("*", F.row_number().over(w).alias("__rn"),
                  *[F.lag(c).over(w).alias(f"__in_{c}") for c in columns])
     cond = [F.col(b) == F.col("__prev_b")]
