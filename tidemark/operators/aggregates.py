@@ -93,7 +93,7 @@ def unique_per_window(df: DataFrame, user: str, ts: str = "ts", size: str = "1 h
     """Exact distinct ``user`` per tumbling window: ``window_start, window_end, out``."""
     width = duration_us(size)
     start = floor_us(micros(ts), width)
-    pairs = df.groupBy(start.alias("__s"), F.col(user)).agg()
+    pairs = df.select(start.alias("__s"), F.col(user)).distinct()
     return (pairs.groupBy("__s").agg(F.count(F.lit(1)).alias(out))
                  .select(from_micros(F.col("__s")).alias("window_start"),
                          from_micros(F.col("__s") + F.lit(width)).alias("window_end"), out))
