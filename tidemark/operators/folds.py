@@ -71,7 +71,8 @@ def rising_alerts(df: DataFrame, key: str, value: str, ts: str, tie: str,
                 pending = None
         if pending is not None:
             fired.append(pending)
-        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(fired), "__fire": fired})
+        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(fired), dtype=object),
+                             "__fire": pd.Series(fired, dtype="int64")})
 
     key_type = df.schema[key].dataType.simpleString()
     out = rows.groupBy(key, "__seg").applyInPandas(
@@ -116,8 +117,10 @@ def periodic_mean(df: DataFrame, key: str, value: str, ts: str, tie: str,
         if pending is not None:
             fire.append(pending)
             mean.append(last)
-        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(fire), "__fire": fire,
-                             "mean": pd.array(mean, dtype="Float64")})
+        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(fire), dtype=object),
+                             "__fire": pd.Series(fire, dtype="int64"),
+                             "mean": pd.Series([m if m is not None else float("nan")
+                                                for m in mean], dtype="float64")})
 
     key_type = df.schema[key].dataType.simpleString()
     out = rows.groupBy(key, "__seg").applyInPandas(
