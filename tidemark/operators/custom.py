@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.grouped import apply_sorted_groups
+
 
 def map_with_setup(df: DataFrame, setup: Callable[[], Any],
                    fn: Callable[[Any, pd.DataFrame], pd.DataFrame],
@@ -109,13 +111,19 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def process_window(df: DataFrame, keys: Sequence[str], ts: str, size: str,
-                   fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
-                   schema: StructType | str) -> DataFrame:
+                   fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]],
+                   schema: StructType, order: Sequence[str] = ()) -> DataFrame:
     """Run ``fn(key + (window_start, window_end), rows)`` over all rows of each key's
-    tumbling window of ``size``; the window bounds arrive as the last two key fields."""
+    tumbling window of ``size`` (rows sorted by ``ts`` then ``order``); ``fn`` returns output
+    tuples matching ``schema``.
+
+    Windows are grouped by a shuffle on ``(keys, window)`` and handed to Python many per
+    Arrow batch (see :mod:`tidemark.operators.grouped`).
+    """
     w = F.window(ts, size)
     d = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
-    return d.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+    return apply_sorted_groups(d, [*keys, "window_start", "window_end"], [ts, *order], fn,
+                               schema)
 
 
 class KeyedContext:

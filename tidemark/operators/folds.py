@@ -3,8 +3,9 @@
 Both are ordered folds: each timer depends on the previous one, which no window frame
 expresses.  They are still split finely: a key's rows are cut into *segments* wherever the gap
 between consecutive rows is at least the timer's delay, because any timer pending before such
-a gap has fired by the next row.  Each ``(key, segment)`` is folded independently by a small
-pandas function, so a hot key spreads over many tasks and no task holds a whole key.
+a gap has fired by the next row.  Segments are hash-partitioned and folded independently,
+streaming through sorted rows, so a hot key spreads over many tasks and only fold state is
+held in memory.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tidemark.functions.time import duration_us, floor_us, from_micros, micros
+from tidemark.operators.grouped import Fold, fold_sorted_groups
 from tidemark.operators.scan import previous_values, running_aggregates
 
 SEGMENT_BUCKET = "1 minute"
@@ -35,6 +38,31 @@ def _segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], gap_us: i
         .drop("__start", "__prev_t")
 
 
+class _RiseFold(Fold):
+    def __init__(self, hold_us: int):
+        self.hold_us = hold_us
+
+    def start(self, key: tuple):
+        self.key, self.pending = key[0], None
+
+    def step(self, row: dict):
+        out = []
+        t = int(row["__t"])
+        if self.pending is not None and self.pending <= t:
+            out.append((self.key, self.pending))
+            self.pending = None
+        prev, v = row["__p"], row["__v"]
+        if prev is not None and not pd.isna(prev):
+            if v > prev and self.pending is None:
+                self.pending = t + self.hold_us
+            elif v < prev:
+                self.pending = None
+        return out
+
+    def finish(self):
+        return [(self.key, self.pending)] if self.pending is not None else None
+
+
 def rising_alerts(df: DataFrame, key: str, value: str, ts: str, tie: str,
                   hold: str = "1 second") -> DataFrame:
     """Alert when ``value`` rises and does not fall again within ``hold``.
@@ -54,32 +82,38 @@ def rising_alerts(df: DataFrame, key: str, value: str, ts: str, tie: str,
     rows = seg.select(key, "__seg", "__t", F.col(tie).alias("__tie"),
                       F.col(value).cast("double").alias("__v"),
                       F.col(f"__prev_{value}").cast("double").alias("__p"))
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["__t", "__tie"])
-        fired = []
-        pending = None
-        for t, v, p in zip(pdf["__t"].to_numpy(), pdf["__v"].to_numpy(), pdf["__p"].to_numpy()):
-            if pending is not None and pending <= t:
-                fired.append(pending)
-                pending = None
-            if pd.isna(p):
-                continue
-            if v > p and pending is None:
-                pending = int(t) + hold_us
-            elif v < p:
-                pending = None
-        if pending is not None:
-            fired.append(pending)
-        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(fired), dtype=object),
-                             "__fire": pd.Series(fired, dtype="int64")})
-
-    key_type = df.schema[key].dataType.simpleString()
-    out = rows.groupBy(key, "__seg").applyInPandas(
-        fold, schema=f"{key} {key_type}, __fire long")
+    key_type = df.schema[key].dataType
+    schema = StructType([StructField(key, key_type), StructField("__fire", LongType())])
+    out = fold_sorted_groups(rows, [key, "__seg"], ["__t", "__tie"],
+                             lambda: _RiseFold(hold_us), schema)
     return out.select(key, from_micros(F.col("__fire")).alias("fire_ts"))
 
 
+class _MeanFold(Fold):
+    def __init__(self, delay_us: int):
+        self.delay_us = delay_us
+
+    def start(self, key: tuple):
+        self.key, self.pending, self.last = key[0], None, None
+
+    def step(self, row: dict):
+        out = []
+        t = int(row["__t"])
+        if self.pending is not None and self.pending <= t:
+            out.append((self.key, self.pending, self.last))
+            self.pending = None
+        if self.pending is None:
+            self.pending = t + self.delay_us
+        c = row["__cnt"]
+        self.last = float(row["__sum"]) / float(c) if c else None
+        return out
+
+    def finish(self):
+        if self.pending is None:
+            return None
+        return [(self.key, self.pending, self.last)]
+
+
 def periodic_mean(df: DataFrame, key: str, value: str, ts: str, tie: str,
                   delay: str = "10 seconds") -> DataFrame:
     """Report the all-time mean of ``value`` ``delay`` after activity.
@@ -99,31 +133,8 @@ def periodic_mean(df: DataFrame, key: str, value: str, ts: str, tie: str,
                            {"__sum": ("sum", F.col("__cv")), "__cnt": ("count", F.col("__cv"))})
     seg = _segment(d, [key], order, delay_us)
     rows = seg.select(key, "__seg", "__t", F.col(tie).alias("__tie"), "__sum", "__cnt")
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["__t", "__tie"])
-        fire, mean = [], []
-        pending = None
-        last = None
-        for t, s, c in zip(pdf["__t"].to_numpy(), pdf["__sum"].to_numpy(),
-                           pdf["__cnt"].to_numpy()):
-            if pending is not None and pending <= t:
-                fire.append(pending)
-                mean.append(last)
-                pending = None
-            if pending is None:
-                pending = int(t) + delay_us
-            last = (float(s) / float(c)) if c else None
-        if pending is not None:
-            fire.append(pending)
-            mean.append(last)
-        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(fire), dtype=object),
-                             "__fire": pd.Series(fire, dtype="int64"),
-                             "mean": pd.Series([m if m is not None else float("nan")
-                                                for m in mean], dtype="float64")})
-
-    key_type = df.schema[key].dataType.simpleString()
-    out = rows.groupBy(key, "__seg").applyInPandas(
-        fold, schema=f"{key} {key_type}, __fire long, mean double")
+    schema = StructType([StructField(key, df.schema[key].dataType),
+                         StructField("__fire", LongType()), StructField("mean", DoubleType())])
+    out = fold_sorted_groups(rows, [key, "__seg"], ["__t", "__tie"],
+                             lambda: _MeanFold(delay_us), schema)
     return out.select(key, from_micros(F.col("__fire")).alias("fire_ts"), "mean")
-

@@ -115,21 +115,20 @@ WINDOW_SUMMARY_SCHEMA = StructType([
     StructField("last_url", StringType())])
 
 
-def summarize_visit_window(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """A visitor's hour: visits, distinct non-null URLs, first and last URL by time."""
+def summarize_visit_window(key: tuple, rows: pd.DataFrame):
+    """A visitor's hour (rows in time order): visits, distinct non-null URLs, first and last
+    URL."""
     user, start, end = key
-    rows = rows.sort_values(["ts", "visit_id"])
-    return pd.DataFrame([{
-        "user_name": user, "window_start": start, "window_end": end, "visits": len(rows),
-        "distinct_urls": int(rows["url"].dropna().nunique()),
-        "first_url": rows["url"].iloc[0], "last_url": rows["url"].iloc[-1]}])
+    urls = rows["url"]
+    yield (user, start, end, len(rows), int(urls.nunique(dropna=True)), urls.iloc[0],
+           urls.iloc[-1])
 
 
 def window_process_function(spark: SparkSession, base: str) -> DataFrame:
     """A user function over all visits of each visitor's hour, with the hour's bounds."""
     visits = read_table(spark, base, "url_visits").select("visit_id", "user_name", "url", "ts")
     return C.process_window(visits, ["user_name"], "ts", "1 hour", summarize_visit_window,
-                            WINDOW_SUMMARY_SCHEMA)
+                            WINDOW_SUMMARY_SCHEMA, order=["visit_id"])
 
 
 GATE_SCHEMA = StructType([StructField("reading_id", LongType()),
