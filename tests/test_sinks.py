@@ -70,3 +70,15 @@ def test_jdbc_statements():
     assert "WHEN MATCHED AND ((s.ts > t.ts) OR (s.ts = t.ts AND s.visit_id > t.visit_id))" in merge
     ins = jdbc.insert_missing_sql("t", "s_stage", ["reading_id", "vc"], ["reading_id"])
     assert "NOT EXISTS" in ins and "t.reading_id = s.reading_id" in ins
+
+
+def test_daily_quality_job_rerun_replaces(spark, sf001, tmp_dir):
+    history, alerts = os.path.join(tmp_dir, "history"), os.path.join(tmp_dir, "alerts")
+    first = quality.run_daily_quality_job(spark, sf001, history, alerts)
+    quality.run_daily_quality_job(spark, sf001, history, alerts, start="2026-11-10",
+                                  end="2026-11-12")
+    assert tables.read_current(spark, history).count() == 210
+    assert tables.read_current(spark, alerts).count() == first.count()
+    stored = tables.read_current(spark, history)
+    expected = quality.metric_history_rerun(spark, sf001)
+    assert stored.count() == expected.count()

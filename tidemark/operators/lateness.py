@@ -8,8 +8,9 @@ event-time window ``[start, end)`` is closed for it when ``end - 1 ms <= waterma
 when ``end + delay <= M``.
 
 ``M`` is a global running maximum in arrival order, computed with the two-level scan of
-:mod:`tidemark.operators.scan`: buckets are epoch-aligned slices of the arrival time, so the
-work spreads over all tasks and the bucket table grows with the time span, not the row count.
+:mod:`tidemark.operators.scan`: buckets are epoch-aligned minutes of the arrival time, so the
+work spreads over all tasks, and the one serial step (a running maximum over the bucket table)
+handles one row per minute of the feed's span (43,200 for a month), whatever its volume.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tidemark.functions.time import duration_us, floor_us, from_micros, micros
 from tidemark.operators.scan import running_aggregates
 
 ONE_MS_US = 1_000
-DEFAULT_BUCKET = "1 second"
+DEFAULT_BUCKET = "1 minute"
 
 
 def prior_max(df: DataFrame, values: Mapping[str, Column | str], order: Sequence[str],

@@ -192,3 +192,19 @@ SELECT dt, tbl, col, metric, value, value_min, value_max, notification_level
 FROM ({DAILY_QUALITY_SQL})
 WHERE notification_level >= 0 AND (value < value_min OR value > value_max)
 """
+
+
+def run_daily_quality_job(spark: SparkSession, base: str, history_path: str, alerts_path: str,
+                          start: str = MONTH_START, end: str = MONTH_END,
+                          rules=DEFAULT_RULES, min_level: int = 0) -> DataFrame:
+    """The whole daily run, persisted: metrics merged into the history table (a rerun
+    replaces its days), and the alerts of the run's violations merged into the alerts table
+    by alert id (a rerun replaces, never duplicates).  Returns the run's alerts.
+    """
+    from tidemark.sinks.tables import replace_by_key
+
+    metrics = run_checks(_tables(spark, base), rules, start, end)
+    replace_by_key(metrics, history_path, ["dt", "tbl", "col", "metric"])
+    alerts = alert_records(violations(metrics, min_level))
+    replace_by_key(alerts, alerts_path, ["alert_id"])
+    return alerts
