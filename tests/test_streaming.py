@@ -165,3 +165,55 @@ def test_unique_visitors_stream(spark, data_root, tmp_dir):
     got = spark.read.parquet(out)
     assert got.count() <= expected.count()
     assert got.join(expected, ["window_start", "window_end", "uv"], "left_anti").count() == 0
+
+
+def _far_future_row(table, **values):
+    """One made-up row far after the month (advances the watermark past every timer)."""
+    row = table.slice(0, 1).to_pylist()[0]
+    row.update(values)
+    return pa.Table.from_pylist([row], schema=table.schema)
+
+
+FUTURE = dt.datetime(2027, 6, 1, tzinfo=dt.timezone.utc)
+
+
+def test_rise_alerts_stream_equals_batch(spark, data_root, tmp_dir):
+    from tidemark.plans import sensors
+    from tidemark.streaming import timers
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    table = _slices(spark, base, "sensor_readings", ["arrival_ts", "reading_id"], 1, src)
+    _write(_far_future_row(table, reading_id=10**12, sensor_id="zz-future", ts=FUTURE,
+                           arrival_ts=FUTURE, temperature=1.0),
+           os.path.join(src, "part-001.parquet"))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    _run(timers.rise_alerts_stream_job(spark, src, out, ckpt,
+                                       trigger={"availableNow": True}))
+    expected = sensors.sensor_rise_alerts(spark, base)
+    assert_same_rows(spark.read.parquet(out), expected.toPandas())
+
+
+def test_payment_timeout_stream_equals_batch(spark, data_root, tmp_dir):
+    from tidemark.plans import orders
+    from tidemark.streaming import timers
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    table = _slices(spark, base, "order_events", ["ts", "event_id"], 1, src)
+    _write(_far_future_row(table, event_id=10**12, order_id=-1, event_type="modify", ts=FUTURE),
+           os.path.join(src, "part-001.parquet"))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    _run(timers.payment_timeout_stream_job(spark, src, out, ckpt))
+    expected = orders.order_payment_timeout(spark, base)
+    assert_same_rows(spark.read.parquet(out), expected.toPandas())
+
+
+def test_fail_sequence_stream_equals_batch(spark, data_root, tmp_dir):
+    from tidemark.plans import logins
+    from tidemark.streaming import timers
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    _slices(spark, base, "login_events", ["ts", "login_id"], 3, src)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    _run(timers.fail_sequence_stream_job(spark, src, out, ckpt))
+    expected = logins.login_fail_sequence(spark, base)
+    assert_same_rows(spark.read.parquet(out), expected.toPandas())
