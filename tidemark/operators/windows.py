@@ -68,3 +68,11 @@ def tumbling_counts(df: DataFrame, keys: Sequence[str], ts: str = "ts", size: st
               .select(*keys, from_micros(F.col("__start")).alias("window_start"),
                       from_micros(F.col("__start") + F.lit(size_us)).alias("window_end"),
                       out))
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Merge same-typed frames by column name, keeping duplicates."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out

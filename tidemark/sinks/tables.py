@@ -107,3 +107,9 @@ def append_new(new: DataFrame, path: str, keys: Sequence[str]) -> int:
 def local_path(path: str) -> str:
     """``path`` without a ``file:`` scheme (for tests reading written files)."""
     return path[len("file:"):] if path.startswith("file:") else os.path.abspath(path)
+
+
+def insert_select(spark: SparkSession, target_path: str, query: str) -> None:
+    """Run a SQL query over registered views and append its rows to the Parquet table at
+    ``target_path`` (the sink table of a declared pipeline)."""
+    spark.sql(query).write.mode("append").parquet(target_path)

@@ -205,3 +205,33 @@ def interval_join_stream(buys: DataFrame, views: DataFrame, lower: str = "10 min
         (F.col("view_ts") >= F.col("buy_ts") - F.expr(f"INTERVAL {lower}")) & \
         (F.col("view_ts") <= F.col("buy_ts") + F.expr(f"INTERVAL {upper}"))
     return b.join(v, cond, "inner")
+
+
+def as_event_table(df: DataFrame, name: str, columns: dict[str, str], time_col: str,
+                   delay: str = "0 seconds") -> DataFrame:
+    """Rename fields (``{new: old}``), declare ``time_col`` as event time and expose the
+    result to SQL as the temporary view ``name``; works for batch and stream alike."""
+    d = df.select(*[F.col(old).alias(new) for new, old in columns.items()])
+    if d.isStreaming:
+        d = d.withWatermark(time_col, delay)
+    d.createOrReplaceTempView(name)
+    return d
+
+
+def union_event_streams(*dfs: DataFrame, ts: str = "ts", delay: str = "0 seconds"
+                        ) -> DataFrame:
+    """Merge same-shaped feeds, each with its own watermark; the merged feed advances at the
+    pace of its slowest input (Spark's default ``multipleWatermarkPolicy=min``)."""
+    marked = [d.withWatermark(ts, delay) for d in dfs]
+    out = marked[0]
+    for d in marked[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def run_resumable(df: DataFrame, path: str, checkpoint: str, every: str = "10 seconds",
+                  fmt: str = "parquet", mode: str = "append") -> StreamingQuery:
+    """Start a stream whose progress is saved to ``checkpoint``, triggering every ``every``;
+    restarting with the same checkpoint resumes where it stopped."""
+    return (df.writeStream.outputMode(mode).format(fmt).option("path", path)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
