@@ -217,3 +217,34 @@ def test_fail_sequence_stream_equals_batch(spark, data_root, tmp_dir):
     _run(timers.fail_sequence_stream_job(spark, src, out, ckpt))
     expected = logins.login_fail_sequence(spark, base)
     assert_same_rows(spark.read.parquet(out), expected.toPandas())
+
+
+def test_hot_items_from_raw_lines_stream(spark, data_root, tmp_dir):
+    from tidemark.operators.parsing import parse_behavior_lines
+    base = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(f"{base}/behavior_lines.parquet")
+    folder = os.path.join(tmp_dir, "lines")
+    lines.orderBy("line_id").select("value").coalesce(1).write.text(os.path.join(folder, "a"))
+    # one made-up view far in the future closes every window
+    spark.createDataFrame([("1,1,1,pv,1811000000",)], "value string").coalesce(1) \
+        .write.text(os.path.join(folder, "b"))
+    stream = spark.readStream.text(folder + "/a").unionByName(spark.readStream.text(folder + "/b"))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    _run(jobs.hot_items_from_lines_job(stream, out, ckpt))
+    _run(jobs.hot_items_from_lines_job(stream, out, ckpt))
+    valid = parse_behavior_lines(lines).where("valid").where(F.col("behavior") == "pv")
+    expected = top_n(sliding_counts(valid, ["item_id"], "ts", "1 hour", "5 minutes"),
+                     ["window_end"], "cnt", ["item_id"], 3)
+    got = spark.read.parquet(out).drop("batch_id")
+    assert_same_rows(got.select(*expected.columns), expected.toPandas())
+
+
+def test_late_rows_get_their_own_output(spark, data_root, tmp_dir):
+    from tidemark.plans import behavior
+    base = os.path.join(data_root, "sf0.001")
+    tagged = behavior.late_behavior_rows(spark, base)
+    main, late = os.path.join(tmp_dir, "main"), os.path.join(tmp_dir, "late")
+    jobs.write_with_late_output(tagged, main, late)
+    n_late = tagged.where("is_late").count()
+    assert spark.read.parquet(late).count() == n_late > 0
+    assert spark.read.parquet(main).count() == tagged.count() - n_late

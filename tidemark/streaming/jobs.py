@@ -34,17 +34,16 @@ def with_event_time(df: DataFrame, ts: str = "ts", delay: str = "0 seconds") ->
     return df.withWatermark(ts, delay)
 
 
-def hot_items_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         size: str = "1 hour", slide: str = "5 minutes", n: int = 3,
-                         delay: str = "0 seconds", trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Rank the ``n`` most viewed items of each sliding window as windows close.
+def hot_items_ranking(feed: DataFrame, output: str, checkpoint: str, size: str = "1 hour",
+                      slide: str = "5 minutes", n: int = 3, delay: str = "0 seconds",
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Rank the ``n`` most viewed items of each sliding window of a behaviour stream
+    (``item_id``, ``behavior``, ``ts``) as windows close.
 
     Window counts are kept in Spark's state store and emitted once, final, when the
     watermark passes a window's end (append mode); each micro-batch then ranks its closed
     windows and writes them under ``output/batch_id=N`` (overwritten on replay).
     """
-    feed = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
     views = with_event_time(feed.where(F.col("behavior") == "pv"), "ts", delay)
     counts = views.groupBy(F.window("ts", size, slide).alias("w"), "item_id") \
         .agg(F.count(F.lit(1)).alias("cnt"))
@@ -59,6 +58,30 @@ def hot_items_stream_job(spark: SparkSession, source: str, output: str, checkpoi
     return _start(writer, checkpoint, trigger)
 
 
+def hot_items_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
+                         size: str = "1 hour", slide: str = "5 minutes", n: int = 3,
+                         delay: str = "0 seconds", trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """:func:`hot_items_ranking` over a folder of behaviour Parquet files."""
+    feed = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
+    return hot_items_ranking(feed, output, checkpoint, size, slide, n, delay, trigger)
+
+
+def parsed_behavior_stream(lines: DataFrame) -> DataFrame:
+    """Typed behaviour rows from a stream of raw ``value`` lines (a topic or text files);
+    malformed lines are left out (see :func:`behavior_ingest` for the quarantine)."""
+    parsed = parse_behavior_lines(lines)
+    return parsed.where("valid").select("user_id", "item_id", "category_id", "behavior", "ts")
+
+
+def hot_items_from_lines_job(lines: DataFrame, output: str, checkpoint: str,
+                             trigger: dict | None = None, **ranking) -> StreamingQuery:
+    """Hot items fed by raw behaviour lines, e.g. ``read_kafka(...)`` of the topic the file
+    lines were published to, or ``read_lines_stream(...)`` of a folder."""
+    return hot_items_ranking(parsed_behavior_stream(lines), output, checkpoint,
+                             trigger=trigger, **ranking)
+
+
 def unique_visitors_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
                                size: str = "1 hour", delay: str = "0 seconds",
                                trigger: dict | None = None) -> StreamingQuery:
@@ -235,3 +258,11 @@ def run_resumable(df: DataFrame, path: str, checkpoint: str, every: str = "10 se
     restarting with the same checkpoint resumes where it stopped."""
     return (df.writeStream.outputMode(mode).format(fmt).option("path", path)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
+def write_with_late_output(tagged: DataFrame, main_path: str, late_path: str,
+                           flag: str = "is_late") -> None:
+    """Write rows of a lateness-tagged frame to the main output and the late rows to their
+    own output; the flag is computed once, both writes read the same tagged plan."""
+    tagged.where(~F.col(flag)).drop(flag).write.mode("append").parquet(main_path)
+    tagged.where(F.col(flag)).drop(flag).write.mode("append").parquet(late_path)
