@@ -52,3 +52,19 @@ def bucket_start(ts: Column | str, width: str | int) -> Column:
 def plus(ts: Column | str, delta: str | int) -> Column:
     """``ts`` shifted by a duration, exactly."""
     return from_micros(micros(ts) + F.lit(duration_us(delta)))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of ``ts`` in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of ``ts`` in UTC, whatever the session time zone."""
+    us = micros(ts)
+    day_us = F.pmod(us, F.lit(86_400_000_000))
+    secs = F.floor(day_us / F.lit(1_000_000)).cast("int")
+    clock = F.format_string("%02d:%02d:%02d", F.floor(secs / 3600).cast("int"),
+                            F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"),
+                            F.pmod(secs, F.lit(60)))
+    return F.concat_ws(" ", utc_date(ts).cast("string"), clock)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import utc_text
+
 
 def top_n(df: DataFrame, group: Sequence[str], score: str, tie: Sequence[str], n: int = 3,
           rank: str = "rank") -> DataFrame:
@@ -32,7 +34,6 @@ def leaderboard_text(ranked: DataFrame, window_end: str = "window_end", rank: st
                                                   F.col(cnt).alias("c"))))
     body = F.array_join(F.transform(lines, lambda x: F.format_string(
         "No. %d: item %d, %d views", x["r"], x["i"], x["c"])), "\n")
-    heading = F.concat(F.lit("Window ending "),
-                       F.date_format(F.col(window_end), "yyyy-MM-dd HH:mm:ss"))
+    heading = F.concat(F.lit("Window ending "), utc_text(window_end))
     return (ranked.groupBy(window_end).agg(body.alias("__body"))
                   .select(window_end, F.concat_ws("\n", heading, F.col("__body")).alias("report")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import duration_us, floor_us, from_micros, micros
+from tidemark.functions.time import duration_us, floor_us, from_micros, micros, utc_date
 from tidemark.operators.aggregates import approx_unique_per_window
 from tidemark.operators.joins import interval_join
 from tidemark.operators.lateness import prior_max, tag_late_rows, with_prior_max_ts
@@ -144,7 +144,7 @@ def hourly_pv_uv(spark: SparkSession, base: str) -> DataFrame:
     hot users and items, then one small aggregate per (hour, category).
     """
     views = page_views(read_table(spark, base, "user_behavior"))
-    hour = F.date_trunc("hour", F.col("ts")).alias("hour")
+    hour = from_micros(floor_us(micros("ts"), duration_us("1 hour"))).alias("hour")
     per_user = views.groupBy(hour, "category_id", "user_id").agg(
         F.count(F.lit(1)).alias("__n"))
     return per_user.groupBy("hour", "category_id").agg(
@@ -192,7 +192,7 @@ def behavior_daily_quality(spark: SparkSession, base: str, start: str = "2026-11
     import datetime as _dt
     ub = read_table(spark, base, "user_behavior")
     first = _dt.date.fromisoformat(start) - _dt.timedelta(days=1)
-    day = F.to_date(F.col("ts"))
+    day = utc_date("ts")
     scan = ub.where(day.between(F.lit(first), F.lit(_dt.date.fromisoformat(end))))
     per_event = scan.groupBy(day.alias("dt"), "user_id", "item_id", "category_id", "behavior",
                              "ts").agg(F.count(F.lit(1)).alias("__n"))
@@ -333,7 +333,8 @@ GROUP BY category_id, s
 """
 
 HOURLY_PV_UV_SQL = """
-SELECT date_trunc('hour', ts) AS hour, category_id, count(*) AS pv, count(DISTINCT user_id) AS uv
+SELECT to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour,
+       category_id, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2
 """
 
