@@ -151,23 +151,25 @@ def timed_gate(events: DataFrame, switches: DataFrame, key: str, event_id: str,
     in time order, per key (two-level scan, no task per key).
     """
     t_us = micros(ts)
+    carried = [c for c in events.columns if c != key]
+
+    def nulls() -> list[Column]:
+        return [F.lit(None).cast(events.schema[c].dataType).alias(c) for c in carried]
+
+    no_time = F.lit(None).cast("long")
+    close_us = t_us + F.col(duration_ms) * 1000
     opens = switches.select(F.col(key), t_us.alias("__t"), F.lit(1).alias("__kind"),
-                            t_us.alias("__open"), F.lit(None).cast("long").alias("__close"),
-                            F.lit(None).cast(events.schema[event_id].dataType).alias("__id"))
-    closes = switches.select(F.col(key), (t_us + F.col(duration_ms) * 1000).alias("__t"),
-                             F.lit(0).alias("__kind"), F.lit(None).cast("long").alias("__open"),
-                             (t_us + F.col(duration_ms) * 1000).alias("__close"),
-                             F.lit(None).cast(events.schema[event_id].dataType).alias("__id"))
+                            t_us.alias("__open"), no_time.alias("__close"), *nulls())
+    closes = switches.select(F.col(key), close_us.alias("__t"), F.lit(0).alias("__kind"),
+                             no_time.alias("__open"), close_us.alias("__close"), *nulls())
     evs = events.select(F.col(key), t_us.alias("__t"), F.lit(2).alias("__kind"),
-                        F.lit(None).cast("long").alias("__open"),
-                        F.lit(None).cast("long").alias("__close"), F.col(event_id).alias("__id"))
+                        no_time.alias("__open"), no_time.alias("__close"), *carried)
     edges = opens.unionByName(closes).unionByName(evs)
     b = floor_us(F.col("__t"), duration_us(bucket))
     scanned = running_aggregates(
-        edges, [key], ["__t", "__kind", "__id"], b,
+        edges, [key], ["__t", "__kind", event_id], b,
         {"__last_open": ("max", F.col("__open")), "__last_close": ("max", F.col("__close"))})
     passing = scanned.where((F.col("__kind") == 2) & F.col("__last_open").isNotNull()
                             & (F.col("__last_close").isNull()
                                | (F.col("__last_close") <= F.col("__last_open"))))
-    ids = passing.select(F.col("__id").alias(event_id))
-    return events.join(ids, event_id, "left_semi")
+    return passing.select(*events.columns)
