@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_matches_sql
-from tidemark.plans import behavior, ingest, logins, orders, quality, sensors, stays, visits
+from tidemark.plans import behavior, ingest, logins, logs, orders, quality, sensors, stays, visits
 
 CASES = [
     (behavior, "hot_items_stream", "HOT_ITEMS_SQL"),
@@ -26,6 +26,9 @@ CASES = [
     (ingest, "behavior_file_ingest", "BEHAVIOR_FILE_INGEST_SQL"),
     (ingest, "word_count", "WORD_COUNT_SQL"),
     (ingest, "running_word_count", "RUNNING_WORD_COUNT_SQL"),
+    (ingest, "merged_behavior_feed", "MERGED_BEHAVIOR_FEED_SQL"),
+    (ingest, "behavior_lines_publish", "BEHAVIOR_LINES_PUBLISH_SQL"),
+    (logs, "log_first_char_class", "LOG_FIRST_CHAR_CLASS_SQL"),
     (quality, "daily_quality_checks", "DAILY_QUALITY_SQL"),
     (quality, "null_count_metric", "NULL_COUNT_SQL"),
     (quality, "duplicate_count_metric", "DUPLICATE_COUNT_SQL"),
@@ -79,7 +82,8 @@ ODD = ["hot_items_stream", "late_behavior_rows", "category_window_counts_with_gr
        "sensor_gated_readings", "latest_url_upsert", "visit_count_changelog",
        "visits_by_control_url", "order_payment_timeout", "payment_reconcile",
        "login_fail_sequence", "login_failure_streaks", "merged_stays",
-       "behavior_daily_quality", "receipt_amount_quartiles"]
+       "behavior_daily_quality", "receipt_amount_quartiles", "log_first_char_class",
+       "merged_behavior_feed"]
 
 
 @pytest.mark.parametrize("module,name,sql", [c for c in CASES if c[1] in ODD],

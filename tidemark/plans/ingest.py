@@ -90,3 +90,13 @@ SELECT line_id, coalesce(ok, false) AS valid,
        CASE WHEN ok THEN to_timestamp(CAST(f[5] AS BIGINT)) END AS ts
 FROM c
 """
+
+MERGED_BEHAVIOR_FEED_SQL = f"""
+SELECT 'feed' AS source, seq AS src_id, user_id, item_id, category_id, behavior, ts
+FROM user_behavior
+UNION ALL
+SELECT 'file', line_id, user_id, item_id, category_id, behavior, ts
+FROM ({BEHAVIOR_FILE_INGEST_SQL}) WHERE valid
+"""
+
+BEHAVIOR_LINES_PUBLISH_SQL = "SELECT line_id, value FROM behavior_lines"

@@ -43,3 +43,13 @@ def log_batch_word_count(spark: SparkSession, base: str, every: str = "2 seconds
     return batch_word_count(logs, "received_at", decode_utf8("body"), duration_us(every))
 
 
+
+
+# Reference SQL (DuckDB): the first byte read as two hex digits.
+LOG_FIRST_CHAR_CLASS_SQL = """
+SELECT log_id,
+       CASE WHEN octet_length(body) = 0 THEN NULL
+            WHEN substr(hex(body), 1, 2) BETWEEN '61' AND '7A' THEN 'letter'
+            WHEN substr(hex(body), 1, 2) BETWEEN '30' AND '39' THEN 'number' END AS type
+FROM log_events
+"""
