@@ -48,3 +48,15 @@ def test_read_partition_prunes_to_a_day(spark, sf001):
     day = read_partition(orders, "2026-11-21")
     assert day.count() == orders.where("dt = DATE'2026-11-21'").count() > 0
     assert read_partition(orders, "2026-11-22", offset_days=-1).count() == day.count()
+
+
+def test_round_robin_rebalance_shares(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.visits import rebalance
+    visits = read_table(spark, sf001, "url_visits")
+    spread = rebalance(visits, 3).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    sizes = sorted(r["count"] for r in spread)
+    assert len(sizes) == 3 and sizes[-1] - sizes[0] <= 1 and sum(sizes) == visits.count()
+    hashed = rebalance(visits, 3, random=True, seed_col="visit_id")
+    assert hashed.count() == visits.count()
