@@ -47,3 +47,17 @@ def test_previous_and_next_values_equal_lag_lead(spark, rows):
     got_p = {r.id: (r.p_v, r.p_id) for r in prev.collect()}
     got_n = {r.id: (r.n_v, r.n_id) for r in nxt.collect()}
     assert {i: got_p[i] + got_n[i] for i in got_p} == expected
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows_strategy, st.integers(1, 3), st.integers(1, 9))
+def test_previous_rows_equal_lags(spark, rows, k, width):
+    from tidemark.operators.scan import previous_rows
+    data = [(key, t, i, v) for i, (key, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t long, id long, v long")
+    got = previous_rows(df, ["k"], ["t", "id"], F.floor(F.col("t") / width), ["v", "id"], k)
+    w = Window.partitionBy("k").orderBy("t", "id")
+    cols = [F.lag(c, i).over(w).alias(f"prev{i}_{c}") for i in range(1, k + 1) for c in ("v", "id")]
+    expected = {r.id: tuple(r[1:]) for r in df.select("id", *cols).collect()}
+    names = [f"prev{i}_{c}" for i in range(1, k + 1) for c in ("v", "id")]
+    assert {r.id: tuple(r[n] for n in names) for r in got.collect()} == expected

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import duration_us, floor_us, micros
-from tidemark.operators.scan import previous_values, running_aggregates
+from tidemark.operators.scan import previous_rows, previous_values, running_aggregates
 
 SCAN_BUCKET = "1 hour"
 
@@ -43,42 +43,40 @@ def alert_streaks(df: DataFrame, keys: Sequence[str], order: Sequence[str], is_f
 
 def match_repeated(df: DataFrame, keys: Sequence[str], order: Sequence[str], cond: Column,
                    columns: Sequence[str], times: int = 3) -> DataFrame:
-    """Every run of ``times`` adjacent rows of a key all meeting ``cond`` (runs overlap).
-
-    Returns ``keys..., __end, step, columns...``: one row per matched row, ``step`` 1..times,
-    grouped by the index ``__end`` of the run's last row.  A run ends where the streak of
-    consecutive matches reaches ``times``; its rows are found by equi-joining on
-    ``(keys, index)``.
-    """
-    d = failure_streaks(df, keys, order, cond)
-    ends = d.where(F.col("streak") >= times).select(
-        *keys, F.col("__idx").alias("__end"),
-        F.explode(F.sequence(F.lit(1), F.lit(times))).alias("step"))
-    ends = ends.withColumn("__idx", F.col("__end") - times + F.col("step"))
-    rows = d.select(*keys, "__idx", *columns)
-    return ends.join(rows, [*keys, "__idx"], "inner").drop("__idx")
+    """Rows ending a run of ``times`` adjacent rows of a key that all meet ``cond`` (runs
+    overlap), with the run's earlier rows alongside: ``prev{i}_{c}`` is column ``c`` of the
+    row ``i`` places before.  One ordered pass (see :func:`previous_rows`)."""
+    k = times - 1
+    d = df.withColumn("__ok", F.coalesce(cond, F.lit(False)))
+    if k == 0:
+        return d.where("__ok").drop("__ok")
+    p = previous_rows(d, keys, order, _bucket(order[0]), [*columns, "__ok"], k)
+    met = F.col("__ok")
+    for i in range(1, k + 1):
+        met = met & F.coalesce(F.col(f"prev{i}___ok"), F.lit(False))
+    return p.where(met).drop("__ok", *[f"prev{i}___ok" for i in range(1, k + 1)])
+
+
+def _step(c: str, s: int, times: int) -> Column:
+    """Column ``c`` of step ``s`` (1..times) of a run ending at the current row."""
+    back = times - s
+    return F.col(c) if back == 0 else F.col(f"prev{back}_{c}")
 
 
 def match_sequence_wide(df: DataFrame, keys: Sequence[str], order: Sequence[str], cond: Column,
                         columns: Sequence[str], times: int = 3) -> DataFrame:
-    """:func:`match_repeated` with one row per match and columns ``c1..c{times}``."""
-    steps = match_repeated(df, keys, order, cond, columns, times)
-    aggs = [F.max(F.when(F.col("step") == i, F.col(c))).alias(f"{c}{i}")
-            for c in columns for i in range(1, times + 1)]
-    return steps.groupBy(*keys, "__end").agg(*aggs).drop("__end")
+    """One row per run: ``keys..., c1..c{times}`` for each of ``columns``."""
+    runs = match_repeated(df, keys, order, cond, columns, times)
+    return runs.select(*keys, *[_step(c, s, times).alias(f"{c}{s}")
+                                for c in columns for s in range(1, times + 1)])
 
 
 def match_sequence_lists(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                          cond: Column, columns: Sequence[str], times: int = 3) -> DataFrame:
-    """:func:`match_repeated` with one row per match and one ordered array per column."""
-    steps = match_repeated(df, keys, order, cond, columns, times)
-    packed = F.array_sort(F.collect_list(F.struct("step", *columns)))
-    out = steps.groupBy(*keys, "__end").agg(packed.alias("__p"))
-    return out.select(*keys, *[F.transform("__p", _field(c)).alias(c) for c in columns])
-
-
-def _field(name: str):
-    return lambda s: s[name]
+    """One row per run: ``keys...`` and one ordered array per column."""
+    runs = match_repeated(df, keys, order, cond, columns, times)
+    return runs.select(*keys, *[F.array(*[_step(c, s, times) for s in range(1, times + 1)])
+                                .alias(c) for c in columns])
 
 
 def next_event_timeout(df: DataFrame, key: str, order: Sequence[str], kind: str, ts: str,

@@ -121,3 +121,60 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     return j.select(*df.columns, *[
         F.when(first, F.col("__prior")[c]).otherwise(F.col(f"__in_{c}")).alias(prefix + c)
         for c in columns])
+
+
+def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                  columns: Sequence[str], k: int, prefix: str = "prev") -> DataFrame:
+    """Add ``{prefix}{i}_{c}`` for ``i`` in ``1..k`` and each of ``columns``: the value on the
+    ``i``-th previous row of the key in ``order`` (null before the first), like
+    ``lag(c, i)``, in one pass and without one task per key.
+
+    Inside a bucket ``lag(c, i)`` is used.  The first ``k`` rows of a bucket take the rest
+    from a small table holding the last ``k`` rows of every bucket, in which one marker per
+    bucket, placed before the bucket's rows, collects the ``k`` tail rows preceding it.
+    ``order`` are column names (ascending) and must be unique within a key.
+    """
+    keys = list(keys)
+    b = "__pr_bucket"
+    d = df.withColumn(b, bucket)
+    asc = Window.partitionBy(*keys, b).orderBy(*order)
+    desc = Window.partitionBy(*keys, b).orderBy(*[F.col(o).desc() for o in order])
+    d = d.select("*", F.row_number().over(asc).alias("__pr_rn"),
+                 F.row_number().over(desc).alias("__pr_rn_desc"),
+                 *[F.lag(c, i).over(asc).alias(f"__pr_in{i}_{c}")
+                   for i in range(1, k + 1) for c in columns])
+    carried = list(dict.fromkeys([*order, *columns]))
+    tails = d.where(F.col("__pr_rn_desc") <= k).select(
+        *keys, b, F.lit(1).alias("__pr_marker"), *carried)
+    markers = d.where(F.col("__pr_rn") == 1).select(
+        *keys, b, F.lit(0).alias("__pr_marker"),
+        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in carried])
+    small = tails.unionByName(markers)
+    w = Window.partitionBy(*keys).orderBy(b, "__pr_marker", *order)
+    # Each earlier non-empty bucket adds one marker and at least one tail row, so the k tail
+    # rows preceding a bucket lie within the 2k rows before its marker.
+    tail_rows = F.collect_list(F.when(F.col("__pr_marker") == 1,
+                                      F.struct(*[F.col(c) for c in columns])))
+    before = small.select(*keys, b, "__pr_marker",
+                          tail_rows.over(w.rowsBetween(-2 * k, -1)).alias("__pr_tail")) \
+        .where(F.col("__pr_marker") == 0) \
+        .select(*keys, b, *[F.try_element_at("__pr_tail", F.lit(-j)).alias(f"__pr_b{j}")
+                            for j in range(1, k + 1)])
+    key_alias = {kk: f"__pr_k{i}" for i, kk in enumerate(keys)}
+    before = before.select(*[F.col(kk).alias(key_alias[kk]) for kk in keys],
+                           F.col(b).alias("__pr_bb"), *[f"__pr_b{j}" for j in range(1, k + 1)])
+    cond = [F.col(b) == F.col("__pr_bb")]
+    cond += [F.col(kk).eqNullSafe(F.col(key_alias[kk])) for kk in keys]
+    j = d.join(before, on=cond, how="left")
+    outs = []
+    rn = F.col("__pr_rn")
+    for i in range(1, k + 1):
+        for c in columns:
+            from_before = None
+            for jdx in range(1, i + 1):
+                # row rn (1-based) needs the (i - rn + 1)-th row before its bucket when rn <= i
+                pick = F.col(f"__pr_b{i - jdx + 1}")[c]
+                from_before = F.when(rn == jdx, pick) if from_before is None \
+                    else from_before.when(rn == jdx, pick)
+            outs.append(from_before.otherwise(F.col(f"__pr_in{i}_{c}")).alias(f"{prefix}{i}_{c}"))
+    return j.select(*df.columns, *outs)
