@@ -1,4 +1,4 @@
-"""Plain-Python models of the ordered folds, used as brute-force references in tests."""
+"""Plain-Python models of the ordered folds, used as brute-force expectations in tests."""
 
 from __future__ import annotations
 
