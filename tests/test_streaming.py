@@ -183,12 +183,13 @@ def test_rise_alerts_stream_equals_batch(spark, data_root, tmp_dir):
     base = os.path.join(data_root, "sf0.001")
     src = os.path.join(tmp_dir, "src")
     table = _slices(spark, base, "sensor_readings", ["arrival_ts", "reading_id"], 1, src)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    _run(timers.rise_alerts_stream_job(spark, src, out, ckpt))
+    # stopped with timers pending in the checkpoint; the restart fires them
     _write(_far_future_row(table, reading_id=10**12, sensor_id="zz-future", ts=FUTURE,
                            arrival_ts=FUTURE, temperature=1.0),
            os.path.join(src, "part-001.parquet"))
-    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
-    _run(timers.rise_alerts_stream_job(spark, src, out, ckpt,
-                                       trigger={"availableNow": True}))
+    _run(timers.rise_alerts_stream_job(spark, src, out, ckpt))
     expected = sensors.sensor_rise_alerts(spark, base)
     assert_same_rows(spark.read.parquet(out), expected.toPandas())
 
@@ -199,9 +200,11 @@ def test_payment_timeout_stream_equals_batch(spark, data_root, tmp_dir):
     base = os.path.join(data_root, "sf0.001")
     src = os.path.join(tmp_dir, "src")
     table = _slices(spark, base, "order_events", ["ts", "event_id"], 1, src)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    _run(timers.payment_timeout_stream_job(spark, src, out, ckpt))
+    # open attempts survive the stop and time out after the restart
     _write(_far_future_row(table, event_id=10**12, order_id=-1, event_type="modify", ts=FUTURE),
            os.path.join(src, "part-001.parquet"))
-    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
     _run(timers.payment_timeout_stream_job(spark, src, out, ckpt))
     expected = orders.order_payment_timeout(spark, base)
     assert_same_rows(spark.read.parquet(out), expected.toPandas())
