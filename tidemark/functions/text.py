@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
 
 
 def _c(col: Column | str) -> Column:
@@ -82,6 +82,3 @@ def first_char_class(body: Column | str, exclusive: bool = False) -> Column:
         number = first.between(lo_0, hi_9)
     return F.when(letter, F.lit("letter")).when(number, F.lit("number"))
 
-
-__all__ = ["decode_utf8", "first_char_class", "is_utf8", "line_tokens", "lines",
-           "register_string_length", "string_length", "StringType"]

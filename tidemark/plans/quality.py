@@ -8,7 +8,6 @@ turn the run into alerts; ``metric_history_rerun`` shows that a rerun replaces a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators.quality import (
     DEFAULT_RULES,
