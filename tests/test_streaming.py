@@ -251,3 +251,27 @@ def test_late_rows_get_their_own_output(spark, data_root, tmp_dir):
     n_late = tagged.where("is_late").count()
     assert spark.read.parquet(late).count() == n_late > 0
     assert spark.read.parquet(main).count() == tagged.count() - n_late
+
+
+def test_late_adjusted_hot_items_stream(spark, data_root, tmp_dir):
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    _slices(spark, base, "user_behavior", ["arrival_ts", "seq"], 3, src)
+    out = os.path.join(tmp_dir, "out")
+    _run(jobs.late_adjusted_hot_items_job(spark, src, out, os.path.join(tmp_dir, "c1"),
+                                          max_files_per_trigger=1))
+    views = spark.read.parquet(f"{base}/user_behavior.parquet").where(F.col("behavior") == "pv")
+    late = spark.read.parquet(f"{out}/late")
+    counts = spark.read.parquet(f"{out}/counts")
+    assert late.count() + counts.agg(F.sum("cnt")).first()[0] == views.count()
+    accepted = views.join(late.select("seq"), "seq", "left_anti")
+    hour = F.window("ts", "1 hour").start.alias("window_start")
+    expected = top_n(accepted.groupBy(hour, "item_id").agg(F.count(F.lit(1)).alias("cnt")),
+                     ["window_start"], "cnt", ["item_id"], 3)
+    got = jobs.current_rankings(spark, out)
+    assert_same_rows(got.select(*expected.columns), expected.toPandas())
+    # replaying every batch from scratch writes the same outputs
+    _run(jobs.late_adjusted_hot_items_job(spark, src, out, os.path.join(tmp_dir, "c2"),
+                                          max_files_per_trigger=1))
+    assert_same_rows(jobs.current_rankings(spark, out).select(*expected.columns),
+                     expected.toPandas())

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidemark.functions.time import duration_us, floor_us, from_micros, micros
 from tidemark.operators.logs import collect_logs
 from tidemark.operators.parsing import parse_behavior_lines
 from tidemark.operators.ranking import top_n
@@ -266,3 +267,72 @@ def write_with_late_output(tagged: DataFrame, main_path: str, late_path: str,
     own output; the flag is computed once, both writes read the same tagged plan."""
     tagged.where(~F.col(flag)).drop(flag).write.mode("append").parquet(main_path)
     tagged.where(F.col(flag)).drop(flag).write.mode("append").parquet(late_path)
+
+
+def late_adjusted_hot_items_job(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                size: str = "1 hour", n: int = 3, delay: str = "5 seconds",
+                                grace: str = "5 seconds", trigger: dict | None = None,
+                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Hot items per tumbling window that keep correcting their ranking for late rows
+    within a grace period, with rejected rows sent to a late-data output.
+
+    Each micro-batch ``N`` writes, under ``output``, only folders named ``batch_id=N``
+    (overwritten on replay, so replays are idempotent):
+
+    * ``progress``: the largest event time seen up to this batch;
+    * ``counts``: this batch's accepted views per ``(window_start, item_id)``;
+    * ``rankings``: the corrected top ``n`` of every window this batch changed (the latest
+      batch of a window holds its current ranking);
+    * ``late``: rows rejected because their window had closed, grace included.
+
+    A batch's watermark is the largest event time of earlier batches minus ``delay`` minus
+    1 ms; a row is rejected when its window's end minus 1 ms plus ``grace`` is at or below it.
+    """
+    size_us, shift_us = duration_us(size), duration_us(delay) + duration_us(grace)
+    root = output.rstrip("/")
+    feed = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
+    views = feed.where(F.col("behavior") == "pv").select("seq", "item_id", "ts", "arrival_ts")
+
+    def earlier(name: str, batch_id: int) -> DataFrame | None:
+        path = f"{root}/{name}"
+        try:
+            d = spark.read.parquet(path)
+        except Exception:  # nothing written yet
+            return None
+        return d.where(F.col("batch_id") < batch_id)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen = earlier("progress", batch_id)
+        prior = seen.agg(F.max("max_us").alias("m")).first().m if seen is not None else None
+        t = micros("ts")
+        end = floor_us(t, size_us) + F.lit(size_us)
+        rejected = F.lit(False) if prior is None else (end + F.lit(shift_us) <= F.lit(prior))
+        tagged = batch.withColumn("__rejected", rejected).withColumn("__start",
+                                                                     floor_us(t, size_us))
+        tagged.where("__rejected").drop("__rejected", "__start").write.mode("overwrite") \
+            .parquet(f"{root}/late/batch_id={batch_id}")
+        counts = tagged.where(~F.col("__rejected")).groupBy("__start", "item_id") \
+            .agg(F.count(F.lit(1)).alias("cnt"))
+        counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+        changed = spark.read.parquet(f"{root}/counts/batch_id={batch_id}") \
+            .select("__start").distinct()
+        everything = spark.read.parquet(f"{root}/counts").where(F.col("batch_id") <= batch_id)
+        totals = everything.join(changed, "__start", "left_semi") \
+            .groupBy("__start", "item_id").agg(F.sum("cnt").alias("cnt"))
+        ranked = top_n(totals, ["__start"], "cnt", ["item_id"], n).select(
+            from_micros(F.col("__start")).alias("window_start"), "item_id",
+            F.col("cnt").cast("long").alias("cnt"), "rank")
+        ranked.write.mode("overwrite").parquet(f"{root}/rankings/batch_id={batch_id}")
+        top = batch.agg(F.max(t).alias("m")).first().m
+        newest = max([v for v in (prior, top) if v is not None], default=None)
+        spark.createDataFrame([(newest,)], "max_us long").write.mode("overwrite") \
+            .parquet(f"{root}/progress/batch_id={batch_id}")
+
+    return _start(views.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
+def current_rankings(spark: SparkSession, output: str) -> DataFrame:
+    """The latest ranking of every window written by :func:`late_adjusted_hot_items_job`."""
+    r = spark.read.parquet(f"{output.rstrip('/')}/rankings")
+    latest = r.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return r.join(latest, ["window_start", "batch_id"]).drop("batch_id")
