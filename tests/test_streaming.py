@@ -275,3 +275,26 @@ def test_late_adjusted_hot_items_stream(spark, data_root, tmp_dir):
                                           max_files_per_trigger=1))
     assert_same_rows(jobs.current_rankings(spark, out).select(*expected.columns),
                      expected.toPandas())
+
+
+def test_window_counts_with_grace_stream(spark, data_root, tmp_dir):
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    _slices(spark, base, "user_behavior", ["arrival_ts", "seq"], 3, src)
+    out = os.path.join(tmp_dir, "out")
+    _run(jobs.window_counts_with_grace_job(spark, src, out, os.path.join(tmp_dir, "c1"),
+                                           max_files_per_trigger=1))
+    got = jobs.current_window_counts(spark, out)
+    rows = spark.read.parquet(f"{base}/user_behavior.parquet")
+    totals = got.agg(F.sum("final_cnt"), F.sum("too_late"), F.sum("first_cnt")).first()
+    assert totals[0] + totals[1] == rows.count()
+    assert totals[2] <= totals[0]
+    assert spark.read.parquet(f"{out}/late").count() == totals[1]
+    assert got.where("first_cnt > final_cnt").count() == 0
+    per_window = rows.groupBy("category_id", F.window("ts", "5 seconds").start.alias("window_start")) \
+        .count()
+    g, w = got.alias("g"), per_window.alias("w")
+    check = g.join(w, F.expr("g.category_id <=> w.category_id AND "
+                             "g.window_start = w.window_start"), "full_outer")
+    assert check.where("w.count IS NULL OR g.final_cnt IS NULL "
+                       "OR g.final_cnt + g.too_late != w.count").count() == 0

@@ -336,3 +336,64 @@ def current_rankings(spark: SparkSession, output: str) -> DataFrame:
     r = spark.read.parquet(f"{output.rstrip('/')}/rankings")
     latest = r.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
     return r.join(latest, ["window_start", "batch_id"]).drop("batch_id")
+
+
+def window_counts_with_grace_job(spark: SparkSession, source: str, output: str,
+                                 checkpoint: str, keys: tuple[str, ...] = ("category_id",),
+                                 size: str = "5 seconds", delay: str = "5 seconds",
+                                 grace: str = "5 seconds", trigger: dict | None = None,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-key tumbling window counts of the behaviour stream with a first count, corrections
+    for late rows within ``grace``, and too-late rows to a side output.
+
+    A batch's watermark ``w`` is the largest event time of earlier batches minus ``delay``
+    minus 1 ms; with ``e`` a window's end minus 1 ms, a row is ``on_time`` when ``e > w`` (or
+    there is no watermark yet), an ``update`` when ``e <= w < e + grace``, and ``too_late``
+    otherwise.  Batch ``N`` writes ``progress``, ``counts`` (increments of ``first_cnt``,
+    ``final_cnt`` and ``too_late`` per key and window) and ``late`` (the too-late rows), each
+    under ``batch_id=N``; :func:`current_window_counts` sums the increments.
+    """
+    size_us, delay_us, grace_us = duration_us(size), duration_us(delay), duration_us(grace)
+    root = output.rstrip("/")
+    feed = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        try:
+            seen = spark.read.parquet(f"{root}/progress").where(F.col("batch_id") < batch_id)
+            prior = seen.agg(F.max("max_us").alias("m")).first().m
+        except Exception:  # first batch: nothing written yet
+            prior = None
+        t = micros("ts")
+        start = floor_us(t, size_us)
+        e = start + F.lit(size_us - 1000)
+        if prior is None:
+            status = F.lit("on_time")
+        else:
+            w = F.lit(prior - delay_us - 1000)
+            status = F.when(e > w, "on_time").when(w < e + F.lit(grace_us), "update") \
+                .otherwise("too_late")
+        tagged = batch.withColumn("__status", status).withColumn("__start", start)
+        tagged.where(F.col("__status") == "too_late").drop("__status", "__start") \
+            .write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
+        tagged.groupBy(*keys, "__start").agg(
+            F.count_if(F.col("__status") == "on_time").alias("first_cnt"),
+            F.count_if(F.col("__status") != "too_late").alias("final_cnt"),
+            F.count_if(F.col("__status") == "too_late").alias("too_late")) \
+            .write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+        top = batch.agg(F.max(t).alias("m")).first().m
+        newest = max([v for v in (prior, top) if v is not None], default=None)
+        spark.createDataFrame([(newest,)], "max_us long").write.mode("overwrite") \
+            .parquet(f"{root}/progress/batch_id={batch_id}")
+
+    return _start(feed.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
+def current_window_counts(spark: SparkSession, output: str,
+                          keys: tuple[str, ...] = ("category_id",)) -> DataFrame:
+    """Counts so far of :func:`window_counts_with_grace_job`: ``keys, window_start,
+    first_cnt, final_cnt, too_late``."""
+    c = spark.read.parquet(f"{output.rstrip('/')}/counts")
+    return c.groupBy(*keys, "__start").agg(
+        *[F.sum(x).cast("long").alias(x) for x in ("first_cnt", "final_cnt", "too_late")]) \
+        .select(*keys, from_micros(F.col("__start")).alias("window_start"),
+                "first_cnt", "final_cnt", "too_late")
