@@ -298,3 +298,33 @@ def test_window_counts_with_grace_stream(spark, data_root, tmp_dir):
                              "g.window_start = w.window_start"), "full_outer")
     assert check.where("w.count IS NULL OR g.final_cnt IS NULL "
                        "OR g.final_cnt + g.too_late != w.count").count() == 0
+
+
+def test_control_filter_stream_equals_batch(spark, data_root, tmp_dir):
+    from tidemark.plans import visits as v
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    _slices(spark, base, "url_visits", ["visit_id"], 2, src)
+    out = os.path.join(tmp_dir, "out")
+    _run(jobs.control_filter_stream_job(spark, src, f"{base}/control_events.parquet", out,
+                                        os.path.join(tmp_dir, "ckpt")))
+    expected = v.visits_by_control_url(spark, base)
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"), expected.toPandas())
+
+
+def test_log_word_count_stream_per_batch(spark, data_root, tmp_dir):
+    from tidemark.operators.text_counts import word_count
+    from tidemark.functions.text import decode_utf8
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    _slices(spark, base, "log_events", ["log_id"], 2, src)
+    out = os.path.join(tmp_dir, "out")
+    _run(jobs.log_word_count_stream_job(spark, src, out, os.path.join(tmp_dir, "ckpt"),
+                                        max_files_per_trigger=1))
+    got = spark.read.parquet(out)
+    assert got.select("batch_id").distinct().count() == 2
+    total = got.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    logs = spark.read.parquet(f"{base}/log_events.parquet")
+    expected = word_count(logs.select(decode_utf8("body").alias("text")))
+    assert_same_rows(total.select("word", F.col("cnt").cast("long").alias("cnt")),
+                     expected.toPandas())

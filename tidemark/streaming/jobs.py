@@ -397,3 +397,43 @@ def current_window_counts(spark: SparkSession, output: str,
         *[F.sum(x).cast("long").alias(x) for x in ("first_cnt", "final_cnt", "too_late")]) \
         .select(*keys, from_micros(F.col("__start")).alias("window_start"),
                 "first_cnt", "final_cnt", "too_late")
+
+
+def control_filter_stream_job(spark: SparkSession, source: str, controls: str, output: str,
+                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep streamed visits whose URL equals the control value in force at their time.
+
+    Each micro-batch re-reads the control table (a folder of ``control_events`` Parquet
+    files), so new control messages apply from the next batch on.
+    """
+    from tidemark.operators.joins import filter_by_control
+    from tidemark.sources.tables import SCHEMAS
+
+    visits = read_table_stream(spark, source, "url_visits")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        ctl = spark.read.schema(SCHEMAS["control_events"]).parquet(controls) \
+            .where(F.col("kind") == "url_filter")
+        kept = filter_by_control(batch.select("visit_id", "user_name", "url", "ts"), ctl,
+                                 "url", value="target")
+        kept.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    return _start(visits.writeStream.foreachBatch(keep), checkpoint, trigger)
+
+
+def log_word_count_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
+                              trigger: dict | None = None,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Word counts of log bodies within each micro-batch, nothing carried between batches."""
+    from tidemark.functions.text import decode_utf8
+    from tidemark.operators.text_counts import tokenize
+
+    logs = read_table_stream(spark, source, "log_events", max_files_per_trigger)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        words = tokenize(batch.select(decode_utf8("body").alias("text")), "text")
+        words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")) \
+            .withColumn("batch_id", F.lit(batch_id)) \
+            .write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    return _start(logs.writeStream.foreachBatch(count), checkpoint, trigger)
