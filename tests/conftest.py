@@ -20,7 +20,9 @@ TABLES = ["user_behavior", "behavior_lines", "url_visits", "sensor_readings", "l
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="tidemark-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.sql.warehouse.dir":
+                                       tempfile.mkdtemp(prefix="tidemark-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-ckpt-"))
