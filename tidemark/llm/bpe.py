@@ -205,7 +205,7 @@ class Codec:
 
 
 def encode_texts(df: DataFrame, vocabulary: bytes, text_col: str = "text") -> DataFrame:
-    """Add ``ids`` (array of int), ``n_tokens`` and the text decoded from them, ``decoded``.
+    """Replace each text by its token ``ids`` (array of int) and their number, ``n_tokens``.
 
     ``vocabulary`` is the content of a byte-level BPE file. No special tokens are added; their
     strings inside a text become the special token. A null text is encoded as an empty one.
@@ -214,13 +214,26 @@ def encode_texts(df: DataFrame, vocabulary: bytes, text_col: str = "text") -> Da
         import numpy as np
         import pyarrow as pa
 
-        sizes = np.fromiter((len(p) // 4 for p in packed), "i4", len(packed))
+        sizes = np.array([len(p) // 4 for p in packed], "i8")
+        offsets = pa.array(np.append(0, np.cumsum(sizes)).astype("i4"))
         ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype("i4"))
-        return [pa.ListArray.from_arrays(offsets, ids), pa.array(sizes.astype("i8")),
-                [codec.decode(p) for p in packed]]
+        return [pa.ListArray.from_arrays(offsets, ids), pa.array(sizes)]
 
-    return with_codec(df, vocabulary, text_col, fill, "ids array<int>, n_tokens long, decoded string")
+    return with_codec(df, vocabulary, text_col, fill, "ids array<int>, n_tokens long")
+
+
+def decode_texts(df: DataFrame, vocabulary: bytes, ids_col: str = "ids") -> DataFrame:
+    """Replace token ids by their ``text``; null ids give an empty one."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batch):
+        import numpy as np
+
+        codec = per_process(("codec", shared.value), lambda: Codec(Vocabulary(shared.value)))
+        return [[codec.decode(np.array(ids.as_py() or [], "<u4").tobytes())
+                 for ids in batch.column(ids_col)]]
+
+    return map_arrow(df, run, "text string", drop=[ids_col])
 
 
 def digest_encodings(df: DataFrame, vocabulary: bytes, text_col: str = "text") -> DataFrame:

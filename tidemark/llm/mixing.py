@@ -89,6 +89,22 @@ def word_count(text_col: str = "text"):
         .cast("long")
 
 
+def mix_texts(df: DataFrame, id_col: str = "doc_id", source_col: str = "source",
+              text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` that the mix takes, each as often as it does; a size is a word count.
+
+    Rows equal in id and text are taken equally often, by the rounded mean of their turns.
+    """
+    key = F.xxhash64(id_col, source_col, text_col)
+    sized = df.select(key.alias("_key"), F.col(source_col).alias("_source"),
+                      word_count(text_col).alias("_size"))
+    copies = mix_sources(sized, "_key", "_source", "_size").groupBy(F.col("id").alias("_key")) \
+        .agg(F.round(F.avg("copies")).cast("int").alias("_copies")).filter("_copies > 0")
+    return df.withColumn("_key", key).join(copies, "_key") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))) \
+        .drop("_key", "_copies", "_copy")
+
+
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a corpus of the same size takes at the target weights."""
     sized = read_table(spark, base_dir, "documents") \
