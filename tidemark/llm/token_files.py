@@ -20,6 +20,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.common import per_process, read_bytes, read_table, shared_folder
 from tidemark.llm.token_counts import tokenizer_path
@@ -116,15 +117,15 @@ def write_token_files(df: DataFrame, path: str, vocabulary: bytes, end_id: int,
     Rows of equal id are ordered by text, null ids come first, and a null text is an empty one.
     """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    columns = StructType.fromDDL(FILE)
 
     def blocks(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
         from pyspark import TaskContext
         from pyspark.sql.pandas.types import to_arrow_schema
-        from pyspark.sql.types import StructType
 
-        schema = to_arrow_schema(StructType.fromDDL(FILE))
+        schema = to_arrow_schema(columns)
         codec = per_process(("library codec", shared.value), lambda: library_codec(shared.value))
         first_rule = max(*codec.vocabulary.texts, end_id) + 1
         closing = np.array([end_id], "<u4").tobytes()
