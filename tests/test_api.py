@@ -22,13 +22,13 @@ def test_sql_string_length(spark):
 def test_csv_view_and_insert_select(spark, tmp_dir):
     src = os.path.join(tmp_dir, "clicks.csv")
     with open(src, "w", encoding="utf-8") as handle:
-        # made-up clicks of four visitors, one with a broken count field
-        handle.write("Mary,./home,1\nBob,./cart,2\nMary,./prod?id=1,3\nLiz,./home,x\n")
+        # made up for the test: clicks of three visitors, one with a broken count field
+        handle.write("ines,/offers/7,12\nomar,/help,5\nines,/basket,n/a\nines,/pay,31\njo,/help,8\n")
     csv_table(spark, "clicks", src, "user string, url string, n int")
     target = os.path.join(tmp_dir, "per_user")
     insert_select(spark, target, "SELECT user, count(url) AS cnt FROM clicks GROUP BY user")
     got = {r.user: r.cnt for r in spark.read.parquet(target).collect()}
-    assert got == {"Mary": 2, "Bob": 1, "Liz": 1}
+    assert got == {"ines": 3, "omar": 1, "jo": 1}
 
 
 def test_lines_and_event_table(spark, sf001, tmp_dir):
@@ -57,6 +57,9 @@ def test_round_robin_rebalance_shares(spark, sf001):
     visits = read_table(spark, sf001, "url_visits")
     spread = rebalance(visits, 3).groupBy(F.spark_partition_id().alias("p")).count().collect()
     sizes = sorted(r["count"] for r in spread)
+    scattered = rebalance(visits.repartition(16, "user_name"), 3) \
+        .groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert sorted(r["count"] for r in scattered) == sizes
     assert len(sizes) == 3 and sizes[-1] - sizes[0] <= 1 and sum(sizes) == visits.count()
     hashed = rebalance(visits, 3, random=True, seed_col="visit_id")
     assert hashed.count() == visits.count()

@@ -7,9 +7,25 @@ import os
 import pytest
 
 from conftest import assert_matches_sql
-from tidemark.plans import behavior, ingest, logins, logs, orders, quality, sensors, stays, visits
+from tidemark.plans import (
+    behavior,
+    ingest,
+    logins,
+    logs,
+    orders,
+    quality,
+    reports,
+    sensors,
+    stays,
+    visits,
+)
 
 CASES = [
+    (reports, "item_funnel_daily", "ITEM_FUNNEL_DAILY_SQL"),
+    (reports, "arrival_delay_profile", "ARRIVAL_DELAY_PROFILE_SQL"),
+    (reports, "stay_presence_hourly", "STAY_PRESENCE_HOURLY_SQL"),
+    (reports, "user_retention_daily", "USER_RETENTION_DAILY_SQL"),
+    (reports, "user_sessions", "USER_SESSIONS_SQL"),
     (behavior, "hot_items_stream", "HOT_ITEMS_SQL"),
     (behavior, "hourly_hot_items", "HOURLY_HOT_ITEMS_SQL"),
     (behavior, "late_adjusted_hot_items", "LATE_ADJUSTED_HOT_ITEMS_SQL"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from tidemark.plans import logs, quality, sensors
 from tidemark.sinks import clients, jdbc, tables, topics
 
@@ -82,3 +84,25 @@ def test_daily_quality_job_rerun_replaces(spark, sf001, tmp_dir):
     stored = tables.read_current(spark, history)
     expected = quality.metric_history_rerun(spark, sf001)
     assert stored.count() == expected.count()
+
+
+def test_replaced_days_lose_rows_that_no_longer_hold(spark, tmp_dir):
+    def rows(*days):
+        return spark.createDataFrame([(d, i) for i, d in enumerate(days)], "dt string, n int") \
+            .selectExpr("CAST(dt AS DATE) AS dt", "n")
+
+    tables.replace_days(rows("2026-11-01", "2026-11-02", "2026-11-03"), tmp_dir + "/a", "dt",
+                        "2026-11-01", "2026-11-03")
+    tables.replace_days(rows("2026-11-03"), tmp_dir + "/a", "dt", "2026-11-02", "2026-11-03")
+    left = tables.read_current(spark, tmp_dir + "/a").collect()
+    assert sorted((str(r.dt), r.n) for r in left) == [("2026-11-01", 0), ("2026-11-03", 0)]
+
+
+def test_json_with_trailing_text_is_invalid(spark):
+    from tidemark.functions.json import is_json
+
+    # made up for the test: damaged log bodies
+    bodies = {'{"ts":1},2] junk': False, '{"a":1},{"b":2}]': False, '{"a":1} x': False, "": False,
+              '{"a":[1,2]}': True, ' 12 ': True, '{"a":1': False, "[1,2]": True}
+    got = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", is_json(F.col("body")))
+    assert dict(map(tuple, got.collect())) == bodies

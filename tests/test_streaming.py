@@ -182,14 +182,14 @@ def test_rise_alerts_stream_equals_batch(spark, data_root, tmp_dir):
     from tidemark.streaming import timers
     base = os.path.join(data_root, "sf0.001")
     src = os.path.join(tmp_dir, "src")
-    table = _slices(spark, base, "sensor_readings", ["arrival_ts", "reading_id"], 1, src)
+    table = _slices(spark, base, "sensor_readings", ["arrival_ts", "reading_id"], 4, src)
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
-    _run(timers.rise_alerts_stream_job(spark, src, out, ckpt))
+    _run(timers.rise_alerts_stream_job(spark, src, out, ckpt, "1 day", max_files_per_trigger=1))
     # stopped with timers pending in the checkpoint; the restart fires them
     _write(_far_future_row(table, reading_id=10**12, sensor_id="zz-future", ts=FUTURE,
                            arrival_ts=FUTURE, temperature=1.0),
-           os.path.join(src, "part-001.parquet"))
-    _run(timers.rise_alerts_stream_job(spark, src, out, ckpt))
+           os.path.join(src, "part-999.parquet"))
+    _run(timers.rise_alerts_stream_job(spark, src, out, ckpt, "1 day", max_files_per_trigger=1))
     expected = sensors.sensor_rise_alerts(spark, base)
     assert_same_rows(spark.read.parquet(out), expected.toPandas())
 
@@ -215,9 +215,14 @@ def test_fail_sequence_stream_equals_batch(spark, data_root, tmp_dir):
     from tidemark.streaming import timers
     base = os.path.join(data_root, "sf0.001")
     src = os.path.join(tmp_dir, "src")
-    _slices(spark, base, "login_events", ["ts", "login_id"], 3, src)
+    table = _slices(spark, base, "login_events", ["login_id"], 4, src)
+    disorder = "30 days"  # re-sent attempts arrive up to a month late
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
-    _run(timers.fail_sequence_stream_job(spark, src, out, ckpt))
+    _run(timers.fail_sequence_stream_job(spark, src, out, ckpt, disorder, max_files_per_trigger=1))
+    # the last attempts wait for the watermark, also through a restart
+    _write(_far_future_row(table, login_id=10**12, user_id=-1, result="success", ts=FUTURE),
+           os.path.join(src, "part-999.parquet"))
+    _run(timers.fail_sequence_stream_job(spark, src, out, ckpt, disorder, max_files_per_trigger=1))
     expected = logins.login_fail_sequence(spark, base)
     assert_same_rows(spark.read.parquet(out), expected.toPandas())
 

@@ -16,13 +16,15 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 def is_json(text: Column) -> Column:
     """True when the whole text, apart from surrounding white space, is one standard JSON value.
 
-    ``try_parse_json`` rejects malformed input but tolerates trailing text after a value; the
-    second test wraps the text as ``[text,0]`` and requires exactly two elements, which fails
-    for trailing text, empty input and anything not a single value.  Needs
+    ``try_parse_json`` rejects malformed input but tolerates trailing text after a value. The
+    text is therefore also wrapped as ``[text]`` and as ``[text,0]``, which must have exactly one
+    and two elements: trailing text that closes the first list itself fails the other.  Needs
     :func:`allow_duplicate_keys` for bodies with repeated keys.
     """
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(F.try_parse_json(text).isNotNull() & (wrapped == 2), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(F.try_parse_json(text).isNotNull() & (alone == 1) & (followed == 2),
+                      F.lit(False))
 
 
 def top_level_text(text: Column, field: str) -> Column:

@@ -30,6 +30,21 @@ _PARTIAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
+def _plain_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add columns that are never null and equal exactly where ``keys`` are, nulls included.
+
+    Windows and joins on them share one partitioning; a null-safe comparison would need another.
+    """
+    added = {}
+    for i, key in enumerate(keys):
+        kind = df.schema[key].dataType
+        stand_in = "" if kind.typeName() == "string" else \
+            "1970-01-01" if kind.typeName().startswith(("date", "timestamp")) else 0
+        added[f"__key{i}"] = F.coalesce(F.col(key), F.lit(stand_in).cast(kind))
+        added[f"__none{i}"] = F.col(key).isNull()
+    return df.withColumns(added), list(added)
+
+
 def _combine(kind: str, before: Column, inside: Column) -> Column:
     if kind == "count":
         return F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
@@ -52,7 +67,8 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     ``sum``, ``count``, ``max``, ``min``.  Nulls are skipped like in SQL aggregates; a sum or
     extreme over no non-null value is null, a count is 0.  Keys compare null-safe.
     """
-    keys = list(keys)
+    columns = df.columns
+    df, keys = _plain_keys(df, keys)
     names = list(aggs)
     b = "__scan_bucket"
     value = {n: f"__scan_v{i}" for i, n in enumerate(names)}
@@ -77,10 +93,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
                         for n in names])
 
     cond = [F.col(b) == F.col("__scan_b")]
-    cond += [F.col(k).eqNullSafe(F.col(key_alias[k])) for k in keys]
+    cond += [F.col(k) == F.col(key_alias[k]) for k in keys]
     joined = d.join(prior_tbl, on=cond, how="left")
     out = joined.select(
-        *df.columns,
+        *columns,
         *[_combine(aggs[n][0], F.col(prior[n]), F.col(inner[n])).alias(n) for n in names])
     return out
 
@@ -99,7 +115,8 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     forward = direction == "previous"
-    keys = list(keys)
+    kept = df.columns
+    df, keys = _plain_keys(df, keys)
     b = "__prev_bucket"
     d = df.withColumn(b, bucket)
     pick = F.max_by if forward else F.min_by
@@ -115,10 +132,10 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
     d = d.select("*", F.row_number().over(w).alias("__rn"),
                  *[F.lag(c).over(w).alias(f"__in_{c}") for c in columns])
     cond = [F.col(b) == F.col("__prev_b")]
-    cond += [F.col(k).eqNullSafe(F.col(key_alias[k])) for k in keys]
+    cond += [F.col(k) == F.col(key_alias[k]) for k in keys]
     j = d.join(prior, on=cond, how="left")
     first = F.col("__rn") == 1
-    return j.select(*df.columns, *[
+    return j.select(*kept, *[
         F.when(first, F.col("__prior")[c]).otherwise(F.col(f"__in_{c}")).alias(prefix + c)
         for c in columns])
 
@@ -134,7 +151,8 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     bucket, placed before the bucket's rows, collects the ``k`` tail rows preceding it.
     ``order`` are column names (ascending) and must be unique within a key.
     """
-    keys = list(keys)
+    kept = df.columns
+    df, keys = _plain_keys(df, keys)
     b = "__pr_bucket"
     d = df.withColumn(b, bucket)
     asc = Window.partitionBy(*keys, b).orderBy(*order)
@@ -164,7 +182,7 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     before = before.select(*[F.col(kk).alias(key_alias[kk]) for kk in keys],
                            F.col(b).alias("__pr_bb"), *[f"__pr_b{j}" for j in range(1, k + 1)])
     cond = [F.col(b) == F.col("__pr_bb")]
-    cond += [F.col(kk).eqNullSafe(F.col(key_alias[kk])) for kk in keys]
+    cond += [F.col(kk) == F.col(key_alias[kk]) for kk in keys]
     j = d.join(before, on=cond, how="left")
     outs = []
     rn = F.col("__pr_rn")
@@ -177,4 +195,4 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
                 from_before = F.when(rn == jdx, pick) if from_before is None \
                     else from_before.when(rn == jdx, pick)
             outs.append(from_before.otherwise(F.col(f"__pr_in{i}_{c}")).alias(f"{prefix}{i}_{c}"))
-    return j.select(*df.columns, *outs)
+    return j.select(*kept, *outs)

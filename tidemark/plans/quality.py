@@ -198,12 +198,12 @@ def run_daily_quality_job(spark: SparkSession, base: str, history_path: str, ale
                           rules=DEFAULT_RULES, min_level: int = 0) -> DataFrame:
     """The whole daily run, persisted: metrics merged into the history table (a rerun
     replaces its days), and the alerts of the run's violations merged into the alerts table
-    by alert id (a rerun replaces, never duplicates).  Returns the run's alerts.
+    by day (a rerun also removes alerts that no longer hold).  Returns the run's alerts.
     """
-    from tidemark.sinks.tables import replace_by_key
+    from tidemark.sinks.tables import replace_by_key, replace_days
 
     metrics = run_checks(_tables(spark, base), rules, start, end)
     replace_by_key(metrics, history_path, ["dt", "tbl", "col", "metric"])
     alerts = alert_records(violations(metrics, min_level))
-    replace_by_key(alerts, alerts_path, ["alert_id"])
+    replace_days(alerts, alerts_path, "dt", start, end)
     return alerts

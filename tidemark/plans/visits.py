@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import string_length
@@ -52,11 +52,21 @@ def visits_of_user(spark: SparkSession, base: str, name: str = "guest") -> DataF
 
 def rebalance(df: DataFrame, n: int = 2, random: bool = False, seed_col: str | None = None
               ) -> DataFrame:
-    """Spread rows over ``n`` writers without changing them: round-robin, or by a hash of
-    ``seed_col`` when ``random``."""
+    """Spread rows over ``n`` writers without changing them: in turn, so that their shares
+    differ by one row at most, or by a hash of ``seed_col`` when ``random``.
+
+    The turns go on from one input partition to the next, by the rows counted in each.
+    """
     if random and seed_col:
         return df.repartition(n, F.xxhash64(seed_col))
-    return df.repartition(n)
+    placed = df.withColumn("__place", F.monotonically_increasing_id()) \
+        .withColumn("__part", F.shiftright("__place", 33))
+    ahead = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows")).select(
+        "__part", F.coalesce(F.sum("__rows").over(ahead), F.lit(0)).alias("__ahead"))
+    index = F.col("__place").bitwiseAND((1 << 33) - 1) + F.col("__ahead")
+    return placed.join(F.broadcast(offsets), "__part") \
+        .repartitionById(n, (index % n).cast("int")).select(*df.columns)
 
 
 def visits_rebalance(spark: SparkSession, base: str, n: int = 2) -> DataFrame:

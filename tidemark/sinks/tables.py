@@ -26,6 +26,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there; a store that can't be asked raises instead of saying no."""
+    fs, root = _fs(spark, path)
+    return fs.exists(root)
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions of the table at ``path``, ascending."""
     fs, root = _fs(spark, path)
@@ -91,6 +97,16 @@ def replace_by_key(new: DataFrame, path: str, keys: Sequence[str]) -> int:
     return _write_version(merged, path)
 
 
+def replace_days(new: DataFrame, path: str, day: str, start: str, end: str) -> int:
+    """Rows of ``new`` replace all stored rows whose ``day`` lies from ``start`` to ``end``, also
+    where a day has no row any more."""
+    current = read_current(new.sparkSession, path)
+    if current is not None:
+        inside = F.col(day).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+        new = current.where(~F.coalesce(inside, F.lit(False))).select(*new.columns).unionByName(new)
+    return _write_version(new, path)
+
+
 def append_new(new: DataFrame, path: str, keys: Sequence[str]) -> int:
     """Append only rows whose key is not stored yet, so a restart never appends twice."""
     spark = new.sparkSession

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 
 def kafka_reader_options(servers: str, topic: str, start: str = "latest") -> dict[str, str]:
-    """Options of a string-message subscription."""
+    """Options of a string-message subscription, which fails if messages were lost."""
     return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start,
-            "failOnDataLoss": "false"}
+            "failOnDataLoss": "true"}
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, start: str = "latest") -> DataFrame:

@@ -22,6 +22,7 @@ from tidemark.operators.logs import collect_logs
 from tidemark.operators.parsing import parse_behavior_lines
 from tidemark.operators.ranking import top_n
 from tidemark.sinks import tables
+from tidemark.sinks.tables import folder_exists
 from tidemark.sources.tables import read_table_stream
 
 
@@ -295,11 +296,9 @@ def late_adjusted_hot_items_job(spark: SparkSession, source: str, output: str, c
 
     def earlier(name: str, batch_id: int) -> DataFrame | None:
         path = f"{root}/{name}"
-        try:
-            d = spark.read.parquet(path)
-        except Exception:  # nothing written yet
+        if not folder_exists(spark, path):  # nothing written yet
             return None
-        return d.where(F.col("batch_id") < batch_id)
+        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         seen = earlier("progress", batch_id)
@@ -358,11 +357,10 @@ def window_counts_with_grace_job(spark: SparkSession, source: str, output: str,
     feed = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        try:
+        prior = None
+        if folder_exists(spark, f"{root}/progress"):
             seen = spark.read.parquet(f"{root}/progress").where(F.col("batch_id") < batch_id)
             prior = seen.agg(F.max("max_us").alias("m")).first().m
-        except Exception:  # first batch: nothing written yet
-            prior = None
         t = micros("ts")
         start = floor_us(t, size_us)
         e = start + F.lit(size_us - 1000)

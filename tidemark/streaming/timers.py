@@ -2,13 +2,15 @@
 
 Each key keeps a few fields of state between micro-batches (``applyInPandasWithState``);
 event-time timeouts stand for timers, so a timer still pending when the job stops survives in
-the checkpoint and fires after a restart once the watermark passes it.  Within a micro-batch
-a key's rows are processed in event-time order; rows behind the watermark are dropped by
-Spark, as for every event-time operator.
+the checkpoint and fires after a restart once the watermark passes it.  Rise alerts and login
+sequences depend on the order of rows: a key's rows wait in its state until the watermark
+passes them, so that the result does not depend on how the feed was split into batches.  Rows
+behind the watermark are dropped by Spark, as for every event-time operator.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,8 +49,28 @@ def _arm(state: GroupState, due_us: int | None) -> bool:
     return True
 
 
+def _in_order(state: GroupState, held: str | None, batches: Iterator[pd.DataFrame],
+              columns: list[str]) -> tuple[list, list]:
+    """Rows that no row can precede any more, in order, and those that still wait."""
+    rows = json.loads(held or "[]")
+    for batch in batches:
+        values = batch[columns].astype(object)
+        rows += values.where(values.notna(), None).values.tolist()
+    rows.sort(key=lambda r: r[:2])
+    passed = state.getCurrentWatermarkMs() * 1000
+    done = sum(r[0] <= passed for r in rows)
+    return rows[:done], rows[done:]
+
+
+def _wake(state: GroupState, due_us: list[int]) -> None:
+    """Call the step again once the watermark has passed the first of ``due_us``."""
+    if due_us:
+        state.setTimeoutTimestamp(max(-(-min(due_us) // 1000) - 1, state.getCurrentWatermarkMs() + 1))
+
+
 RISE_OUT = StructType([StructField("sensor_id", StringType()), StructField("fire_us", LongType())])
-RISE_STATE = StructType([StructField("prev", DoubleType()), StructField("pending", LongType())])
+RISE_STATE = StructType([StructField("prev", DoubleType()), StructField("pending", LongType()),
+                         StructField("held", StringType())])
 
 
 def rise_alerts_stream(readings: DataFrame, hold: str = "1 second") -> DataFrame:
@@ -57,17 +79,11 @@ def rise_alerts_stream(readings: DataFrame, hold: str = "1 second") -> DataFrame
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
              ) -> Iterator[pd.DataFrame]:
-        prev, pending = state.get if state.exists else (None, None)
+        prev, pending, held = state.get if state.exists else (None, None, None)
+        ready, waiting = _in_order(state, held, batches, ["t", "reading_id", "temperature"])
         out = []
-        if state.hasTimedOut:
-            if pending is not None:
-                out.append(pending)
-            state.update((prev, None))
-            yield pd.DataFrame({"sensor_id": [key[0]] * len(out), "fire_us": out})
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["t", "reading_id"])
-        for t, v in zip(rows["t"].to_numpy(), rows["temperature"].to_numpy()):
-            if pd.isna(v):
+        for t, _, v in ready:
+            if v is None:
                 continue
             if pending is not None and pending <= t:
                 out.append(int(pending))
@@ -78,10 +94,11 @@ def rise_alerts_stream(readings: DataFrame, hold: str = "1 second") -> DataFrame
                 elif v < prev:
                     pending = None
             prev = float(v)
-        if not _arm(state, pending):
+        if pending is not None and pending <= state.getCurrentWatermarkMs() * 1000:
             out.append(int(pending))
             pending = None
-        state.update((prev, pending))
+        state.update((prev, pending, json.dumps(waiting)))
+        _wake(state, [r[0] for r in waiting[:1]] + ([] if pending is None else [pending]))
         yield pd.DataFrame({"sensor_id": [key[0]] * len(out), "fire_us": out})
 
     rows = readings.select("sensor_id", "reading_id", "ts", "temperature",
@@ -92,9 +109,10 @@ def rise_alerts_stream(readings: DataFrame, hold: str = "1 second") -> DataFrame
 
 
 def rise_alerts_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           delay: str = "0 seconds", trigger: dict | None = None
+                           delay: str = "0 seconds", trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None
                            ) -> StreamingQuery:
-    readings = read_table_stream(spark, source, "sensor_readings").withWatermark("ts", delay)
+    readings = read_table_stream(spark, source, "sensor_readings", max_files_per_trigger).withWatermark("ts", delay)
     return _start(rise_alerts_stream(readings), output, checkpoint, trigger)
 
 
@@ -165,36 +183,38 @@ LOGIN_OUT = StructType([StructField("user_id", LongType())] +
                        [StructField(f"ip{i}", StringType()) for i in (1, 2, 3)])
 LOGIN_STATE = StructType([StructField("t1", LongType()), StructField("ip1", StringType()),
                           StructField("f1", BooleanType()), StructField("t2", LongType()),
-                          StructField("ip2", StringType()), StructField("f2", BooleanType())])
+                          StructField("ip2", StringType()), StructField("f2", BooleanType()),
+                          StructField("held", StringType())])
 
 
 def fail_sequence_stream(logins: DataFrame) -> DataFrame:
     """Three adjacent failed logins per user on a stream; the state is the user's last two
-    attempts."""
+    attempts and those the watermark has not passed."""
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
              ) -> Iterator[pd.DataFrame]:
-        last = list(state.get) if state.exists else [None, None, False, None, None, False]
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["t", "login_id"])
+        *last, held = state.get if state.exists else (None, None, False, None, None, False, None)
+        ready, waiting = _in_order(state, held, batches, ["t", "login_id", "ip", "result"])
         out = []
-        for t, ip, result in zip(rows["t"], rows["ip"], rows["result"]):
+        for t, _, ip, result in ready:
             fail = result == "fail"
-            ip = None if pd.isna(ip) else ip
             if fail and last[2] and last[5]:
                 out.append((int(key[0]), last[0], last[3], int(t), last[1], last[4], ip))
             last = [last[3], last[4], last[5], int(t), ip, fail]
-        state.update(tuple(last))
+        state.update((*last, json.dumps(waiting)))
+        _wake(state, [r[0] for r in waiting[:1]])
         yield pd.DataFrame(out, columns=[f.name for f in LOGIN_OUT.fields])
 
-    rows = logins.select("user_id", "login_id", "ip", "result", F.unix_micros("ts").alias("t"))
+    rows = logins.select("user_id", "login_id", "ip", "result", "ts", F.unix_micros("ts").alias("t"))
     found = rows.groupBy("user_id").applyInPandasWithState(
-        step, LOGIN_OUT, LOGIN_STATE, "append", GroupStateTimeout.NoTimeout)
+        step, LOGIN_OUT, LOGIN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return found.select("user_id", *[F.timestamp_micros(f"ts{i}").alias(f"ts{i}")
                                      for i in (1, 2, 3)], "ip1", "ip2", "ip3")
 
 
 def fail_sequence_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
-                             delay: str = "0 seconds", trigger: dict | None = None
+                             delay: str = "0 seconds", trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None
                              ) -> StreamingQuery:
-    logins = read_table_stream(spark, source, "login_events").withWatermark("ts", delay)
+    logins = read_table_stream(spark, source, "login_events", max_files_per_trigger).withWatermark("ts", delay)
     return _start(fail_sequence_stream(logins), output, checkpoint, trigger)
