@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,25 +126,34 @@ class PrefixTrie:
         raise ValueError(f"the vocabulary has no token for byte {word[depth - 1]}")
 
 
+def pack(ids: list[int]) -> bytes:
+    """``ids`` as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Codec:
-    """Texts to packed ids and back. ``encode_words`` encodes words that were not seen before."""
+    """Texts to packed ids and back. ``encode_parts`` packs the parts that were not seen before."""
 
     def __init__(self, vocabulary: Vocabulary,
-                 encode_words: Callable[[list[str]], Iterable[list[int]]] | None = None):
+                 encode_parts: Callable[[list[str]], Iterable[bytes]] | None = None):
         import regex
 
         self.vocabulary = vocabulary
         self.words = regex.compile(WORDS)
         self.trie = PrefixTrie(vocabulary)
-        self.encode_words = encode_words or self.through_trie
+        self.encode_parts = encode_parts or self.through_trie
         self.known: dict[str, bytes] = {}
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
-    def through_trie(self, words: list[str]) -> Iterable[list[int]]:
+    def through_trie(self, parts: list[str]) -> Iterable[bytes]:
+        """The packed ids of each part; each distinct word in them is encoded once."""
         if len(self.trie.last) > KEPT_NODES:
             self.trie.clear()
-        return map(self.trie.encode, [w.encode() for w in words])
+        split = [[p] if RUN.fullmatch(p) else self.words.findall(p) for p in parts]
+        words = sorted({w for ws in split for w in ws})
+        packed = {w: pack(self.trie.encode(w.encode())) for w in words}
+        return (b"".join(map(packed.__getitem__, ws)) for ws in split)
 
     def cut(self, text: str) -> list[str]:
         """Parts of ``text`` in order, each of which splits into words as it does in the text.
@@ -156,7 +166,9 @@ class Codec:
             if piece in self.vocabulary.special:
                 parts.append(piece)
                 continue
-            for i, part in enumerate(RUN.split(piece)):
+            # Only a text that splitting and joining would shorten has longer runs.
+            runs = len(" ".join(piece.split())) < len(piece)
+            for i, part in enumerate(RUN.split(piece) if runs else [piece]):
                 if i % 2:
                     parts.append(part)
                 elif "\0" in part:
@@ -166,19 +178,12 @@ class Codec:
         return parts
 
     def learn(self, parts: set[str]) -> None:
-        """Encode the parts not seen yet, each distinct word in them once."""
-        import struct
-
+        """Encode the parts not seen yet."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        known = self.known
-        new = {p: [p] if RUN.fullmatch(p) else self.words.findall(p)
-               for p in parts if p not in known and p not in self.vocabulary.special}
-        words = sorted({w for ws in new.values() for w in ws})
-        packed = {w: struct.pack(f"<{len(ids)}I", *ids)
-                  for w, ids in zip(words, self.encode_words(words), strict=True)}
-        known.update((p, b"".join(map(packed.__getitem__, ws))) for p, ws in new.items())
-        known.update((t, struct.pack("<I", i)) for t, i in self.vocabulary.special.items())
+        self.known.update((t, pack([i])) for t, i in self.vocabulary.special.items())
+        new = list(parts.difference(self.known))
+        self.known.update(zip(new, self.encode_parts(new), strict=True))
 
     def encode(self, texts: Iterable[str]) -> Iterable[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, in order."""

@@ -52,12 +52,15 @@ def compress(ids: np.ndarray, first_rule: int, least: int = LEAST_PAIRS,
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype("i4")
         often = np.flatnonzero(np.bincount(slots, minlength=1 << 20)[slots] >= least)
-        found, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
+        found, counts = np.unique(pairs[often], return_counts=True)
+        found, counts = found[counts >= least], counts[counts >= least]
+        if not len(found):
+            break
         place = np.empty(len(found), "i8")
         place[np.argsort(-counts, kind="stable")] = np.arange(len(found))
-        place[counts < least] = len(found)
+        which = np.minimum(np.searchsorted(found, pairs[often]), len(found) - 1)
         rank = np.full(len(pairs) + 2, len(found), "i8")  # with a free place at either end
-        rank[often + 1] = place[which]
+        rank[often + 1] = np.where(found[which] == pairs[often], place[which], len(found))
         starts = np.flatnonzero(np.diff(rank[1:-1], prepend=-1))  # runs of one pair
         run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pairs)))
         ends = np.append(starts[1:], len(pairs))
@@ -68,7 +71,7 @@ def compress(ids: np.ndarray, first_rule: int, least: int = LEAST_PAIRS,
             break
         used, which = np.unique(rank[taken + 1], return_inverse=True)
         by_place = np.empty(len(found), "u8")
-        by_place[place[counts >= least]] = found[counts >= least]
+        by_place[place] = found
         symbols[taken] = (first_rule + len(rules) + which).astype("u8")
         rules += by_place[used].tolist()
         symbols = np.delete(symbols, taken + 1)
@@ -165,12 +168,12 @@ def library_codec(vocabulary: bytes):
     """A codec that has the tiktoken library encode each distinct word with the vocabulary."""
     import tiktoken
 
-    from tidemark.llm.bpe import WORDS, Codec, Vocabulary
+    from tidemark.llm.bpe import WORDS, Codec, Vocabulary, pack
 
     known = Vocabulary(vocabulary)
     library = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=known.ids,
                                 special_tokens={})
-    return Codec(known, lambda words: map(library.encode_ordinary, words))
+    return Codec(known, lambda parts: [pack(library.encode_ordinary(p)) for p in parts])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
