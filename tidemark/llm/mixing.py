@@ -14,6 +14,8 @@ from tidemark.llm.common import SPACE, checkpointed, in_order, read_table
 
 WEIGHTS = (5, 2, 1)
 REPEATS = 3
+#: Tasks over which the rows of one source are spread at least.
+SALTS = 64
 
 
 def source_targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS,
@@ -68,7 +70,11 @@ def mix_sources(df: DataFrame, id_col: str, source_col: str, size_col: str,
     targets = source_targets(sources.drop("_first"), weights, repeats)
     known = sources.join(targets.select(F.col("source").alias("_source"), "target"),
                          F.col("source").eqNullSafe(F.col("_source"))).drop("source")
-    timed = queued.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    # A source may hold much of the corpus: its rows meet copies of its target in many tasks.
+    salted = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    timed = queued.withColumn("_part", F.col("row_number") % SALTS).join(
+        salted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_salt"))) \
+        .drop("_source", "_part", "_salt")
     done = F.col("sum_before") - F.col("_first") + F.col("size")
     runs = timed.withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))) \
         .withColumn("_finish", (F.col("_run") * F.col("source_size") + done) / F.col("target"))
