@@ -90,6 +90,14 @@ def test_grammar_blocks_decode_at_random_places():
     assert len(symbols) < 1000
 
 
+def test_library_encoder_equals_the_codec():
+    """Also for runs of white space that are too long for the library's pattern."""
+    vocabulary = read("byte_bpe_50k.json")
+    encode, _ = token_files.library_encoder(vocabulary)
+    texts = [*random_texts(2000), *(t or "" for _, t in ODD), "a" + " " * 300_000 + "<|endoftext|>b\n\n"]
+    assert [encode(t) for t in texts] == list(bpe.Codec(bpe.Vocabulary(vocabulary)).encode(texts))
+
+
 def test_token_files_round_trip(spark, odd, tmp_path):
     vocabulary = read("byte_bpe_50k.json")
     token_files.write_token_files(odd, str(tmp_path / "ids"), vocabulary, end_id=2)

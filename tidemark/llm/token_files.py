@@ -15,13 +15,15 @@ unsigned 32-bit ids a rule), ``lengths`` (ids each rule expands to, unsigned 32
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.llm.bpe import RUN, WORDS, Codec, Vocabulary, pack
 from tidemark.llm.common import per_process, read_bytes, read_table, shared_folder
 from tidemark.llm.token_counts import tokenizer_path
 
@@ -32,6 +34,7 @@ BLOCK_IDS = 1 << 19
 #: A pair is replaced when it occurs this often in a block; a rule takes as much room as 6 ids.
 LEAST_PAIRS = 12
 ROUNDS = 6
+SLOT_BITS = 17
 FILE = ("part int, block int, n_ids long, docs array<long>, sizes array<long>, first_rule long, "
         "rules binary, lengths binary, width int, symbols binary")
 
@@ -42,40 +45,42 @@ def compress(ids: np.ndarray, first_rule: int, least: int = LEAST_PAIRS,
 
     Each round counts all neighbouring pairs and replaces those found ``least`` times. Where two
     such pairs overlap, the more frequent one is replaced; in a run of one id, every other pair.
+    Pairs are counted in hashed slots. Of two that share a slot one waits for the next round,
+    which hashes them in another way.
     """
     import numpy as np
 
-    symbols, rules = ids.astype("u8"), []
-    for _ in range(rounds):
+    symbols, rules, made = ids.astype("u4"), [np.empty(0, "u8")], 0
+    for turn in range(rounds):
         if len(symbols) < 2:
             break
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype("i4")
-        often = np.flatnonzero(np.bincount(slots, minlength=1 << 20)[slots] >= least)
-        found, counts = np.unique(pairs[often], return_counts=True)
-        found, counts = found[counts >= least], counts[counts >= least]
-        if not len(found):
-            break
-        place = np.empty(len(found), "i8")
-        place[np.argsort(-counts, kind="stable")] = np.arange(len(found))
-        which = np.minimum(np.searchsorted(found, pairs[often]), len(found) - 1)
-        rank = np.full(len(pairs) + 2, len(found), "i8")  # with a free place at either end
-        rank[often + 1] = np.where(found[which] == pairs[often], place[which], len(found))
-        starts = np.flatnonzero(np.diff(rank[1:-1], prepend=-1))  # runs of one pair
-        run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pairs)))
-        ends = np.append(starts[1:], len(pairs))
-        best = (rank[starts + 1] < rank[starts]) & (rank[starts + 1] < rank[ends + 1])
-        inner = np.arange(len(pairs)) - starts[run]
-        taken = np.flatnonzero(best[run] & (inner % 2 == 0) & (rank[1:-1] < len(found)))
+        pairs = symbols[:-1].astype("u8") << np.uint64(32) | symbols[1:]
+        slots = (pairs * np.uint64(0x9E3779B97F4A7C15 + 2 * turn)
+                 >> np.uint64(64 - SLOT_BITS)).view("i8")
+        often = np.flatnonzero((np.bincount(slots, minlength=1 << SLOT_BITS) >= least)[slots])
+        pairs, slots = pairs[often], slots[often]
+        held = np.zeros(1 << SLOT_BITS, "u8")
+        held[slots] = pairs
+        same = held[slots] == pairs
+        often, slots = often[same], slots[same]
+        counts = np.bincount(slots, minlength=1 << SLOT_BITS)
+        worth = np.where(counts >= least, counts << SLOT_BITS | np.arange(1 << SLOT_BITS), 0)
+        weight = np.zeros(len(symbols) + 1, "i8")  # of each pair, with a free place at either end
+        weight[often + 1] = worth[slots] << 1 | often & 1  # equal neighbours: every other one
+        own = weight[often + 1]
+        best = (own > 1) & (own > weight[often]) & (own > weight[often + 2])
+        taken, slots = often[best], slots[best]
+        used = np.bincount(slots, minlength=1 << SLOT_BITS) >= least // 2
+        taken, slots = taken[used[slots]], slots[used[slots]]
         if len(taken) < 3 * least:
             break
-        used, which = np.unique(rank[taken + 1], return_inverse=True)
-        by_place = np.empty(len(found), "u8")
-        by_place[place] = found
-        symbols[taken] = (first_rule + len(rules) + which).astype("u8")
-        rules += by_place[used].tolist()
-        symbols = np.delete(symbols, taken + 1)
-    pairs = np.array(rules, "u8")
+        symbols[taken] = first_rule + made + (np.cumsum(used) - 1)[slots]
+        rules.append(held[used])
+        made += len(rules[-1])
+        kept = np.ones(len(symbols), bool)
+        kept[taken + 1] = False
+        symbols = symbols[kept]
+    pairs = np.concatenate(rules)
     return np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype("u4"), symbols
 
 
@@ -95,22 +100,23 @@ def decode(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, first_ru
     """The ids from place ``start`` to ``end`` of a block; only symbols that cover them expand."""
     import numpy as np
 
-    size = np.ones(len(symbols), "i8")
-    ruled = symbols >= first_rule
-    size[ruled] = lengths[symbols[ruled] - first_rule]
-    after = np.cumsum(size)
+    texts: list[bytes] = []  # what each rule expands to
+    for pair in rules.tolist():
+        texts.append(b"".join(texts[i - first_rule] if i >= first_rule else i.to_bytes(4, "little")
+                              for i in pair))
+    spelled = np.append(np.arange(first_rule, dtype="<u4"), np.frombuffer(b"".join(texts), "<u4"))
+    sizes = np.append(np.ones(first_rule, "i8"), lengths)
+    begins = np.cumsum(sizes) - sizes
+
+    after = np.cumsum(sizes[symbols])
     end = int(after[-1]) if end is None and len(after) else end or 0
-    first, last = np.searchsorted(after, [start, end - 1], side="right") if end > start else (0, -1)
-    part = symbols[first:last + 1].astype("i8")
-    skipped = int(after[first] - size[first]) if len(part) else 0
-    while (ruled := part >= first_rule).any():
-        copies = np.where(ruled, 2, 1)
-        at = np.cumsum(copies) - copies
-        out = np.repeat(part, copies)
-        pairs = rules[part[ruled] - first_rule]
-        out[at[ruled]], out[at[ruled] + 1] = pairs[:, 0], pairs[:, 1]
-        part = out
-    return part[start - skipped:end - skipped].astype("<u4")
+    if end <= start:
+        return np.empty(0, "<u4")
+    first, last = np.searchsorted(after, [start, end - 1], side="right")
+    part, after = symbols[first:last + 1], after[first:last + 1]
+    before = int(after[0] - sizes[part[0]])
+    shift = np.repeat(begins[part] + sizes[part] - after, sizes[part])
+    return spelled[shift + np.arange(before, after[-1])][start - before:end - before]
 
 
 def write_token_files(df: DataFrame, path: str, vocabulary: bytes, end_id: int,
@@ -129,8 +135,8 @@ def write_token_files(df: DataFrame, path: str, vocabulary: bytes, end_id: int,
         from pyspark.sql.pandas.types import to_arrow_schema
 
         schema = to_arrow_schema(columns)
-        codec = per_process(("library codec", shared.value), lambda: library_codec(shared.value))
-        first_rule = max(*codec.vocabulary.texts, end_id) + 1
+        encode, last_id = per_process(("library", shared.value), lambda: library_encoder(shared.value))
+        first_rule = max(last_id, end_id) + 1
         closing = np.array([end_id], "<u4").tobytes()
         part, number = TaskContext.get().partitionId(), 0
         docs, held, size = [], [], 0
@@ -146,8 +152,8 @@ def write_token_files(df: DataFrame, path: str, vocabulary: bytes, end_id: int,
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            texts = (t.as_py() for t in batch.column(1))
-            for doc, ids in zip(batch.column(0).to_pylist(), codec.encode(texts), strict=True):
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = encode(text.as_py())
                 docs.append(doc)
                 held.append(ids + closing)
                 size += len(ids) // 4 + 1
@@ -164,16 +170,25 @@ def write_token_files(df: DataFrame, path: str, vocabulary: bytes, end_id: int,
         .mapInArrow(blocks, FILE).write.parquet(path)
 
 
-def library_codec(vocabulary: bytes):
-    """A codec that has the tiktoken library encode each distinct word with the vocabulary."""
+def library_encoder(vocabulary: bytes) -> tuple[Callable[[str], bytes], int]:
+    """A function from a text to its packed ids, by the tiktoken library, and the largest id."""
     import tiktoken
 
-    from tidemark.llm.bpe import WORDS, Codec, Vocabulary, pack
-
     known = Vocabulary(vocabulary)
-    library = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=known.ids,
-                                special_tokens={})
-    return Codec(known, lambda parts: [pack(library.encode_ordinary(p)) for p in parts])
+
+    @cache
+    def library(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=known.ids,
+                                 special_tokens=known.special)
+
+    def encode(text: str) -> bytes:
+        try:
+            return pack(library(WORDS).encode(text, allowed_special="all"))
+        except ValueError:  # a run of white space is too long for the library's word pattern
+            return b"".join(pack(library("(?s).+" if RUN.fullmatch(part) else WORDS)
+                                 .encode(part, allowed_special="all")) for part in Codec(known).cut(text))
+
+    return encode, max(known.texts)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
