@@ -15,6 +15,7 @@ splitters are Spark's. No task needs all suffixes with the same beginning.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 from typing import TYPE_CHECKING
@@ -22,14 +23,18 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import checkpointed, map_arrow, read_table
+from tidemark.llm.common import map_arrow, read_table, shared_folder
 
 if TYPE_CHECKING:
     import numpy as np
 
 GRAM = 48
 PIECE = 1 << 21
-BLOCK = "key long, block long, id long, tie int, start long, n int"
+#: ``at`` is the first window's place times the window's length, plus the number of windows.
+#: What neighbouring rows share comes first, so that shuffle files compress well.
+BLOCK = "id long, tie int, block long, key long, at long"
+#: A null id counts as the least long, which comes before all others too.
+NO_ID = -(1 << 63)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -118,8 +123,8 @@ def _joined(held: list, np) -> tuple:
 
 
 def anchored_blocks(docs: DataFrame, length: int) -> DataFrame:
-    """One row per block: ``key`` of its anchor, ``block`` (a hash of all its bytes), document,
-    ``start`` and number of windows ``n``."""
+    """One row per block: ``key`` of its anchor, ``block`` (a hash of all its bytes), document and
+    the place ``at`` of its windows."""
     def run(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
@@ -140,9 +145,9 @@ def anchored_blocks(docs: DataFrame, length: int) -> DataFrame:
                 block = _mixed(whole[first] * np.uint64(3) + whole[last] + (last - first).astype("u8"))
                 of = pa.array(text[first])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(key[first].view("i8")), pa.array(block.view("i8")), ids.take(of),
-                    ties.take(of), pa.array(place[first]), pa.array((last - first + 1).astype("i4")),
-                ], names=["key", "block", "id", "tie", "start", "n"])
+                    ids.take(of), ties.take(of), pa.array(block.view("i8")),
+                    pa.array(key[first].view("i8")), pa.array(place[first] * length + last - first + 1),
+                ], names=["id", "tie", "block", "key", "at"])
 
     return docs.mapInArrow(run, BLOCK)
 
@@ -155,7 +160,7 @@ def compare_neighbours(blocks: DataFrame) -> DataFrame:
     the border of a bucket, the first of its equal blocks goes on to the next step, and so does
     the first one behind the border, which are then compared.
     """
-    order = [F.col(c).asc_nulls_first() for c in ("key", "block", "id", "tie", "start")]
+    order = ["key", "block", "id", "tie", "at"]
 
     def run(batches: Iterator) -> Iterator:
         import numpy as np
@@ -164,8 +169,8 @@ def compare_neighbours(blocks: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, block = (batch.column(i).to_numpy() for i in (0, 1))
-            place = np.stack([batch.column(i).fill_null(-1).to_numpy() for i in (2, 3, 4)])
+            key, block = (batch.column(i).to_numpy() for i in (3, 2))
+            place = np.stack([batch.column(i).to_numpy() for i in (0, 1, 4)])
             new_key = np.append(True, key[1:] != key[:-1])
             first = new_key | np.append(True, block[1:] != block[:-1])
             group = np.cumsum(new_key) - 1
@@ -183,21 +188,18 @@ def compare_neighbours(blocks: DataFrame) -> DataFrame:
 
 
 def compare_windows(docs: DataFrame, open_blocks: DataFrame, length: int) -> DataFrame:
-    """``id``, ``tie``, ``start`` and ``n`` (1) of the windows in ``open_blocks`` that stand earlier."""
-    ranges = _by_document(open_blocks)
-
+    """``id``, ``tie`` and ``at`` of the windows in ``open_blocks`` that stand earlier."""
     def run(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
         for batch in batches:
-            wanted = [np.array([(r["start"], r["end"]) for r in rows]) for rows in
-                      batch.column(3).to_pylist()]
             parts, of, begins = [], [], []
-            for i, (text, rows) in enumerate(zip(batch.column(2), wanted, strict=True)):
+            for i, (text, places) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
                 text = text.as_py().encode()
-                for start, end in rows.tolist():
-                    parts.append(text[start:end + length - 1])
+                for at in places.as_py():
+                    start, n = divmod(at, length)
+                    parts.append(text[start:start + n + length - 1])
                     of.append(i)
                     begins.append(start)
             for low in range(0, len(parts), 1 << 13):
@@ -211,43 +213,48 @@ def compare_windows(docs: DataFrame, open_blocks: DataFrame, length: int) -> Dat
                     + np.repeat(begins[low:low + (1 << 13)], sizes)
                 rows = pa.array(np.repeat(of[low:low + (1 << 13)], sizes)[inside])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(whole[inside].view("i8")), pa.array(key[inside].view("i8")),
                     batch.column(0).take(rows), batch.column(1).take(rows),
-                    pa.array(place[inside]), pa.array(np.ones(len(inside), "i4")),
-                ], names=["key", "block", "id", "tie", "start", "n"])
+                    pa.array(key[inside].view("i8")), pa.array(whole[inside].view("i8")),
+                    pa.array(place[inside] * length + 1),
+                ], names=["id", "tie", "block", "key", "at"])
 
     # A window is a block by itself: only at the borders of buckets are any left to compare.
-    compared = checkpointed(compare_neighbours(_with_text(docs, ranges).mapInArrow(run, BLOCK)))
+    with_text = docs.join(_by_document(open_blocks), ["id", "tie"])
+    compared = stored(compare_neighbours(with_text.mapInArrow(run, BLOCK)))
     border = compared.filter("not repeated").drop("repeated")
-    place = F.struct(F.col("id").isNotNull().alias("has_id"), "id", "tie", "start")
+    place = F.struct("id", "tie", "at")
     first = border.groupBy("key", "block").agg(F.min(place).alias("first"))
     return compared.filter("repeated").drop("repeated").unionByName(
         border.join(first, ["key", "block"]).filter(place != F.col("first")).drop("first"))
 
 
 def _by_document(blocks: DataFrame) -> DataFrame:
-    """All window ranges of a document, whose number its length bounds, in one row."""
-    return blocks.groupBy("id", "tie").agg(F.collect_set(F.struct(
-        "start", (F.col("start") + F.col("n")).alias("end"))).alias("ranges"))
+    """All places of a document, whose number its length bounds, in one row."""
+    return blocks.groupBy("id", "tie").agg(F.collect_set("at").alias("places"))
 
 
-def _with_text(docs: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
-    ranges = ranges.withColumnsRenamed({"id": "_id", "tie": "_tie"})
-    return docs.join(ranges, docs["id"].eqNullSafe(ranges["_id"]) & (docs["tie"] == ranges["_tie"]),
-                     how).drop("_id", "_tie")
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written beside the cluster's checkpoints, in columns that take less room than those."""
+    path = f"{shared_folder(df.sparkSession)}/compared-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
-    """For documents (``id``, ``tie``, ``text``) the ranges of window starts that stand earlier."""
-    compared = checkpointed(compare_neighbours(anchored_blocks(docs, length)))
+def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
+    """For documents (``id``, ``tie``, ``text``) the ``places`` of windows that stand earlier."""
+    compared = stored(compare_neighbours(anchored_blocks(docs, length)).drop("key", "block"))
     again = compare_windows(docs, compared.filter("not repeated").drop("repeated"), length)
-    return _by_document(compared.filter("repeated").drop("repeated").unionByName(again))
+    return _by_document(compared.filter("repeated").drop("repeated")
+                        .unionByName(again.drop("key", "block")))
 
 
-def cut(text: bytes, ranges: list[dict], length: int, whole_characters: bool) -> tuple[bytes, list]:
-    """``text`` without the bytes of the windows in ``ranges``, and the removed spans."""
+def cut(text: bytes, places: list[int] | None, length: int,
+        whole_characters: bool) -> tuple[bytes, list]:
+    """``text`` without the bytes of the windows at ``places``, and the removed spans."""
     spans: list[list[int]] = []
-    for start, end in sorted((r["start"], r["end"] + length - 1) for r in ranges or ()):
+    for at in sorted(places or ()):
+        start, n = divmod(at, length)
+        end = start + n + length - 1
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], end)
         else:
@@ -267,7 +274,8 @@ def cut(text: bytes, ranges: list[dict], length: int, whole_characters: bool) ->
 
 def _keyed(df: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return df.select(F.col(id_col).alias("id"), F.hash(text).alias("tie"), text.alias("text"), *more)
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+    return df.select(key.alias("id"), F.hash(text).alias("tie"), text.alias("text"), *more)
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -280,14 +288,14 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("_i"), F.col(text_col).alias("_t"))
     docs = _keyed(rows, "_i", "_t", "row")
-    ranges = repeated_ranges(docs.drop("row"), length)
+    places = repeated_places(docs.drop("row"), length)
 
     def run(batch):
         return [[cut(t.as_py().encode(), r, length, True)[0].decode() for t, r in
-                 zip(batch.column("text"), batch.column("ranges").to_pylist(), strict=True)]]
+                 zip(batch.column("text"), batch.column("places").to_pylist(), strict=True)]]
 
-    kept = map_arrow(_with_text(docs, ranges, "left"), run, "kept string",
-                     drop=["id", "tie", "text", "ranges"])
+    kept = map_arrow(docs.join(places, ["id", "tie"], "left"), run, "kept string",
+                     drop=["id", "tie", "text", "places"])
     text = F.when(F.col(f"row.`{text_col}`").isNotNull(), F.col("kept")).alias(text_col)
     return kept.select(*[text if c == text_col else F.col(f"row.`{c}`") for c in df.columns])
 
@@ -300,12 +308,13 @@ def document_repeats(spark: SparkSession, base_dir: str, length: int = 100) -> D
         from hashlib import sha256
 
         out = []
-        for text, ranges in zip(batch.column("text"), batch.column("ranges").to_pylist(), strict=True):
+        for text, places in zip(batch.column("text"), batch.column("places").to_pylist(), strict=True):
             text = text.as_py().encode()
-            kept, spans = cut(text, ranges, length, False)
+            kept, spans = cut(text, places, length, False)
             out.append((len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest()))
         return list(zip(*out)) if out else [[], [], [], []]
 
-    return map_arrow(_with_text(docs, repeated_ranges(docs, length), "left"), run,
-                     "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
-                     drop=["tie", "text", "ranges"]).withColumnRenamed("id", "doc_id")
+    cleaned = map_arrow(docs.join(repeated_places(docs, length), ["id", "tie"], "left"), run,
+                        "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
+                        drop=["tie", "text", "places"])
+    return cleaned.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), *cleaned.columns[1:])
