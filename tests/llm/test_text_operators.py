@@ -164,6 +164,12 @@ def test_main_text_of_pages():
     assert [t for _, t in other.blocks] == ["A & B c", "Next one!"]
 
 
+def test_pages_with_an_attribute_like_the_label():
+    """Script loaders use the attribute that marks the main text of made-up layouts."""
+    page = html_text.Page('<body data-main="x"><script data-main="js/main"></script><p data-main="1">A</p>')
+    assert [t for _, t in page.blocks] == ["A"] and not any(page.labels)
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None, 1), (1, None, 1), (2, "", 2), (None, "<", 3), (4, "<p>" * 5000, 4)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text int")

@@ -45,10 +45,14 @@ AROUND = ["nav.menu", "nav", "ul.navigation", "header.site-header", "header", "d
 
 
 class Page(HTMLParser):
-    """The block elements of a page with their features, and its text blocks in order."""
+    """The block elements of a page with their features, and its text blocks in order.
 
-    def __init__(self, html: str):
+    Only a ``labelled`` page, as :func:`lay_out` makes them, says which elements are main text.
+    """
+
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.parents, self.tags, self.words, self.labels = [-1], ["body"], [()], [0]
         self.chars, self.links, self.marks = [0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
@@ -100,7 +104,7 @@ class Page(HTMLParser):
             self.tags.append(tag)
             self.words.append((f"<{tag}>", *re.findall(r"[a-z]+", re.sub(
                 r"([a-z])([A-Z])", r"\1 \2", named).lower())))
-            label = found.get("data-main")
+            label = found.get("data-main") if self.labelled else None
             self.labels.append(self.labels[self.parents[-1]] if label is None else int(label))
             for column in (self.chars, self.links, self.marks):
                 column.append(0)
@@ -227,8 +231,9 @@ class MainText:
             texts.append([t for _, t in Page(marked[0]).blocks] if marked else [])
         texts = [t for t in texts if t] or [["Title", "A text without an example."]]
         other = [b for t in texts for b in t]
-        made = [Page(lay_out(t, other, rng)) for t in texts for _ in range(layouts)]
-        made += [Page(lay_out(t[:1] + t[1:1 + rng.randint(0, 3)], other, rng)) for t in texts]
+        made = [Page(lay_out(t, other, rng), labelled=True) for t in texts for _ in range(layouts)]
+        made += [Page(lay_out(t[:1] + t[1:1 + rng.randint(0, 3)], other, rng), labelled=True)
+                 for t in texts]
         counts: dict[str, list[int]] = {}
         for page in made:
             for words, label in zip(page.words, page.labels):
