@@ -164,6 +164,27 @@ def test_main_text_of_pages():
     assert [t for _, t in other.blocks] == ["A & B c", "Next one!"]
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<head><title>T</title><body>", ""), ("<head><title>T</title>", ""),
+    ("<head><noscript><img></noscript></head><body><form><input>", "</form></body>"),
+    ("<body><form><div>", "</div></form>")])
+def test_articles_in_open_heads_and_page_wide_forms(start, end):
+    """A form inside the article is still left out."""
+    rng = random.Random(7)
+    stories = [story(rng) for _ in range(120)]
+    pages = ["<nav><a>Home</a></nav><article><h1>" + s[0] + "</h1><p>" + "</p><p>".join(s[1:])
+             + "</p>{}</article><footer>About us</footer>" for s in stories]
+    model = html_text.MainText([p.format("") for p in pages[:100]])
+    asked = "<form><p>Write to us</p><input></form>" if "<form>" not in start else ""
+    found = model.extract([start + p.format(asked) + end for p in pages[100:]])
+    assert found == ["\n\n".join(s) for s in stories[100:]]
+
+
+def test_text_ends_an_open_head():
+    page = html_text.Page("<head><meta><title>T</title>\n<script>s</script> A<p>B")
+    assert [t for _, t in page.blocks] == ["A", "B"]
+
+
 def test_pages_with_an_attribute_like_the_label():
     """Script loaders use the attribute that marks the main text of made-up layouts."""
     page = html_text.Page('<body data-main="x"><script data-main="js/main"></script><p data-main="1">A</p>')

@@ -26,7 +26,10 @@ INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mar
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never read.
 SILENT = set("head title script style noscript template svg math iframe object canvas select "
-             "option button textarea form dialog video audio map".split())
+             "option button textarea dialog video audio map".split())
+#: What a head may hold. Anything else closes a head that has no end tag.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template "
+              "title".split())
 #: What an opening tag closes, up to the nearest element that may hold both.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
@@ -62,6 +65,8 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self.flush()
+        if "form" in self.tags:
+            self.settle_forms()
 
     def flush(self) -> None:
         text = " ".join("".join(self.held).split())
@@ -72,6 +77,31 @@ class Page(HTMLParser):
             self.chars[node] += len(text)
             self.marks[node] += sum(map(text.count, ".,;!?"))
 
+    def settle_forms(self) -> None:
+        """Take out the text of forms, except where one frames the page.
+
+        A form that holds an article or most of the text is such a frame. What it holds moves to
+        the element around it, so that it is judged as if there were no form.
+        """
+        n = len(self.tags)
+        size, frames = list(self.chars), [tag in ("article", "main") for tag in self.tags]
+        for i in range(n - 1, 0, -1):
+            size[self.parents[i]] += size[i]
+            frames[self.parents[i]] |= frames[i]
+        home, gone = list(range(n)), [False] * n
+        for i in range(1, n):
+            gone[i] = gone[self.parents[i]]
+            self.parents[i] = home[self.parents[i]]
+            if self.tags[i] == "form" and not gone[i]:
+                gone[i] = not frames[i] and 2 * size[i] <= size[0]
+                if not gone[i]:
+                    home[i] = self.parents[i]
+            if gone[i] or home[i] != i:
+                for column in (self.chars, self.links, self.marks):
+                    column[home[i]] += 0 if gone[i] else column[i]
+                    column[i] = 0
+        self.blocks = [(home[node], text) for node, text in self.blocks if not gone[node]]
+
     def leave(self, i: int) -> None:
         """Close the elements from place ``i`` of the open ones."""
         if any(tag not in INLINE for tag, _ in self.open[i:]):
@@ -81,8 +111,17 @@ class Page(HTMLParser):
             self.linked -= tag == "a"
         del self.open[i:]
 
+    def end_head(self) -> None:
+        """Close a head in which no other element is open."""
+        if self.open[-1][0] == "head":
+            self.leave(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in ("html", "body"):
+        if tag == "html":
+            return
+        if tag not in IN_HEAD:
+            self.end_head()
+        if tag == "body":
             return
         if tag in VOID:
             if tag in INLINE:
@@ -128,6 +167,8 @@ class Page(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if self.silent and data.strip():
+            self.end_head()
         if not self.silent:
             self.held.append(data)
             if self.linked:
