@@ -90,6 +90,17 @@ def test_grammar_blocks_decode_at_random_places():
     assert len(symbols) < 1000
 
 
+def test_no_frequent_pair_is_left():
+    """Neither in long repeated passages nor among many rare pairs."""
+    rng = np.random.default_rng(1)
+    passages = np.tile(rng.integers(0, 40_000, 4000), 20)
+    ids = np.concatenate([passages, rng.zipf(1.3, 300_000) % 40_000]).astype("u4")
+    rules, symbols = token_files.compress(ids, 40_000)
+    assert (token_files.decode(rules, token_files.rule_lengths(rules, 40_000), symbols, 40_000) == ids).all()
+    pairs = Counter((a, b) for a, b in zip(symbols.tolist(), symbols[1:].tolist()) if a != b)
+    assert max(pairs.values()) < token_files.LEAST_PAIRS
+
+
 def test_library_encoder_equals_the_codec():
     """Also for runs of white space that are too long for the library's pattern."""
     vocabulary = read("byte_bpe_50k.json")

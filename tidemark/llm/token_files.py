@@ -33,53 +33,81 @@ if TYPE_CHECKING:
 BLOCK_IDS = 1 << 19
 #: A pair is replaced when it occurs this often in a block; a rule takes as much room as 6 ids.
 LEAST_PAIRS = 12
-ROUNDS = 6
 SLOT_BITS = 17
 FILE = ("part int, block int, n_ids long, docs array<long>, sizes array<long>, first_rule long, "
         "rules binary, lengths binary, width int, symbols binary")
 
 
-def compress(ids: np.ndarray, first_rule: int, least: int = LEAST_PAIRS,
-             rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def slots_of(pairs: np.ndarray, turn: int) -> np.ndarray:
+    """The hashed slot of each pair; every turn has a hash of its own."""
+    import numpy as np
+
+    factor = np.uint64(pow(0x9E3779B97F4A7C15, 2 * turn + 1, 1 << 64))
+    return (pairs * factor >> np.uint64(64 - SLOT_BITS)).view("i8")
+
+
+def number(pairs: np.ndarray) -> np.ndarray:
+    """A small number for each pair, the same for equal pairs and for no others.
+
+    Of pairs that share a hashed slot one is numbered, and the others are hashed in another way.
+    """
+    import numpy as np
+
+    numbers, held = np.empty(len(pairs), "i8"), np.empty(1 << SLOT_BITS, "u8")
+    left, turn = np.arange(len(pairs)), 0
+    while len(left):
+        slots = slots_of(pairs, turn)
+        held[slots] = pairs
+        same = held[slots] == pairs
+        numbers[left[same]] = slots[same] + (turn << SLOT_BITS)
+        left, pairs, turn = left[~same], pairs[~same], turn + 1
+    return numbers
+
+
+def compress(ids: np.ndarray, first_rule: int,
+             least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of ids, the first named ``first_rule``) and the symbols that remain.
 
-    Each round counts all neighbouring pairs and replaces those found ``least`` times. Where two
-    such pairs overlap, the more frequent one is replaced; in a run of one id, every other pair.
-    Pairs are counted in hashed slots. Of two that share a slot one waits for the next round,
-    which hashes them in another way.
+    Each round counts the neighbouring pairs and replaces those found ``least`` times, until no
+    such pair is left. Where two of them overlap, the more frequent one is replaced; in a run of
+    one id, every other pair counts. A pair can only become frequent through a new id, so later
+    rounds look at the pairs that have one or were frequent before.
     """
     import numpy as np
 
     symbols, rules, made = ids.astype("u4"), [np.empty(0, "u8")], 0
-    for turn in range(rounds):
-        if len(symbols) < 2:
+    at = np.arange(len(symbols) - 1)
+    while len(at):
+        pairs = symbols[at].astype("u8") << np.uint64(32) | symbols[at + 1]
+        slots = slots_of(pairs, 0)
+        full = (np.bincount(slots, minlength=1 << SLOT_BITS) >= least)[slots]
+        at, pairs = at[full], pairs[full]
+        numbers, places = number(pairs), np.arange(len(at))
+        run = np.zeros(len(at), bool)  # overlaps an equal pair in front of it
+        run[1:] = (pairs[1:] == pairs[:-1]) & (at[1:] == at[:-1] + 1)
+        apart = (places - np.maximum.accumulate(np.where(run, 0, places))) % 2 == 0
+        counts = np.bincount(numbers[apart])
+        often = (counts >= least)[numbers]
+        if not often.any():
             break
-        pairs = symbols[:-1].astype("u8") << np.uint64(32) | symbols[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15 + 2 * turn)
-                 >> np.uint64(64 - SLOT_BITS)).view("i8")
-        often = np.flatnonzero((np.bincount(slots, minlength=1 << SLOT_BITS) >= least)[slots])
-        pairs, slots = pairs[often], slots[often]
-        held = np.zeros(1 << SLOT_BITS, "u8")
-        held[slots] = pairs
-        same = held[slots] == pairs
-        often, slots = often[same], slots[same]
-        counts = np.bincount(slots, minlength=1 << SLOT_BITS)
-        worth = np.where(counts >= least, counts << SLOT_BITS | np.arange(1 << SLOT_BITS), 0)
+        at, pairs, numbers, apart = at[often], pairs[often], numbers[often], apart[often]
+        single, own = at[apart], counts[numbers[apart]] << 32 | numbers[apart]
         weight = np.zeros(len(symbols) + 1, "i8")  # of each pair, with a free place at either end
-        weight[often + 1] = worth[slots] << 1 | often & 1  # equal neighbours: every other one
-        own = weight[often + 1]
-        best = (own > 1) & (own > weight[often]) & (own > weight[often + 2])
-        taken, slots = often[best], slots[best]
-        used = np.bincount(slots, minlength=1 << SLOT_BITS) >= least // 2
-        taken, slots = taken[used[slots]], slots[used[slots]]
-        if len(taken) < 3 * least:
-            break
-        symbols[taken] = first_rule + made + (np.cumsum(used) - 1)[slots]
-        rules.append(held[used])
+        weight[single + 1] = own
+        best = (own > weight[single]) & (own > weight[single + 2])
+        taken, named = single[best], numbers[apart][best]
+        used = np.bincount(named, minlength=len(counts)) >= max(least // 2, 1)
+        taken, named = taken[used[named]], named[used[named]]
+        symbols[taken] = first_rule + made + (np.cumsum(used) - 1)[named]
+        spelled = np.zeros(len(counts), "u8")
+        spelled[numbers] = pairs
+        rules.append(spelled[used])
         made += len(rules[-1])
-        kept = np.ones(len(symbols), bool)
+        kept, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         kept[taken + 1] = False
+        again[at] = again[taken] = again[np.maximum(taken - 1, 0)] = True
         symbols = symbols[kept]
+        at = np.flatnonzero(again[kept][:-1])
     pairs = np.concatenate(rules)
     return np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype("u4"), symbols
 
