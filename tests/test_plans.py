@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidemark.plans import behavior, logins, orders, quality, sensors, visits
+from tidemark.plans import behavior, logins, orders, quality, reports, sensors, visits
 
 BUILT_IN = [
     (behavior, "hot_items_stream"), (behavior, "hourly_unique_visitors"),
@@ -41,6 +41,11 @@ def test_flagship_pushes_filter_and_prunes_columns(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+def test_sessions_are_not_merged_or_held_in_one_task(spark, sf001):
+    plan = _plan(reports.user_sessions(spark, sf001))
+    assert "MergingSessions" not in plan and "collect_set" not in plan
+
+
 def test_quality_reads_only_needed_days(spark, sf001):
     plan = _plan(quality.null_count_metric(spark, sf001))
     assert "PushedFilters: [IsNotNull(dt), GreaterThanOrEqual(dt,2026-11-01)" in plan

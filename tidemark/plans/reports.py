@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_us, from_micros, micros, utc_date
+from tidemark.operators.scan import previous_values, running_aggregates
 from tidemark.plans.stays import merged_stays
 from tidemark.sources.tables import read_table
 
@@ -73,14 +74,22 @@ def user_retention_daily(spark: SparkSession, base: str) -> DataFrame:
 def user_sessions(spark: SparkSession, base: str, gap: str = "30 minutes") -> DataFrame:
     """One row for each run of a user's actions that are at most ``gap`` apart.
 
-    A session window ends just before its gap is over, so that one microsecond is added.
+    The start of its session is brought to every action by ordered scans, so that neither a busy
+    user nor a session without end is held in one task.
     """
-    window = F.session_window("ts", f"{gap} 1 microsecond")
-    return read_table(spark, base, "user_behavior").groupBy("user_id", window.alias("session")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("actions"), F.count_if(F.col("behavior") == "pv").alias("views"),
-        F.count_if(F.col("behavior") == "buy").alias("purchases"),
-        F.size(F.collect_set("item_id")).cast("long").alias("items")).drop("session")
+    actions = read_table(spark, base, "user_behavior").where(F.col("ts").isNotNull()) \
+        .select("user_id", "ts", "seq", "behavior", "item_id")
+    hour = floor_us(micros("ts"), HOUR_US)
+    before = previous_values(actions, ["user_id"], ["ts", "seq"], hour, ["ts"])
+    resumed = F.col("prev_ts") + F.expr(f"INTERVAL {gap}") >= F.col("ts")
+    starts = F.when(~F.coalesce(resumed, F.lit(False)), F.col("ts"))
+    return running_aggregates(before, ["user_id"], ["ts", "seq"], hour,
+                              {"session_start": ("max", starts)}) \
+        .groupBy("user_id", "session_start").agg(
+            F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("actions"),
+            F.count_if(F.col("behavior") == "pv").alias("views"),
+            F.count_if(F.col("behavior") == "buy").alias("purchases"),
+            F.count_distinct("item_id").alias("items"))
 
 
 ITEM_FUNNEL_DAILY_SQL = """
