@@ -1,16 +1,17 @@
-"""Removal of passages that already stand earlier in the corpus, by sorting suffixes.
+"""Removal of passages that already stand earlier in the corpus, by matching hashed windows.
 
-A suffix for every byte would multiply the corpus. Only suffixes at anchors are sorted: in each
+A suffix for every byte would multiply the corpus. Only places called anchors are sorted: in each
 window of ``length`` bytes, the place whose next 48 bytes have the smallest hash. Equal windows
 have their anchor at the same place, and the windows that share an anchor form a block.
 
-1. The anchored suffixes are range-partitioned by their leading bytes between sampled splitters
-   and sorted. A block that equals its neighbour in this order stood earlier as a whole.
+1. The blocks are range-partitioned between sampled splitters and sorted, by the three leading
+   bytes of their anchor and then by hashes of its bytes and of the block. A block that equals
+   its neighbour in this order stood earlier as a whole.
 2. Blocks that share only the anchor's bytes with a neighbour, or lie at the border of a
    partition, may still be equal in part. Their windows are compared one by one.
 
 Windows are compared by hashes of 100 bits and more. Ordering, spilling and the choice of
-splitters are Spark's. No task needs all suffixes with the same beginning.
+splitters are Spark's. No task needs all blocks with the same beginning.
 """
 
 from __future__ import annotations
