@@ -5,7 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import types
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,6 +52,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def scratch(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a table to a new shared folder and reads it back from there.
+
+    The folder lies beside the checkpoints and is deleted at the end, so that a result must be
+    written or checkpointed before.
+    """
+    folder = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    tables = 0
+
+    def stored(df: DataFrame) -> DataFrame:
+        nonlocal tables
+        tables += 1
+        df.write.parquet(f"{folder}/{tables}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{tables}")
+
+    try:
+        yield stored
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def per_process(key: tuple, build: Callable[[], Any]) -> Any:
     """``build()``, made once in each Python worker process and kept for its later tasks."""
     kept = sys.modules.setdefault("_kept_by_worker", types.ModuleType("_kept_by_worker"))
