@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -194,22 +196,97 @@ def test_rise_alerts_stream_equals_batch(spark, data_root, tmp_dir):
     assert_same_rows(spark.read.parquet(out), expected.toPandas())
 
 
-def test_payment_timeout_stream_equals_batch(spark, data_root, tmp_dir):
+def test_payment_timeout_stream_judges_in_event_time_order(spark, data_root, tmp_dir):
+    """Every second event comes one batch early, so that pays arrive ahead of their creates."""
     from tidemark.plans import orders
     from tidemark.streaming import timers
     base = os.path.join(data_root, "sf0.001")
     src = os.path.join(tmp_dir, "src")
-    table = _slices(spark, base, "order_events", ["ts", "event_id"], 1, src)
+    os.makedirs(src)
+    table = pq.read_table(f"{base}/order_events.parquet").sort_by("ts")
+    is_pay = pc.equal(table["event_type"], "pay")
+    for i, part in enumerate([table.filter(is_pay), table.filter(pc.invert(is_pay))]):
+        half = part.num_rows // 2
+        _write(part.slice(0, half), os.path.join(src, f"part-{i:03d}.parquet"))
+        _write(part.slice(half), os.path.join(src, f"part-{i + 2:03d}.parquet"))
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
-    _run(timers.payment_timeout_stream_job(spark, src, out, ckpt))
+    _run(timers.payment_timeout_stream_job(spark, src, out, ckpt, "40 days", max_files_per_trigger=1))
     # open attempts survive the stop and time out after the restart
-    _write(_far_future_row(table, event_id=10**12, order_id=-1, event_type="modify", ts=FUTURE),
-           os.path.join(src, "part-001.parquet"))
-    _run(timers.payment_timeout_stream_job(spark, src, out, ckpt))
+    _write(_far_future_row(table, event_id=10**12, order_id=-1, event_type="create", ts=FUTURE),
+           os.path.join(src, "part-999.parquet"))
+    _run(timers.payment_timeout_stream_job(spark, src, out, ckpt, "40 days", max_files_per_trigger=1))
     expected = orders.order_payment_timeout(spark, base)
+    assert {r.status for r in expected.select("status").distinct().collect()} == {"paid", "timeout"}
     assert_same_rows(spark.read.parquet(out), expected.toPandas())
 
 
+def test_reconciled_payments_have_an_output_per_status(spark, data_root, tmp_dir):
+    from tidemark.plans import orders
+    from tidemark.streaming import timers
+    base = os.path.join(data_root, "sf0.001")
+    events, receipts = os.path.join(tmp_dir, "events"), os.path.join(tmp_dir, "receipts")
+    pays = _slices(spark, base, "order_events", ["ts"], 3, events)
+    paid = _slices(spark, base, "payment_receipts", ["ts"], 3, receipts)
+    args = spark, events, receipts, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    _run(timers.payment_reconcile_stream_job(*args, max_files_per_trigger=1))
+    _write(_far_future_row(pays, event_id=10**12, order_id=-1, event_type="pay", ts=FUTURE),
+           os.path.join(events, "part-999.parquet"))
+    _write(_far_future_row(paid, receipt_id=10**12, order_id=-1, ts=FUTURE),
+           os.path.join(receipts, "part-999.parquet"))
+    _run(timers.payment_reconcile_stream_job(*args, max_files_per_trigger=1))
+    expected = orders.payment_reconcile(spark, base).toPandas()
+    for status in ("matched", "left_only", "right_only"):
+        rows = expected[expected.status == status].drop(columns="status")
+        assert len(rows) > 0
+        got = spark.read.parquet(f"{args[3]}/status={status}").where("order_id <> -1")
+        assert_same_rows(got.select(*rows.columns), rows)
+
+
+def test_gate_on_two_streams_equals_batch(spark, data_root, tmp_dir):
+    from tidemark.plans import sensors
+    from tidemark.streaming import timers
+    base = os.path.join(data_root, "sf0.001")
+    readings, controls = os.path.join(tmp_dir, "readings"), os.path.join(tmp_dir, "controls")
+    taken = _slices(spark, base, "sensor_readings", ["arrival_ts", "reading_id"], 4, readings)
+    switched = _slices(spark, base, "control_events", ["ts"], 4, controls)
+    args = spark, readings, controls, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    _run(timers.gated_readings_stream_job(*args, "1 day", max_files_per_trigger=1))
+    _write(_far_future_row(taken, reading_id=10**12, sensor_id="zz-future", ts=FUTURE, arrival_ts=FUTURE),
+           os.path.join(readings, "part-999.parquet"))
+    _write(_far_future_row(switched, control_id=10**12, kind="sensor_gate", target="zz-future",
+                           duration_ms=1, ts=FUTURE),
+           os.path.join(controls, "part-999.parquet"))
+    _run(timers.gated_readings_stream_job(*args, "1 day", max_files_per_trigger=1))
+    expected = sensors.sensor_gated_readings(spark, base).toPandas()
+    assert len(expected) > 0
+    assert_same_rows(spark.read.parquet(args[3]), expected)
+
+
+def test_followups_fire_once_also_after_a_restart(spark, data_root, tmp_dir):
+    from tidemark.streaming import timers
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    table = _slices(spark, base, "url_visits", ["visit_id"], 1, src)
+    args = spark, src, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt"), "15 seconds"
+
+    def run_until(done):
+        query, stop = timers.arrival_followups_stream_job(*args), time.time() + 60
+        while not done(query) and time.time() < stop:
+            time.sleep(0.5)
+        assert done(query)
+        query.stop()
+
+    def sent():
+        return sorted(r[0] for r in spark.read.schema("user_name string").parquet(args[2]).collect())
+
+    run_until(lambda query: os.path.exists(os.path.join(args[3], "commits", "0")))
+    assert sent() == []
+    wanted = sorted(set(table["user_name"].to_pylist()))
+    run_until(lambda query: os.path.exists(args[2]) and len(sent()) >= len(wanted))
+    run_until(lambda query: query.lastProgress is not None)  # nothing is sent again
+    assert sent() == wanted
+
+
 def test_fail_sequence_stream_equals_batch(spark, data_root, tmp_dir):
     from tidemark.plans import logins
     from tidemark.streaming import timers

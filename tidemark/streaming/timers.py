@@ -1,220 +1,169 @@
-"""Streaming forms of the keyed timer jobs, on Spark's state store.
-
-Each key keeps a few fields of state between micro-batches (``applyInPandasWithState``);
-event-time timeouts stand for timers, so a timer still pending when the job stops survives in
-the checkpoint and fires after a restart once the watermark passes it.  Rise alerts and login
-sequences depend on the order of rows: a key's rows wait in its state until the watermark
-passes them, so that the result does not depend on how the feed was split into batches.  Rows
-behind the watermark are dropped by Spark, as for every event-time operator.
+"""Streaming forms of the keyed timer jobs.
+
+Each takes streams with a watermark, whose delay is the disorder that is tolerated: rows behind
+it are dropped by Spark, as for every event-time operator. The steps themselves are in
+:mod:`tidemark.streaming.ordered`.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from tidemark.functions.time import duration_us
 from tidemark.sources.tables import read_table_stream
+from tidemark.streaming.ordered import (
+    STATE_STORE,
+    FailSequences,
+    Gates,
+    PaymentMatches,
+    PaymentTimeouts,
+    RiseAlerts,
+    each_in_order,
+)
 
 
-def _start(df: DataFrame, output: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start(df: DataFrame, output: str, checkpoint: str, trigger: dict | None,
+           apart: tuple[str, ...] = ()) -> StreamingQuery:
     writer = (df.writeStream.outputMode("append").format("parquet").option("path", output)
-              .option("checkpointLocation", checkpoint))
+              .option("checkpointLocation", checkpoint).partitionBy(*apart))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _arm(state: GroupState, due_us: int | None) -> bool:
-    """Set the event-time timeout for ``due_us``; False when the watermark already passed it
-    (the caller fires it at once)."""
-    if due_us is None:
-        return True
-    due_ms = -(-due_us // 1000)
-    if due_ms <= state.getCurrentWatermarkMs():
-        return False
-    state.setTimeoutTimestamp(due_ms)
-    return True
-
-
-def _in_order(state: GroupState, held: str | None, batches: Iterator[pd.DataFrame],
-              columns: list[str]) -> tuple[list, list]:
-    """Rows that no row can precede any more, in order, and those that still wait."""
-    rows = json.loads(held or "[]")
-    for batch in batches:
-        values = batch[columns].astype(object)
-        rows += values.where(values.notna(), None).values.tolist()
-    rows.sort(key=lambda r: r[:2])
-    passed = state.getCurrentWatermarkMs() * 1000
-    done = sum(r[0] <= passed for r in rows)
-    return rows[:done], rows[done:]
-
+def _us(name: str = "ts") -> Column:
+    return F.unix_micros(name).alias("t")
 
-def _wake(state: GroupState, due_us: list[int]) -> None:
-    """Call the step again once the watermark has passed the first of ``due_us``."""
-    if due_us:
-        state.setTimeoutTimestamp(max(-(-min(due_us) // 1000) - 1, state.getCurrentWatermarkMs() + 1))
 
-
-RISE_OUT = StructType([StructField("sensor_id", StringType()), StructField("fire_us", LongType())])
-RISE_STATE = StructType([StructField("prev", DoubleType()), StructField("pending", LongType()),
-                         StructField("held", StringType())])
+def _ts(us: str, name: str) -> Column:
+    return F.timestamp_micros(us).alias(name)
 
 
 def rise_alerts_stream(readings: DataFrame, hold: str = "1 second") -> DataFrame:
-    """Rise alerts per sensor on a stream with a watermark on ``ts``."""
-    hold_us = duration_us(hold)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-             ) -> Iterator[pd.DataFrame]:
-        prev, pending, held = state.get if state.exists else (None, None, None)
-        ready, waiting = _in_order(state, held, batches, ["t", "reading_id", "temperature"])
-        out = []
-        for t, _, v in ready:
-            if v is None:
-                continue
-            if pending is not None and pending <= t:
-                out.append(int(pending))
-                pending = None
-            if prev is not None:
-                if v > prev and pending is None:
-                    pending = int(t) + hold_us
-                elif v < prev:
-                    pending = None
-            prev = float(v)
-        if pending is not None and pending <= state.getCurrentWatermarkMs() * 1000:
-            out.append(int(pending))
-            pending = None
-        state.update((prev, pending, json.dumps(waiting)))
-        _wake(state, [r[0] for r in waiting[:1]] + ([] if pending is None else [pending]))
-        yield pd.DataFrame({"sensor_id": [key[0]] * len(out), "fire_us": out})
-
-    rows = readings.select("sensor_id", "reading_id", "ts", "temperature",
-                           F.unix_micros("ts").alias("t"))
-    fired = rows.groupBy("sensor_id").applyInPandasWithState(
-        step, RISE_OUT, RISE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return fired.select("sensor_id", F.timestamp_micros("fire_us").alias("fire_ts"))
+    """Rise alerts per sensor."""
+    known = F.when(~F.isnan("temperature"), F.col("temperature")).alias("temperature")
+    rows = readings.select("sensor_id", "reading_id", "ts", known, _us())
+    return each_in_order(rows, ["sensor_id"], RiseAlerts(duration_us(hold))) \
+        .select("sensor_id", _ts("fire_us", "fire_ts"))
 
 
 def rise_alerts_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
                            delay: str = "0 seconds", trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None
-                           ) -> StreamingQuery:
-    readings = read_table_stream(spark, source, "sensor_readings", max_files_per_trigger).withWatermark("ts", delay)
-    return _start(rise_alerts_stream(readings), output, checkpoint, trigger)
-
-
-PAY_OUT = StructType([StructField("order_id", LongType()),
-                      StructField("create_event_id", LongType()),
-                      StructField("create_us", LongType()), StructField("status", StringType()),
-                      StructField("resolved_us", LongType())])
-PAY_STATE = StructType([StructField("event_id", LongType()), StructField("t", LongType())])
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    readings = read_table_stream(spark, source, "sensor_readings", max_files_per_trigger)
+    return _start(rise_alerts_stream(readings.withWatermark("ts", delay)), output, checkpoint, trigger)
 
 
 def payment_timeout_stream(events: DataFrame, within: str = "5 seconds") -> DataFrame:
-    """Order attempts closed as ``paid`` or ``timeout`` on a stream with a watermark."""
-    lim = duration_us(within)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-             ) -> Iterator[pd.DataFrame]:
-        order = int(key[0])
-        open_ = state.get if state.exists else None
-        out = []
-        if state.hasTimedOut:
-            if open_ is not None:
-                out.append((order, open_[0], open_[1], "timeout", open_[1] + lim))
-            state.remove()
-            yield pd.DataFrame(out, columns=[f.name for f in PAY_OUT.fields])
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["t", "event_id"])
-        for eid, kind, t in zip(rows["event_id"], rows["event_type"], rows["t"]):
-            t, eid = int(t), int(eid)
-            if open_ is not None:
-                gap = t - open_[1]
-                if kind == "pay":
-                    status = "paid" if gap <= lim else "timeout"
-                    resolved = t if status == "paid" else open_[1] + lim
-                    out.append((order, open_[0], open_[1], status, resolved))
-                    open_ = None
-                    continue
-                if gap >= lim:
-                    out.append((order, open_[0], open_[1], "timeout", open_[1] + lim))
-            if kind == "create":
-                open_ = (eid, t)
-        if open_ is not None and not _arm(state, open_[1] + lim):
-            out.append((order, open_[0], open_[1], "timeout", open_[1] + lim))
-            open_ = None
-        if open_ is None:
-            state.remove()
-        else:
-            state.update(open_)
-        yield pd.DataFrame(out, columns=[f.name for f in PAY_OUT.fields])
-
-    rows = events.where(F.col("event_type").isin("create", "pay")).select(
-        "order_id", "event_id", "event_type", "ts", F.unix_micros("ts").alias("t"))
-    closed = rows.groupBy("order_id").applyInPandasWithState(
-        step, PAY_OUT, PAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return closed.select("order_id", "create_event_id",
-                         F.timestamp_micros("create_us").alias("create_ts"), "status",
-                         F.timestamp_micros("resolved_us").alias("resolved_ts"))
+    """Order attempts closed as ``paid`` or ``timeout``."""
+    used = events.where(F.col("event_type").isin("create", "pay")) \
+        .select("order_id", "event_id", "event_type", "ts", _us())
+    return each_in_order(used, ["order_id"], PaymentTimeouts(duration_us(within))) \
+        .select("order_id", "create_event_id", _ts("create_us", "create_ts"), "status",
+                _ts("resolved_us", "resolved_ts"))
 
 
 def payment_timeout_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
-                               delay: str = "0 seconds", trigger: dict | None = None
-                               ) -> StreamingQuery:
-    events = read_table_stream(spark, source, "order_events").withWatermark("ts", delay)
-    return _start(payment_timeout_stream(events), output, checkpoint, trigger)
-
-
-LOGIN_OUT = StructType([StructField("user_id", LongType())] +
-                       [StructField(f"ts{i}", LongType()) for i in (1, 2, 3)] +
-                       [StructField(f"ip{i}", StringType()) for i in (1, 2, 3)])
-LOGIN_STATE = StructType([StructField("t1", LongType()), StructField("ip1", StringType()),
-                          StructField("f1", BooleanType()), StructField("t2", LongType()),
-                          StructField("ip2", StringType()), StructField("f2", BooleanType()),
-                          StructField("held", StringType())])
+                               delay: str = "0 seconds", trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    events = read_table_stream(spark, source, "order_events", max_files_per_trigger)
+    return _start(payment_timeout_stream(events.withWatermark("ts", delay)), output, checkpoint, trigger)
 
 
 def fail_sequence_stream(logins: DataFrame) -> DataFrame:
-    """Three adjacent failed logins per user on a stream; the state is the user's last two
-    attempts and those the watermark has not passed."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-             ) -> Iterator[pd.DataFrame]:
-        *last, held = state.get if state.exists else (None, None, False, None, None, False, None)
-        ready, waiting = _in_order(state, held, batches, ["t", "login_id", "ip", "result"])
-        out = []
-        for t, _, ip, result in ready:
-            fail = result == "fail"
-            if fail and last[2] and last[5]:
-                out.append((int(key[0]), last[0], last[3], int(t), last[1], last[4], ip))
-            last = [last[3], last[4], last[5], int(t), ip, fail]
-        state.update((*last, json.dumps(waiting)))
-        _wake(state, [r[0] for r in waiting[:1]])
-        yield pd.DataFrame(out, columns=[f.name for f in LOGIN_OUT.fields])
-
-    rows = logins.select("user_id", "login_id", "ip", "result", "ts", F.unix_micros("ts").alias("t"))
-    found = rows.groupBy("user_id").applyInPandasWithState(
-        step, LOGIN_OUT, LOGIN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return found.select("user_id", *[F.timestamp_micros(f"ts{i}").alias(f"ts{i}")
-                                     for i in (1, 2, 3)], "ip1", "ip2", "ip3")
+    """Three adjacent failed logins per user."""
+    rows = logins.select("user_id", "login_id", "ip", "result", "ts", _us())
+    return each_in_order(rows, ["user_id"], FailSequences()).select(
+        "user_id", *[_ts(f"t{i}", f"ts{i}") for i in (1, 2, 3)], "ip1", "ip2", "ip3")
 
 
 def fail_sequence_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
                              delay: str = "0 seconds", trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None
-                             ) -> StreamingQuery:
-    logins = read_table_stream(spark, source, "login_events", max_files_per_trigger).withWatermark("ts", delay)
-    return _start(fail_sequence_stream(logins), output, checkpoint, trigger)
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    logins = read_table_stream(spark, source, "login_events", max_files_per_trigger)
+    return _start(fail_sequence_stream(logins.withWatermark("ts", delay)), output, checkpoint, trigger)
+
+
+def payment_reconcile_stream(events: DataFrame, receipts: DataFrame,
+                             apart: str = "5 seconds") -> DataFrame:
+    """Per order the app's first pay against the provider's first receipt: ``matched``,
+    ``left_only`` (the app) or ``right_only`` (the provider)."""
+    pays = events.where(F.col("event_type") == "pay").select("order_id", "ts", F.lit(True).alias("from_app"))
+    both = pays.unionByName(receipts.select("order_id", "ts", F.lit(False).alias("from_app")))
+    return each_in_order(both.withColumn("t", _us()), ["order_id"], PaymentMatches(duration_us(apart))) \
+        .select("order_id", "status", _ts("app_us", "app_ts"), _ts("receipt_us", "receipt_ts"))
+
+
+def payment_reconcile_stream_job(spark: SparkSession, events: str, receipts: str, output: str,
+                                 checkpoint: str, delay: str = "0 seconds", trigger: dict | None = None,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Reconcile two feeds. Each status has its own output, the folder ``output/status=...``."""
+    sides = [read_table_stream(spark, source, name, max_files_per_trigger).withWatermark("ts", delay)
+             for source, name in ((events, "order_events"), (receipts, "payment_receipts"))]
+    return _start(payment_reconcile_stream(*sides), output, checkpoint, trigger, ("status",))
+
+
+def gated_readings_stream(readings: DataFrame, controls: DataFrame) -> DataFrame:
+    """Readings that pass their sensor's gate, which messages of a second stream open."""
+    until = F.unix_micros("ts") + F.col("duration_ms") * 1000
+    switches = controls.where(F.col("kind") == "sensor_gate").select(
+        F.col("target").alias("sensor_id"), "ts", F.lit(False).alias("is_reading"),
+        F.lit(None).cast("long").alias("reading_id"), F.lit(None).cast("double").alias("temperature"),
+        until.alias("until"))
+    taken = readings.select("sensor_id", "ts", F.lit(True).alias("is_reading"), "reading_id", "temperature",
+                            F.lit(None).cast("long").alias("until"))
+    return each_in_order(taken.unionByName(switches).withColumn("t", _us()), ["sensor_id"], Gates()) \
+        .select("reading_id", "sensor_id", _ts("ts_us", "ts"), "temperature")
+
+
+def gated_readings_stream_job(spark: SparkSession, readings: str, controls: str, output: str,
+                              checkpoint: str, delay: str = "0 seconds", trigger: dict | None = None,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    sides = [read_table_stream(spark, source, name, max_files_per_trigger).withWatermark("ts", delay)
+             for source, name in ((readings, "sensor_readings"), (controls, "control_events"))]
+    return _start(gated_readings_stream(*sides), output, checkpoint, trigger)
+
+
+class FollowUps(StatefulProcessor):
+    """One follow-up per key and instant, ``wait_ms`` of wall-clock time after rows arrived."""
+
+    def __init__(self, wait_ms: int):
+        self.wait_ms = wait_ms
+
+    def init(self, handle: Any) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        for _ in rows:
+            pass
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.wait_ms)
+        return iter(())
+
+    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
+        yield Row(user_name=key[0], fire_ms=expiredTimerInfo.getExpiryTimeInMs())
+
+    def close(self) -> None:
+        pass
+
+
+def arrival_followups_stream(visits: DataFrame, wait: str = "20 seconds") -> DataFrame:
+    """``user_name`` and ``fire_ts`` of a follow-up after each visitor's arrivals.
+
+    The visits of a visitor that one batch brings arrive at the same instant. A follow-up that is
+    still due when the job stops is sent after the restart.
+    """
+    visits.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return visits.select("user_name").groupBy("user_name").transformWithState(
+        FollowUps(duration_us(wait) // 1000), "user_name string, fire_ms long", "Append", "ProcessingTime") \
+        .select("user_name", F.timestamp_millis("fire_ms").alias("fire_ts"))
+
+
+def arrival_followups_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                 wait: str = "20 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Send follow-ups as they fall due; the default trigger looks every second."""
+    visits = read_table_stream(spark, source, "url_visits")
+    return _start(arrival_followups_stream(visits, wait), output, checkpoint,
+                  trigger or {"processingTime": "1 second"})
