@@ -10,8 +10,8 @@ have their anchor at the same place, and the windows that share an anchor form a
 2. Blocks that share only the anchor's bytes with a neighbour, or lie at the border of a
    partition, may still be equal in part. Their windows are compared one by one.
 
-Windows are compared by hashes of 100 bits and more. Ordering, spilling and the choice of
-splitters are Spark's. No task needs all blocks with the same beginning.
+Windows are compared by three of their bytes and hashes of 88 bits. Ordering, spilling and the
+choice of splitters are Spark's. No task needs all blocks with the same beginning.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ PIECE = 1 << 21
 BLOCK = "id long, tie int, block long, key long, at long"
 #: A null id counts as the least long, which comes before all others too.
 NO_ID = -(1 << 63)
+#: A block's hash ends in two zero bytes, which shuffle files hardly need room for.
+HASH = 0xFFFFFFFFFFFF0000
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -146,7 +148,7 @@ def anchored_blocks(docs: DataFrame, length: int) -> DataFrame:
                 block = _mixed(whole[first] * np.uint64(3) + whole[last] + (last - first).astype("u8"))
                 of = pa.array(text[first])
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(of), ties.take(of), pa.array(block.view("i8")),
+                    ids.take(of), ties.take(of), pa.array((block & np.uint64(HASH)).view("i8")),
                     pa.array(key[first].view("i8")), pa.array(place[first] * length + last - first + 1),
                 ], names=["id", "tie", "block", "key", "at"])
 
@@ -215,7 +217,7 @@ def compare_windows(docs: DataFrame, open_blocks: DataFrame, length: int) -> Dat
                 rows = pa.array(np.repeat(of[low:low + (1 << 13)], sizes)[inside])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(rows), batch.column(1).take(rows),
-                    pa.array(key[inside].view("i8")), pa.array(whole[inside].view("i8")),
+                    pa.array((key[inside] & np.uint64(HASH)).view("i8")), pa.array(whole[inside].view("i8")),
                     pa.array(place[inside] * length + 1),
                 ], names=["id", "tie", "block", "key", "at"])
 
