@@ -9,16 +9,19 @@ import time
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from tidemark.operators.lateness import with_prior_max_ts
 from tidemark.operators.logs import collect_logs
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import sliding_counts
+from tidemark.plans import behavior
 from tidemark.plans import visits as visit_plans
 from tidemark.sinks import tables
-from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming import jobs
+from tidemark.sources.tables import SCHEMAS, read_table_stream
+from tidemark.streaming import jobs, windows
 
 
 def _slices(spark, base, name, order, parts, folder):
@@ -335,51 +338,68 @@ def test_late_rows_get_their_own_output(spark, data_root, tmp_dir):
     assert spark.read.parquet(main).count() == tagged.count() - n_late
 
 
-def test_late_adjusted_hot_items_stream(spark, data_root, tmp_dir):
-    base = os.path.join(data_root, "sf0.001")
-    src = os.path.join(tmp_dir, "src")
-    _slices(spark, base, "user_behavior", ["arrival_ts", "seq"], 3, src)
-    out = os.path.join(tmp_dir, "out")
-    _run(jobs.late_adjusted_hot_items_job(spark, src, out, os.path.join(tmp_dir, "c1"),
-                                          max_files_per_trigger=1))
-    views = spark.read.parquet(f"{base}/user_behavior.parquet").where(F.col("behavior") == "pv")
-    late = spark.read.parquet(f"{out}/late")
-    counts = spark.read.parquet(f"{out}/counts")
-    assert late.count() + counts.agg(F.sum("cnt")).first()[0] == views.count()
-    accepted = views.join(late.select("seq"), "seq", "left_anti")
-    hour = F.window("ts", "1 hour").start.alias("window_start")
-    expected = top_n(accepted.groupBy(hour, "item_id").agg(F.count(F.lit(1)).alias("cnt")),
-                     ["window_start"], "cnt", ["item_id"], 3)
-    got = jobs.current_rankings(spark, out)
-    assert_same_rows(got.select(*expected.columns), expected.toPandas())
-    # replaying every batch from scratch writes the same outputs
-    _run(jobs.late_adjusted_hot_items_job(spark, src, out, os.path.join(tmp_dir, "c2"),
-                                          max_files_per_trigger=1))
-    assert_same_rows(jobs.current_rankings(spark, out).select(*expected.columns),
-                     expected.toPandas())
+def _feed_in_turns(spark, data_root, tmp_dir, parts, only_views, *jobs_):
+    """Hand the behaviour feed over in arrival order, and run all jobs after each part.
 
-
-def test_window_counts_with_grace_stream(spark, data_root, tmp_dir):
-    base = os.path.join(data_root, "sf0.001")
-    src = os.path.join(tmp_dir, "src")
-    _slices(spark, base, "user_behavior", ["arrival_ts", "seq"], 3, src)
-    out = os.path.join(tmp_dir, "out")
-    _run(jobs.window_counts_with_grace_job(spark, src, out, os.path.join(tmp_dir, "c1"),
-                                           max_files_per_trigger=1))
-    got = jobs.current_window_counts(spark, out)
-    rows = spark.read.parquet(f"{base}/user_behavior.parquet")
-    totals = got.agg(F.sum("final_cnt"), F.sum("too_late"), F.sum("first_cnt")).first()
-    assert totals[0] + totals[1] == rows.count()
-    assert totals[2] <= totals[0]
-    assert spark.read.parquet(f"{out}/late").count() == totals[1]
-    assert got.where("first_cnt > final_cnt").count() == 0
-    per_window = rows.groupBy("category_id", F.window("ts", "5 seconds").start.alias("window_start")) \
-        .count()
-    g, w = got.alias("g"), per_window.alias("w")
-    check = g.join(w, F.expr("g.category_id <=> w.category_id AND "
-                             "g.window_start = w.window_start"), "full_outer")
-    assert check.where("w.count IS NULL OR g.final_cnt IS NULL "
-                       "OR g.final_cnt + g.too_late != w.count").count() == 0
+    A last part holds one made-up row far after the month, which closes every window.
+    """
+    base, parts_dir, src = (os.path.join(data_root, "sf0.001"), os.path.join(tmp_dir, "parts"),
+                            os.path.join(tmp_dir, "src"))
+    table = _slices(spark, base, "user_behavior", ["arrival_ts", "seq"], parts, parts_dir)
+    _write(_future_view(table), os.path.join(parts_dir, "part-999.parquet"))
+    os.makedirs(src)
+    stamped = os.path.join(tmp_dir, "stamped")
+    for name in sorted(os.listdir(parts_dir)):
+        os.replace(os.path.join(parts_dir, name), os.path.join(src, name))
+        feed = read_table_stream(spark, src, "user_behavior")
+        _run(windows.stamp_arrivals(feed.where("behavior = 'pv'") if only_views else feed, stamped,
+                                    os.path.join(tmp_dir, "stamping")))
+        for i, job in enumerate(jobs_):
+            _run(job(windows.stamped_behavior(spark, stamped), os.path.join(tmp_dir, f"out{i}"),
+                     os.path.join(tmp_dir, f"ckpt{i}")))
+    return base, [os.path.join(tmp_dir, f"out{i}") for i in range(len(jobs_))]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_window_streams_do_not_depend_on_the_batches(spark, data_root, tmp_dir, parts):
+    base, (hot, hourly, users) = _feed_in_turns(
+        spark, data_root, tmp_dir, parts, True, jobs.hot_items_ranking,
+        lambda *args: jobs.hot_items_ranking(*args, slide="1 hour"), jobs.unique_visitors)
+    for got, expected in ((hot, behavior.hot_items_stream), (hourly, behavior.hourly_hot_items),
+                          (users, behavior.hourly_unique_visitors)):
+        expected = expected(spark, base).toPandas()
+        assert_same_rows(spark.read.parquet(got).select(*expected.columns), expected)
+
+
+def test_rankings_are_corrected_and_rejected_views_set_aside(spark, data_root, tmp_dir):
+    def rejected(feed, output, checkpoint):
+        return windows.closed_window_rows(feed, "1 hour", "10 seconds").writeStream.format("parquet") \
+            .option("path", output).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    base, (ranked, late) = _feed_in_turns(spark, data_root, tmp_dir, 3, True,
+                                          windows.corrected_rankings_job, rejected)
+    expected = behavior.late_adjusted_hot_items(spark, base).toPandas()
+    got = windows.current_rankings(spark, ranked).where("window_start < '2027-01-01'")
+    assert_same_rows(got.select(*expected.columns), expected)
+    tagged = with_prior_max_ts(spark.read.parquet(f"{base}/user_behavior.parquet").where("behavior = 'pv'"))
+    closed = tagged.where("unix_micros(window(ts, '1 hour').end) + 10000000 <= prior_max_us")
+    assert closed.count() > 0
+    assert_same_rows(spark.read.parquet(late).select("seq"), closed.select("seq").toPandas())
+
+
+def test_windows_give_a_first_count_then_updates(spark, data_root, tmp_dir):
+    def counts(feed, output, checkpoint):
+        return windows.window_counts_with_grace(feed).writeStream.format("parquet").option("path", output) \
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    base, (out,) = _feed_in_turns(spark, data_root, tmp_dir, 3, False, counts)
+    rows = spark.read.parquet(out)
+    got = rows.groupBy("category_id", "window_start").agg(
+        F.max(F.when(F.col("kind") == "first", F.col("cnt"))).alias("first_cnt"), F.max("cnt").alias("final_cnt"),
+        F.count_if(F.col("kind") == "first").alias("firsts"), F.count_if(F.col("kind") == "update").alias("updates"))
+    assert got.where("firsts <> 1 or updates <> final_cnt - first_cnt").count() == 0
+    expected = behavior.category_window_counts_with_grace(spark, base).where("final_cnt > 0").drop("too_late")
+    assert_same_rows(got.select(*expected.columns), expected.toPandas())
 
 
 def test_control_filter_stream_equals_batch(spark, data_root, tmp_dir):

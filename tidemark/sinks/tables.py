@@ -32,6 +32,13 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(root)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, so that its files appear at ``target`` together."""
+    fs, path = _fs(spark, source)
+    if not fs.rename(path, _fs(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions of the table at ``path``, ascending."""
     fs, root = _fs(spark, path)

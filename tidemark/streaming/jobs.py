@@ -11,19 +11,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemark.functions.time import duration_us, floor_us, from_micros, micros
 from tidemark.operators.logs import collect_logs
 from tidemark.operators.parsing import parse_behavior_lines
 from tidemark.operators.ranking import top_n
 from tidemark.sinks import tables
-from tidemark.sinks.tables import folder_exists
 from tidemark.sources.tables import read_table_stream
+from tidemark.streaming.windows import still_open
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -36,6 +35,13 @@ def with_event_time(df: DataFrame, ts: str = "ts", delay: str = "0 seconds") ->
     return df.withWatermark(ts, delay)
 
 
+def _in_open_windows(df: DataFrame, window: Column, delay: str) -> DataFrame:
+    """One row per row and window ``w``. Rows of a stamped stream (see
+    :func:`tidemark.streaming.windows.stamp_arrivals`) only count where ``w`` was open for them."""
+    rows = df.withColumn("w", window)
+    return rows.filter(still_open(F.col("w.end"), delay)) if "reached" in df.columns else rows
+
+
 def hot_items_ranking(feed: DataFrame, output: str, checkpoint: str, size: str = "1 hour",
                       slide: str = "5 minutes", n: int = 3, delay: str = "0 seconds",
                       trigger: dict | None = None) -> StreamingQuery:
@@ -47,7 +53,7 @@ def hot_items_ranking(feed: DataFrame, output: str, checkpoint: str, size: str =
     windows and writes them under ``output/batch_id=N`` (overwritten on replay).
     """
     views = with_event_time(feed.where(F.col("behavior") == "pv"), "ts", delay)
-    counts = views.groupBy(F.window("ts", size, slide).alias("w"), "item_id") \
+    counts = _in_open_windows(views, F.window("ts", size, slide), delay).groupBy("w", "item_id") \
         .agg(F.count(F.lit(1)).alias("cnt"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
@@ -92,9 +98,15 @@ def unique_visitors_stream_job(spark: SparkSession, source: str, output: str, ch
     Distinct counting is two chained aggregates (window and user, then window), which Spark
     runs on streams in append mode where ``countDistinct`` is not supported.
     """
-    feed = read_table_stream(spark, source, "user_behavior")
+    return unique_visitors(read_table_stream(spark, source, "user_behavior"), output, checkpoint,
+                           size, delay, trigger)
+
+
+def unique_visitors(feed: DataFrame, output: str, checkpoint: str, size: str = "1 hour",
+                    delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """As :func:`unique_visitors_stream_job`, for any behaviour stream, stamped or not."""
     views = with_event_time(feed.where(F.col("behavior") == "pv"), "ts", delay)
-    pairs = views.groupBy(F.window("ts", size).alias("w"), "user_id").agg(
+    pairs = _in_open_windows(views, F.window("ts", size), delay).groupBy("w", "user_id").agg(
         F.count(F.lit(1)).alias("n"))
     uv = pairs.groupBy("w").agg(F.count(F.lit(1)).alias("uv")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv")
@@ -270,133 +282,6 @@ def write_with_late_output(tagged: DataFrame, main_path: str, late_path: str,
     tagged.where(F.col(flag)).drop(flag).write.mode("append").parquet(late_path)
 
 
-def late_adjusted_hot_items_job(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                size: str = "1 hour", n: int = 3, delay: str = "5 seconds",
-                                grace: str = "5 seconds", trigger: dict | None = None,
-                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hot items per tumbling window that keep correcting their ranking for late rows
-    within a grace period, with rejected rows sent to a late-data output.
-
-    Each micro-batch ``N`` writes, under ``output``, only folders named ``batch_id=N``
-    (overwritten on replay, so replays are idempotent):
-
-    * ``progress``: the largest event time seen up to this batch;
-    * ``counts``: this batch's accepted views per ``(window_start, item_id)``;
-    * ``rankings``: the corrected top ``n`` of every window this batch changed (the latest
-      batch of a window holds its current ranking);
-    * ``late``: rows rejected because their window had closed, grace included.
-
-    A batch's watermark is the largest event time of earlier batches minus ``delay`` minus
-    1 ms; a row is rejected when its window's end minus 1 ms plus ``grace`` is at or below it.
-    """
-    size_us, shift_us = duration_us(size), duration_us(delay) + duration_us(grace)
-    root = output.rstrip("/")
-    feed = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
-    views = feed.where(F.col("behavior") == "pv").select("seq", "item_id", "ts", "arrival_ts")
-
-    def earlier(name: str, batch_id: int) -> DataFrame | None:
-        path = f"{root}/{name}"
-        if not folder_exists(spark, path):  # nothing written yet
-            return None
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = earlier("progress", batch_id)
-        prior = seen.agg(F.max("max_us").alias("m")).first().m if seen is not None else None
-        t = micros("ts")
-        end = floor_us(t, size_us) + F.lit(size_us)
-        rejected = F.lit(False) if prior is None else (end + F.lit(shift_us) <= F.lit(prior))
-        tagged = batch.withColumn("__rejected", rejected).withColumn("__start",
-                                                                     floor_us(t, size_us))
-        tagged.where("__rejected").drop("__rejected", "__start").write.mode("overwrite") \
-            .parquet(f"{root}/late/batch_id={batch_id}")
-        counts = tagged.where(~F.col("__rejected")).groupBy("__start", "item_id") \
-            .agg(F.count(F.lit(1)).alias("cnt"))
-        counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
-        changed = spark.read.parquet(f"{root}/counts/batch_id={batch_id}") \
-            .select("__start").distinct()
-        everything = spark.read.parquet(f"{root}/counts").where(F.col("batch_id") <= batch_id)
-        totals = everything.join(changed, "__start", "left_semi") \
-            .groupBy("__start", "item_id").agg(F.sum("cnt").alias("cnt"))
-        ranked = top_n(totals, ["__start"], "cnt", ["item_id"], n).select(
-            from_micros(F.col("__start")).alias("window_start"), "item_id",
-            F.col("cnt").cast("long").alias("cnt"), "rank")
-        ranked.write.mode("overwrite").parquet(f"{root}/rankings/batch_id={batch_id}")
-        top = batch.agg(F.max(t).alias("m")).first().m
-        newest = max([v for v in (prior, top) if v is not None], default=None)
-        spark.createDataFrame([(newest,)], "max_us long").write.mode("overwrite") \
-            .parquet(f"{root}/progress/batch_id={batch_id}")
-
-    return _start(views.writeStream.foreachBatch(process), checkpoint, trigger)
-
-
-def current_rankings(spark: SparkSession, output: str) -> DataFrame:
-    """The latest ranking of every window written by :func:`late_adjusted_hot_items_job`."""
-    r = spark.read.parquet(f"{output.rstrip('/')}/rankings")
-    latest = r.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
-    return r.join(latest, ["window_start", "batch_id"]).drop("batch_id")
-
-
-def window_counts_with_grace_job(spark: SparkSession, source: str, output: str,
-                                 checkpoint: str, keys: tuple[str, ...] = ("category_id",),
-                                 size: str = "5 seconds", delay: str = "5 seconds",
-                                 grace: str = "5 seconds", trigger: dict | None = None,
-                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-key tumbling window counts of the behaviour stream with a first count, corrections
-    for late rows within ``grace``, and too-late rows to a side output.
-
-    A batch's watermark ``w`` is the largest event time of earlier batches minus ``delay``
-    minus 1 ms; with ``e`` a window's end minus 1 ms, a row is ``on_time`` when ``e > w`` (or
-    there is no watermark yet), an ``update`` when ``e <= w < e + grace``, and ``too_late``
-    otherwise.  Batch ``N`` writes ``progress``, ``counts`` (increments of ``first_cnt``,
-    ``final_cnt`` and ``too_late`` per key and window) and ``late`` (the too-late rows), each
-    under ``batch_id=N``; :func:`current_window_counts` sums the increments.
-    """
-    size_us, delay_us, grace_us = duration_us(size), duration_us(delay), duration_us(grace)
-    root = output.rstrip("/")
-    feed = read_table_stream(spark, source, "user_behavior", max_files_per_trigger)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if folder_exists(spark, f"{root}/progress"):
-            seen = spark.read.parquet(f"{root}/progress").where(F.col("batch_id") < batch_id)
-            prior = seen.agg(F.max("max_us").alias("m")).first().m
-        t = micros("ts")
-        start = floor_us(t, size_us)
-        e = start + F.lit(size_us - 1000)
-        if prior is None:
-            status = F.lit("on_time")
-        else:
-            w = F.lit(prior - delay_us - 1000)
-            status = F.when(e > w, "on_time").when(w < e + F.lit(grace_us), "update") \
-                .otherwise("too_late")
-        tagged = batch.withColumn("__status", status).withColumn("__start", start)
-        tagged.where(F.col("__status") == "too_late").drop("__status", "__start") \
-            .write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
-        tagged.groupBy(*keys, "__start").agg(
-            F.count_if(F.col("__status") == "on_time").alias("first_cnt"),
-            F.count_if(F.col("__status") != "too_late").alias("final_cnt"),
-            F.count_if(F.col("__status") == "too_late").alias("too_late")) \
-            .write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
-        top = batch.agg(F.max(t).alias("m")).first().m
-        newest = max([v for v in (prior, top) if v is not None], default=None)
-        spark.createDataFrame([(newest,)], "max_us long").write.mode("overwrite") \
-            .parquet(f"{root}/progress/batch_id={batch_id}")
-
-    return _start(feed.writeStream.foreachBatch(process), checkpoint, trigger)
-
-
-def current_window_counts(spark: SparkSession, output: str,
-                          keys: tuple[str, ...] = ("category_id",)) -> DataFrame:
-    """Counts so far of :func:`window_counts_with_grace_job`: ``keys, window_start,
-    first_cnt, final_cnt, too_late``."""
-    c = spark.read.parquet(f"{output.rstrip('/')}/counts")
-    return c.groupBy(*keys, "__start").agg(
-        *[F.sum(x).cast("long").alias(x) for x in ("first_cnt", "final_cnt", "too_late")]) \
-        .select(*keys, from_micros(F.col("__start")).alias("window_start"),
-                "first_cnt", "final_cnt", "too_late")
-
-
 def control_filter_stream_job(spark: SparkSession, source: str, controls: str, output: str,
                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep streamed visits whose URL equals the control value in force at their time.
