@@ -30,7 +30,8 @@ if TYPE_CHECKING:
     import numpy as np
 
 GRAM = 48
-PIECE = 1 << 21
+#: Bytes hashed at once, for which a worker needs about 150 times as much memory.
+PIECE = 1 << 19
 #: ``at`` is the first window's place times the window's length, plus the number of windows.
 #: What neighbouring rows share comes first, so that shuffle files compress well.
 BLOCK = "id long, tie int, block long, key long, at long"
