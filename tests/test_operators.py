@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,21 +193,44 @@ def test_order_timeouts(spark):
 
 
 def test_interval_join_bounds(spark):
-    buys = spark.createDataFrame([(1, 1, at(1200))], "user_id long, buy_seq long, buy_ts timestamp")
-    views = spark.createDataFrame([(1, m, at(m * 60)) for m in (9, 10, 12, 15, 21, 26)] +
-                                  [(2, 99, at(1200))],
+    """Views just inside and just outside each bound of a purchase at 5,000 s."""
+    buys = spark.createDataFrame([(7, 1, at(5000))], "user_id long, buy_seq long, buy_ts timestamp")
+    seconds = [4399, 4400, 4999, 5000, 5300, 5301]
+    views = spark.createDataFrame([(7, s, at(s)) for s in seconds] + [(8, 0, at(5000))],
                                   "user_id long, view_seq long, view_ts timestamp")
     got = interval_join(buys, views, "user_id", "buy_ts", "view_ts", "-10 minutes", "5 minutes")
-    assert sorted(r.view_seq for r in got.collect()) == [10, 12, 15, 21]
+    assert sorted(r.view_seq for r in got.collect()) == [4400, 4999, 5000, 5300]
 
 
 def test_reconcile(spark):
-    left = spark.createDataFrame([(1, at(1)), (2, at(2))], "order_id long, app_ts timestamp")
-    right = spark.createDataFrame([(1, at(4)), (3, at(6)), (2, at(8))],
-                                  "order_id long, receipt_ts timestamp")
+    """Receipts exactly 5 s and just over 5 s away, on both sides, and orders on one side only."""
+    app = {10: 100, 11: 100, 12: 100, 13: 100, 14: 100}
+    provider = {10: 105, 11: 106, 12: 95, 13: 94, 15: 100}
+    left = spark.createDataFrame([(k, at(s)) for k, s in app.items()], "order_id long, app_ts timestamp")
+    right = spark.createDataFrame([(k, at(s)) for k, s in provider.items()], "order_id long, receipt_ts timestamp")
     got = sorted((r.order_id, r.status) for r in
                  reconcile(left, right, "order_id", "app_ts", "receipt_ts").collect())
-    assert got == [(1, "matched"), (2, "left_only"), (2, "right_only"), (3, "right_only")]
+    assert got == [(10, "matched"), (11, "left_only"), (11, "right_only"), (12, "matched"),
+                   (13, "left_only"), (13, "right_only"), (14, "left_only"), (15, "right_only")]
+
+
+def test_value_ranks_split_a_key(spark):
+    values = [(k, (i * 7919) % 1000 if i % 9 else None) for i in range(3000) for k in ("a", None)]
+    rows = A.value_ranks(spark.createDataFrame(values, "key string, amount int"), ["key"], "amount", parts=8)
+    known = sorted(v for k, v in values if k and v is not None)
+    wanted = {(v, bisect_left(known, v + 1), len(known)) for v in known}
+    for key in ("a", None):
+        assert {(r.amount, r.up_to, r.total) for r in rows.collect() if r.key == key} == wanted
+
+
+def test_quality_run_reads_each_table_once(spark, sf001):
+    from tidemark.plans import quality
+
+    def reads(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parquet")
+
+    assert reads(quality.daily_quality_checks(spark, sf001)) == 2
+    assert reads(quality.metric_history_rerun(spark, sf001)) == 6
 
 
 def test_quality_rules_and_store(spark):

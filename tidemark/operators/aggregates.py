@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import duration_us, floor_us, from_micros, micros
@@ -113,22 +114,40 @@ def approx_unique_per_window(df: DataFrame, user: str, ts: str = "ts", size: str
                      F.hll_sketch_estimate("__sk").cast("double").alias(out))
 
 
+def value_ranks(df: DataFrame, keys: Sequence[str], value: str, parts: int = 64) -> DataFrame:
+    """One row per key and distinct value: how often it occurs (``n``), how many values of the key
+    are no greater (``up_to``) and how many it has in all (``total``). Null values are left out.
+
+    The values of a key are cut into about ``parts`` ranges between sampled values, which are
+    ranked apart from each other, so that no task holds all values of a key. The sample goes by a
+    hash and is the same whenever it is taken.
+    """
+    v = F.col(value)
+    counts = df.where(v.isNotNull()).groupBy(*keys, v).agg(F.count(F.lit(1)).alias("n"))
+
+    def with_table(rows: DataFrame, table: DataFrame) -> DataFrame:
+        named = table.withColumnsRenamed({k: f"__{i}" for i, k in enumerate(keys)})
+        same = reduce(Column.__and__, [rows[k].eqNullSafe(named[f"__{i}"]) for i, k in enumerate(keys)])
+        return rows.join(named, same, "left").drop(*[f"__{i}" for i in range(len(keys))])
+
+    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("total"), F.ceil(F.count(F.lit(1)) / parts).alias("__every"))
+    sized = with_table(counts, sizes)
+    marks = sized.where(F.expr("pmod(xxhash64(`" + value + "`), __every) = 0")).groupBy(*keys) \
+        .agg(F.sort_array(F.collect_list(v)).alias("__marks"))
+    below = F.coalesce(F.size(F.filter("__marks", lambda mark: mark < v)), F.lit(0))
+    return running_aggregates(with_table(sized.drop("__every"), marks).withColumn("__part", below).drop("__marks"),
+                              keys, [value], F.col("__part"), {"up_to": ("sum", F.col("n"))}).drop("__part")
+
+
 def quartiles(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``keys, n, q1, q2, q3``: median and medians of the lower and upper halves.
 
     For odd ``n`` the middle value belongs to neither half; ``q1``/``q3`` are null for n = 1.
-    Values are counted per distinct value first, so a key's work is proportional to its number
-    of distinct values; ranks are then located with running counts.
+    The wanted ranks are looked up in :func:`value_ranks`.
     """
-    v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(*keys, v.alias("__v")).agg(
-        F.count(F.lit(1)).alias("__k"))
-    w = Window.partitionBy(*keys).orderBy("__v")
-    cum = counts.select(*keys, "__v", "__k",
-                        F.sum("__k").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                        .alias("__hi"),
-                        F.sum("__k").over(Window.partitionBy(*keys)).alias("n"))
-    cum = cum.withColumn("__lo", F.col("__hi") - F.col("__k") + 1)
+    cum = value_ranks(df.select(*keys, F.col(value).alias("__v")), keys, "__v").select(
+        *keys, "__v", (F.col("up_to") - F.col("n") + 1).alias("__lo"), F.col("up_to").alias("__hi"),
+        F.col("total").alias("n"))
     half = F.floor(F.col("n") / 2)
     # Target ranks (1-based) of the two values averaged by each quartile.
     targets = {

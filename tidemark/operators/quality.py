@@ -122,21 +122,18 @@ def table_metrics(df: DataFrame, tbl: str, rules: Sequence[Rule], start: str | _
              .otherwise((F.col("rows") - before).cast("double") / before * 100.0))
     filled = filled.where(F.col("dt").between(F.lit(s), F.lit(e)))
 
-    parts = []
+    metrics = []
     for i, r in enumerate(rules):
-        if r.metric in GROWTH_OFFSETS:
-            value = F.col(f"g_{r.metric}")
-        else:
-            value = F.coalesce(F.col(f"m{i}"), F.lit(0)).cast("double")
-        parts.append(filled.select(
-            "dt", F.lit(r.tbl).alias("tbl"), F.lit(r.col).cast("string").alias("col"),
+        value = F.col(f"g_{r.metric}") if r.metric in GROWTH_OFFSETS else F.coalesce(F.col(f"m{i}"), F.lit(0))
+        metrics.append(F.struct(
+            F.lit(r.tbl).alias("tbl"), F.lit(r.col).cast("string").alias("col"),
             F.lit(r.metric).alias("metric"), value.cast("double").alias("value"),
             F.lit(r.range_min).cast("double").alias("range_min"),
             F.lit(r.range_max).cast("double").alias("range_max"),
             F.lit(float(r.value_min)).alias("value_min"),
             F.lit(float(r.value_max)).alias("value_max"),
             F.lit(r.level).cast("int").alias("notification_level")))
-    return _union(parts)
+    return filled.select("dt", F.inline(F.array(*metrics)))  # all rules in one read
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
@@ -159,16 +156,13 @@ def scale_limits(rules: Sequence[Rule], factor: float) -> tuple[Rule, ...]:
     return tuple(replace(r, value_max=r.value_max * factor) for r in rules)
 
 
-def _key_match(left: DataFrame, right: DataFrame) -> Column:
-    return F.expr(" AND ".join(f"l.{k} <=> r.{k}" for k in METRIC_KEY))
-
-
 def store_metrics(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge ``new`` metric rows into ``history``: a key ``(dt, tbl, col, metric)`` present in
-    ``new`` replaces the stored row (null ``col`` matching null); other rows stay."""
-    kept = history.alias("l").join(new.select(*METRIC_KEY).alias("r"),
-                                   _key_match(history, new), "left_anti")
-    return kept.select(*METRIC_COLUMNS).unionByName(new.select(*METRIC_COLUMNS))
+    """Merge ``new`` metric rows into ``history``, one row per ``(dt, tbl, col, metric)`` each: the
+    new row of a key replaces the stored one (null ``col`` matching null); other rows stay."""
+    rest = [c for c in METRIC_COLUMNS if c not in METRIC_KEY]
+    runs = history.withColumn("__run", F.lit(0)).unionByName(new.withColumn("__run", F.lit(1)))
+    return runs.groupBy(*METRIC_KEY).agg(F.max_by(F.struct(*rest), "__run").alias("__last")) \
+        .select(*METRIC_KEY, "__last.*").select(*METRIC_COLUMNS)
 
 
 def violations(metrics: DataFrame, min_level: int = 0) -> DataFrame:

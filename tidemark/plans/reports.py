@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_us, from_micros, micros, utc_date
+from tidemark.operators.aggregates import value_ranks
 from tidemark.operators.scan import previous_values, running_aggregates
 from tidemark.plans.stays import merged_stays
 from tidemark.sources.tables import read_table
@@ -28,16 +29,11 @@ def arrival_delay_profile(spark: SparkSession, base: str,
                           feeds: tuple[str, ...] = ("user_behavior", "url_visits", "sensor_readings")
                           ) -> DataFrame:
     """Per feed and event hour, quantiles of the microseconds between an event and its arrival.
-
-    Equal delays are counted first, so that the running count reads one row for each delay.
     """
     delays = reduce(DataFrame.unionAll, [read_table(spark, base, feed).select(
         F.lit(feed).alias("feed"), floor_us(micros("ts"), HOUR_US).alias("hour_us"),
         (micros("arrival_ts") - micros("ts")).alias("delay")) for feed in feeds])
-    counts = delays.groupBy("feed", "hour_us", "delay").agg(F.count(F.lit(1)).alias("n"))
-    group = Window.partitionBy("feed", "hour_us")
-    ranked = counts.withColumns({"up_to": F.sum("n").over(group.orderBy("delay")),
-                                 "total": F.sum("n").over(group)})
+    ranked = value_ranks(delays, ["feed", "hour_us"], "delay")
     return ranked.groupBy("feed", "hour_us").agg(
         F.sum("n").alias("cnt"),
         *[F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, F.col("delay"))).alias(f"p{p}_us")
