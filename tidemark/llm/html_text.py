@@ -284,6 +284,14 @@ class MainText:
         x = np.array([row for page in made for row in page.features(self.odds)], "f8")
         self.trees = BoostedTrees().fit(x, np.array([v for page in made for v in page.labels]))
 
+    @classmethod
+    def fitted(cls, odds: dict[str, float], trees: list) -> MainText:
+        """A model from the plain values of another one, ``odds`` and ``trees.trees``."""
+        model = cls.__new__(cls)
+        model.odds, model.trees = odds, BoostedTrees()
+        model.trees.trees = trees
+        return model
+
     def extract(self, pages: list[str]) -> list[str]:
         import numpy as np
 
@@ -301,18 +309,23 @@ def extract_main_text(df: DataFrame, id_col: str, html_col: str = "html",
                       sample: int = SAMPLE_PAGES) -> DataFrame:
     """Replace ``html_col`` by ``text`` (blocks joined by an empty line) and ``n_chars``.
 
-    The trees are fitted on at most ``sample`` pages, those with the smallest hash of their id.
-    White space inside a block becomes one space. Null or empty pages have an empty text.
+    The trees are fitted on at most ``sample`` different pages with a marked article, those with the
+    smallest hashes. If there is none, they only learn page structure, from a made-up article. White
+    space inside a block becomes one space. Null or empty pages have an empty text.
     """
-    chosen = df.filter(F.col(html_col).rlike("<(article|main)[ >]")) \
-        .select(html_col).orderBy(F.xxhash64(id_col, html_col)).limit(sample)
-    shared = df.sparkSession.sparkContext.broadcast(MainText([r[0] for r in chosen.collect()]))
+    marked = df.filter(F.col(html_col).rlike("<(article|main)[ >]")) \
+        .select(F.xxhash64(id_col, html_col).alias("hash"), F.col(html_col).alias("html"))
+    hashes = [r[0] for r in marked.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    chosen = marked.filter(F.col("hash") <= max(hashes)).groupBy("hash").agg(F.min("html")).orderBy("hash") \
+        .collect() if hashes else []
+    model = MainText([html for _, html in chosen])
+    shared = df.sparkSession.sparkContext.broadcast((model.odds, model.trees.trees))
 
     def run(batch):
-        texts: list[str] = []
+        texts, model = [], MainText.fitted(*shared.value)
         html = batch.column(html_col)
         for i in range(0, len(html), 500):
-            texts += shared.value.extract([h or "" for h in html.slice(i, 500).to_pylist()])
+            texts += model.extract([h or "" for h in html.slice(i, 500).to_pylist()])
         return [texts]
 
     return map_arrow(df, run, "text string", drop=[html_col]) \
