@@ -6,7 +6,7 @@ import os
 
 from tidemark.functions.text import register_string_length
 from tidemark.operators.windows import union_all
-from tidemark.sinks.tables import insert_select
+from tidemark.sinks.tables import declare_table, insert_select
 from tidemark.sources.files import csv_table, read_lines
 from tidemark.sources.tables import read_partition, read_table
 from tidemark.streaming.jobs import as_event_table
@@ -25,9 +25,10 @@ def test_csv_view_and_insert_select(spark, tmp_dir):
         # made up for the test: clicks of three visitors, one with a broken count field
         handle.write("ines,/offers/7,12\nomar,/help,5\nines,/basket,n/a\nines,/pay,31\njo,/help,8\n")
     csv_table(spark, "clicks", src, "user string, url string, n int")
-    target = os.path.join(tmp_dir, "per_user")
+    target = "clicks_" + os.path.basename(tmp_dir).replace("-", "_")
+    declare_table(spark, target, "user STRING, cnt BIGINT")
     insert_select(spark, target, "SELECT user, count(url) AS cnt FROM clicks GROUP BY user")
-    got = {r.user: r.cnt for r in spark.read.parquet(target).collect()}
+    got = {r.user: r.cnt for r in spark.table(target).collect()}
     assert got == {"ines": 3, "omar": 1, "jo": 1}
 
 

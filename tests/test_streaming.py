@@ -126,10 +126,10 @@ def test_latest_url_upsert_is_idempotent(spark, data_root, tmp_dir):
     target = os.path.join(tmp_dir, "target")
     _run(jobs.latest_url_stream_job(spark, src, target, os.path.join(tmp_dir, "c1")))
     expected = visit_plans.latest_url_upsert(spark, base)
-    assert_same_rows(tables.read_current(spark, target), expected.toPandas())
+    assert_same_rows(tables.newest_rows(spark, target, ["user_name"], ["ts", "visit_id"]), expected.toPandas())
     # replaying every batch with a fresh checkpoint changes nothing
     _run(jobs.latest_url_stream_job(spark, src, target, os.path.join(tmp_dir, "c2")))
-    assert_same_rows(tables.read_current(spark, target), expected.toPandas())
+    assert_same_rows(tables.newest_rows(spark, target, ["user_name"], ["ts", "visit_id"]), expected.toPandas())
 
 
 def test_filtered_append_never_appends_twice(spark, data_root, tmp_dir):
@@ -141,7 +141,7 @@ def test_filtered_append_never_appends_twice(spark, data_root, tmp_dir):
     _run(jobs.filtered_append_stream_job(spark, src, target, os.path.join(tmp_dir, "c2")))
     from tidemark.plans import sensors
     expected = sensors.sensor_filtered_append(spark, base)
-    assert_same_rows(tables.read_current(spark, target), expected.toPandas())
+    assert_same_rows(spark.read.parquet(target).drop(tables.SHARE), expected.toPandas())
 
 
 def test_behavior_ingest_quarantines(spark, data_root, tmp_dir):

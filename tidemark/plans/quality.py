@@ -196,14 +196,16 @@ WHERE notification_level >= 0 AND (value < value_min OR value > value_max)
 def run_daily_quality_job(spark: SparkSession, base: str, history_path: str, alerts_path: str,
                           start: str = MONTH_START, end: str = MONTH_END,
                           rules=DEFAULT_RULES, min_level: int = 0) -> DataFrame:
-    """The whole daily run, persisted: metrics merged into the history table (a rerun
-    replaces its days), and the alerts of the run's violations merged into the alerts table
-    by day (a rerun also removes alerts that no longer hold).  Returns the run's alerts.
+    """The whole daily run, persisted by day: metrics in the history table and the alerts of the
+    run's violations in the alerts table.  A rerun replaces its days in both, so that alerts which
+    no longer hold go.  Returns the run's alerts.
     """
-    from tidemark.sinks.tables import replace_by_key, replace_days
+    from tidemark.sinks.tables import replace_days
 
     metrics = run_checks(_tables(spark, base), rules, start, end)
-    replace_by_key(metrics, history_path, ["dt", "tbl", "col", "metric"])
+    if spark.sparkContext.getCheckpointDir():
+        metrics = metrics.checkpoint()
+    replace_days(metrics, history_path, "dt", start, end)
     alerts = alert_records(violations(metrics, min_level))
     replace_days(alerts, alerts_path, "dt", start, end)
     return alerts

@@ -11,6 +11,7 @@ from tidemark.operators.aggregates import count_changelog
 from tidemark.operators.joins import filter_by_control
 from tidemark.operators.windows import tumbling_counts
 from tidemark.plans.sensors import latest_per_key
+from tidemark.sinks.tables import declare_table, insert_select
 from tidemark.sources.tables import read_table
 
 VISIT_COLUMNS = ["visit_id", "user_name", "url", "ts"]
@@ -38,6 +39,14 @@ def visits_per_user(spark: SparkSession, base: str) -> DataFrame:
     return spark.sql("SELECT user_name, count(url) AS cnt FROM url_visits GROUP BY user_name")
 
 
+def store_visits_per_user(spark: SparkSession, base: str, table: str) -> None:
+    """Put the counts of :func:`visits_per_user` into the catalog table ``table``, declared here if
+    it is missing.  A rerun replaces them."""
+    visits_per_user(spark, base).createOrReplaceTempView("visitor_totals")
+    declare_table(spark, table, "user_name STRING, cnt BIGINT")
+    insert_select(spark, table, "SELECT user_name, cnt FROM visitor_totals")
+
+
 def visit_text_lengths(spark: SparkSession, base: str) -> DataFrame:
     """Code-point lengths of visitor names and URLs (null counts as 0)."""
     v = _visits(spark, base)

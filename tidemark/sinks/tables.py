@@ -1,23 +1,23 @@
-"""Idempotent writes into a Parquet table kept as numbered versions.
+"""Writes into Parquet tables that touch only what changed and can be repeated.
 
-Each write produces a complete new version folder ``{path}/version=N`` and never touches
-older ones, so a failed or retried write leaves the previous version intact; readers take the
-highest version that has a ``_SUCCESS`` marker.  The merged result is checkpointed (to the
-cluster's checkpoint folder) before it is written, which cuts its lineage from the version it
-was read from.  Old versions are kept; removing them is left to the table's owner.
+:func:`append_new` adds rows whose key is not stored yet, :func:`append_newer` adds rows that are
+newer than the stored ones of their key, and :func:`replace_days` replaces whole days.  No write
+depends on an earlier one having ended well: a write that stopped half-way is completed by running
+it again.
 """
 
 from __future__ import annotations
 
-import os
-import re
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^version=(\d+)$")
+#: Folder column of keyed tables; rows of one key share a folder.
+SHARE = "key_share"
+#: Folders of a keyed table.  A table keeps the number that it was started with.
+SHARES = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,100 +39,103 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} could not be moved to {target}")
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete versions of the table at ``path``, ascending."""
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
-def read_current(spark: SparkSession, path: str, schema: StructType | None = None
-                 ) -> DataFrame | None:
-    """The latest complete version, or ``None`` (an empty frame when ``schema`` is given)."""
-    found = versions(spark, path)
-    if not found:
-        return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(f"{path.rstrip('/')}/version={found[-1]}")
-
-
-def _write_version(merged: DataFrame, path: str) -> int:
-    spark = merged.sparkSession
-    found = versions(spark, path)
-    nxt = (found[-1] + 1) if found else 1
-    if spark.sparkContext.getCheckpointDir():
-        merged = merged.checkpoint(eager=True)
-    merged.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={nxt}")
-    return nxt
-
-
-def _null_safe_keys(keys: Sequence[str]):
+def _same_key(keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"l.`{k}` <=> r.`{k}`" for k in keys))
 
 
-def upsert_latest(new: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> int:
-    """Keep one row per key: the greatest in ``order`` among the stored and the new rows.
+def _shared_out(new: DataFrame, keys: Sequence[str], shares: int) -> DataFrame:
+    return new.withColumn(SHARE, F.pmod(F.xxhash64(*keys), F.lit(shares)).cast("int"))
 
-    Replaying a batch, or merging batches in any split and order, gives the same table.
-    Returns the version written.
-    """
+
+def _stored_beside(new: DataFrame, path: str) -> DataFrame | None:
+    """The stored rows in the folders that the keys of ``new`` belong to."""
     spark = new.sparkSession
-    current = read_current(spark, path)
-    both = new if current is None else current.unionByName(new)
-    cols = [c for c in new.columns]
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(o) for o in order]))
-    merged = both.groupBy(*keys).agg(best.alias("__r")).select("__r.*").select(*cols)
-    return _write_version(merged, path)
+    if not folder_exists(spark, path):
+        return None
+    touched = [r[0] for r in new.select(SHARE).distinct().collect()]
+    return spark.read.schema(new.schema).parquet(path).where(F.col(SHARE).isin(touched))
 
 
-def replace_by_key(new: DataFrame, path: str, keys: Sequence[str]) -> int:
-    """Rows of ``new`` replace stored rows with the same key (nulls match nulls); other stored
-    rows stay."""
-    spark = new.sparkSession
-    current = read_current(spark, path)
-    if current is None:
-        merged = new
-    else:
-        kept = current.alias("l").join(new.select(*keys).alias("r"), _null_safe_keys(keys),
-                                       "left_anti")
-        merged = kept.select(*new.columns).unionByName(new)
-    return _write_version(merged, path)
+def _append(rows: DataFrame, path: str) -> None:
+    rows.repartition(SHARE).write.mode("append").partitionBy(SHARE).parquet(path)
 
 
-def replace_days(new: DataFrame, path: str, day: str, start: str, end: str) -> int:
-    """Rows of ``new`` replace all stored rows whose ``day`` lies from ``start`` to ``end``, also
-    where a day has no row any more."""
-    current = read_current(new.sparkSession, path)
-    if current is not None:
-        inside = F.col(day).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-        new = current.where(~F.coalesce(inside, F.lit(False))).select(*new.columns).unionByName(new)
-    return _write_version(new, path)
+def append_new(new: DataFrame, path: str, keys: Sequence[str], shares: int = SHARES) -> None:
+    """Append the rows whose key is not stored yet, one for each key (nulls equal nulls).
 
+    Only these rows are written, and only the keys in the folders they belong to are read.  Running
+    it again appends what is missing, if anything.
+    """
+    fresh = _shared_out(new.dropDuplicates(list(keys)), keys, shares)
+    stored = _stored_beside(fresh, path)
+    if stored is not None:
+        fresh = fresh.alias("l").join(stored.select(*keys).alias("r"), _same_key(keys), "left_anti")
+    _append(fresh, path)
 
-def append_new(new: DataFrame, path: str, keys: Sequence[str]) -> int:
-    """Append only rows whose key is not stored yet, so a restart never appends twice."""
-    spark = new.sparkSession
-    current = read_current(spark, path)
-    if current is None:
-        merged = new.dropDuplicates(list(keys))
-    else:
-        fresh = new.dropDuplicates(list(keys)).alias("l").join(
-            current.select(*keys).alias("r"), _null_safe_keys(keys), "left_anti")
-        merged = current.unionByName(fresh.select(*current.columns))
-    return _write_version(merged, path)
 
+def append_newer(new: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
+                 shares: int = SHARES) -> None:
+    """Append the newest row of each key, by ``order``, where it is newer than all stored ones.
+
+    Earlier rows stay as history; :func:`newest_rows` gives the current row of each key.  Batches in
+    any split and order, repeated or not, lead to the same current rows.
+    """
+    fresh = _shared_out(_newest(new, keys, order), keys, shares)
+    stored = _stored_beside(fresh, path)
+    if stored is not None:
+        at_least = F.struct(*[F.col(f"r.{o}") for o in order]) >= \
+            F.struct(*[F.col(f"l.{o}") for o in order])
+        fresh = fresh.alias("l").join(stored.select(*keys, *order).alias("r"),
+                                      _same_key(keys) & at_least, "left_anti")
+    _append(fresh, path)
 
-def local_path(path: str) -> str:
-    """``path`` without a ``file:`` scheme (for tests reading written files)."""
-    return path[len("file:"):] if path.startswith("file:") else os.path.abspath(path)
 
+def _newest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    row = F.max_by(F.struct(*df.columns), F.struct(*order))
+    return df.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(row.alias("__row")) \
+        .select("__row.*")
 
-def insert_select(spark: SparkSession, target_path: str, query: str) -> None:
-    """Run a SQL query over registered views and append its rows to the Parquet table at
-    ``target_path`` (the sink table of a declared pipeline)."""
-    spark.sql(query).write.mode("append").parquet(target_path)
+
+def newest_rows(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]
+                ) -> DataFrame:
+    """The current row of each key in a table written by :func:`append_newer`."""
+    return _newest(spark.read.parquet(path).drop(SHARE), keys, order)
+
+
+def replace_days(new: DataFrame, path: str, day: str, start: str, end: str) -> None:
+    """Rows of ``new`` replace all stored rows whose ``day`` lies from ``start`` to ``end``, also
+    where a day has no row any more.  Other days are neither read nor written; rows of ``new`` that
+    belong to one raise ``ValueError``.
+
+    ``new`` is computed twice, so pass a checkpointed frame where that is costly.
+    """
+    spark = new.sparkSession
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    filled = {r[0] for r in new.select(day).distinct().collect()}
+    if any(date is None or not first <= date <= last for date in filled):
+        raise ValueError(f"rows to store have a {day} outside {start} to {end}")
+    new.repartition(day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(day).parquet(path)
+    nothing = spark.createDataFrame([], new.drop(day).schema)
+    for i in range((last - first).days + 1):
+        date = first + dt.timedelta(days=i)
+        folder = f"{path.rstrip('/')}/{day}={date}"
+        if date not in filled and folder_exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+
+def declare_table(spark: SparkSession, name: str, columns: str, partition_by: Sequence[str] = ()
+                  ) -> None:
+    """Create the catalog table ``name`` with ``columns`` (as in ``CREATE TABLE``) if it is missing."""
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"OPTIONS (partitionOverwriteMode 'dynamic'){parts}")
+
+
+def insert_select(spark: SparkSession, table: str, query: str) -> None:
+    """Put the rows of a SQL query into a table of :func:`declare_table`, matched by column name.
+
+    They replace the partitions they fall into, or all rows of a table without partitions, so that
+    running the query again leaves the same rows.
+    """
+    spark.sql(query).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)

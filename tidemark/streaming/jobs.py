@@ -156,18 +156,17 @@ def behavior_ingest_stream_job(spark: SparkSession, source: str, valid_path: str
 
 def latest_url_stream_job(spark: SparkSession, source: str, target: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Merge each batch of visits into a table holding each visitor's latest visit.
+    """Keep each visitor's latest visit in the table ``target``; read it with
+    ``newest_rows(spark, target, ["user_name"], ["ts", "visit_id"])``.
 
-    A row is replaced only by a newer one (by ``(ts, visit_id)``), so replays and any split
-    into batches give the same table.
+    A batch writes only visits newer, by ``(ts, visit_id)``, than the stored ones of their visitor,
+    so replays and any split into batches give the same latest visits.
     """
     visits = read_table_stream(spark, source, "url_visits")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("user_name").agg(
-            F.max_by(F.struct("url", "ts", "visit_id"), F.struct("ts", "visit_id")).alias("r")
-        ).select("user_name", "r.url", "r.ts", "r.visit_id")
-        tables.upsert_latest(latest, target, ["user_name"], ["ts", "visit_id"])
+        tables.append_newer(batch.select("user_name", "url", "ts", "visit_id"), target,
+                            ["user_name"], ["ts", "visit_id"])
 
     return _start(visits.writeStream.foreachBatch(merge), checkpoint, trigger)
 
