@@ -29,7 +29,7 @@ from tidemark.llm import (
 LONG = " ".join(f"word{i % 997}" for i in range(30_000))
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (None, "no id here"), (5, LONG),
        (6, "a b  c\n\nd   e \x00 é漢🙂 <|endoftext|> 's 12½"), (7, "a b\x1f c")]
-CLASHING = "doc_id long, text string, id int, row int, key string, n_tokens string, size int, _extra int"
+CLASHING = "doc_id long, text string, id int, row int, key string, n_tokens string, size int, _key int"
 
 
 def read(path: str) -> bytes:
@@ -153,6 +153,27 @@ def test_quality_limits_follow_the_group(spark, odd):
     assert quality_rules.keep_good_texts(odd.limit(0)).count() == 0
 
 
+def test_word_length_is_judged_by_language(spark):
+    """Long words are usual in one language, also in a source with one text, and not in the other."""
+    rng = random.Random(3)
+
+    def text(letters: int) -> str:
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(letters + rng.randint(-1, 1)))
+                        for _ in range(60))
+
+    rows = [(i, text(5), "short", f"s{i % 3}") for i in range(90)] \
+        + [(100 + i, text(12), None, "s0") for i in range(90)] \
+        + [(200, text(12), None, "s9"), (201, text(12), "short", "s0"), (202, text(12), "short", "s9")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = quality_rules.judge(quality_rules.measure_texts(docs)).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {201, 202}
+    for lang in ("short", None):
+        lengths = sorted(r.word_length for r in judged if r.lang == lang)
+        limit = {r.max_word_length for r in judged if r.lang == lang}
+        median, lower = lengths[len(lengths) // 2], lengths[len(lengths) // 4]
+        assert all(abs(x - (median + 3 * (median - lower) + 1.5)) < 0.08 * median for x in limit)
+
+
 def story(rng: random.Random) -> list[str]:
     """A made-up title and up to twelve paragraphs."""
     def words(n: int) -> str:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import SPACE, checkpointed, in_order, read_table
+from tidemark.llm.common import SPACE, checkpointed, in_order, read_table, unused_name
 
 WEIGHTS = (5, 2, 1)
 REPEATS = 3
@@ -106,9 +106,9 @@ def mix_texts(df: DataFrame, id_col: str = "doc_id", source_col: str = "source",
                       word_count(text_col).alias("_size"))
     copies = mix_sources(sized, "_key", "_source", "_size").groupBy(F.col("id").alias("_key")) \
         .agg(F.round(F.avg("copies")).cast("int").alias("_copies")).filter("_copies > 0")
-    return df.withColumn("_key", key).join(copies, "_key") \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))) \
-        .drop("_key", "_copies", "_copy")
+    own, times, turn = (unused_name(df, name) for name in ("_key", "_copies", "_copy"))
+    return df.withColumn(own, key).join(copies.withColumnsRenamed({"_key": own, "_copies": times}), own) \
+        .withColumn(turn, F.explode(F.sequence(F.lit(1), times))).drop(own, times, turn)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import SPACE, checkpointed, read_table
+from tidemark.llm.common import SPACE, checkpointed, read_table, unused_name
 
 #: Measure -> how far above its group's usual value a document may always be.
-SLACK = {"symbol_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.4}
+SLACK = {"word_length": 1.5, "symbol_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.4}
 #: Spreads (median less lower quartile) that a document may be above the median, besides.
 SPREADS = 3
-#: Every group's sketch also counts this many documents spread like the whole corpus.
+#: Every group's sketch also counts this many documents spread like all of its language.
 SHARED_DOCS = 100
 #: Buckets of a sketch grow by this factor, so that a quantile is off by 1 % at most.
 GROWTH = 1.02
@@ -84,15 +84,18 @@ def limits(sketches: DataFrame, groups: Sequence[str], slack: dict[str, float])
 
     The limit is the median, plus a number of spreads below it, plus the slack: as it looks only
     at the lower half of the values, junk moves it little until it is most of a group. To steady
-    small groups, each sketch is merged with a fixed weight of the sketch of all groups.
+    small groups, each sketch is merged with a fixed weight of the sketch of all groups that share
+    its first column, the language: usual words are longer in one language than in another.
     """
     keys = [*groups, "measure"]
     exact = "decimal(38,0)"
-    whole = sketches.groupBy("measure", "bucket").agg(F.sum("n").alias("_all"))
-    docs = sketches.groupBy("measure").agg(F.sum("n").alias("_docs"))
-    merged = sketches.select(*keys).distinct().join(whole, "measure").join(docs, "measure") \
+    wide = ["_wide", "measure"]
+    sketches = sketches.withColumn("_wide", F.struct(F.lit(0), *groups[:1]))  # equal where null, too
+    whole = sketches.groupBy(*wide, "bucket").agg(F.sum("n").alias("_all"))
+    docs = sketches.groupBy(*wide).agg(F.sum("n").alias("_docs"))
+    merged = sketches.select(*keys, "_wide").distinct().join(whole, wide).join(docs, wide) \
         .select(*keys, "bucket", (F.col("_all") * SHARED_DOCS).cast(exact).alias("weight")) \
-        .unionByName(sketches.join(docs, "measure").select(
+        .unionByName(sketches.join(docs, wide).select(
             *keys, "bucket", (F.col("n").cast("decimal(19,0)") * F.col("_docs").cast("decimal(18,0)"))
             .cast(exact).alias("weight"))) \
         .groupBy(*keys, "bucket").agg(F.sum("weight").alias("weight"))
@@ -117,6 +120,7 @@ def judge(measured: DataFrame, groups: Sequence[str] = ("lang", "source"),
     """
     slack = slack or SLACK
     shares = measured.withColumns({
+        "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
         "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))})
@@ -136,9 +140,10 @@ def keep_good_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         df.select(key.alias("_key"), F.col(id_col).alias("_id"), *groups, F.col(text_col).alias("_text")),
         "_text").drop("_text"))
     good = judge(measured, groups).filter("kept").select("_key", "_id").distinct()
-    keyed = df.withColumn("_key", key)
-    return keyed.join(good, (keyed["_key"] == good["_key"]) & keyed[id_col].eqNullSafe(good["_id"]),
-                      "left_semi").drop("_key")
+    own = unused_name(df, "_key")
+    keyed = df.withColumn(own, key)
+    return keyed.join(good, (keyed[own] == good["_key"]) & keyed[id_col].eqNullSafe(good["_id"]),
+                      "left_semi").drop(own)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,5 +151,4 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents").select("doc_id", "lang", "source", "text")
     return judge(checkpointed(measure_texts(documents).drop("text"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "lang", "source", "symbol_share", "dup_line_share", "repeat_share",
-        *[f"max_{m}" for m in SLACK])
+        "base_failed", "kept", "lang", "source", *SLACK, *[f"max_{m}" for m in SLACK])

@@ -9,7 +9,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import checkpointed, map_arrow, read_table
+from tidemark.llm.common import checkpointed, map_arrow, read_table, unused_name
 from tidemark.llm.components import connected_components
 
 if TYPE_CHECKING:
@@ -204,13 +204,14 @@ def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "_key")).alias("_best"))
     chosen = best.select("_best.id", "_best._key") \
         .join(prints.groupBy("_key").agg(F.count("*").alias("_same")), "_key")
-    keyed = df.withColumn("_key", key)
+    own = unused_name(df, "_key")
+    keyed = df.withColumn(own, key)
 
     def among(rows: Column) -> DataFrame:
-        return keyed.join(chosen.filter(rows).select("_key"), "_key", "left_semi")
+        return keyed.join(chosen.filter(rows).select(F.col("_key").alias(own)), own, "left_semi")
 
     return among(F.col("_same") == 1) \
-        .unionByName(among(F.col("_same") > 1).dropDuplicates(["_key"])).drop("_key")
+        .unionByName(among(F.col("_same") > 1).dropDuplicates([own])).drop(own)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
