@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import previous_values, running_aggregates
+from tidemark.operators.scan import bucket_groups, previous_values, running_aggregates
+from tidemark.operators.text_counts import running_word_count
 
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 50),
@@ -16,13 +17,14 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows_strategy, st.booleans())
-def test_running_aggregates_equal_windows(spark, rows, inclusive):
+@given(rows_strategy, st.booleans(), st.sampled_from([(), (2,), (3, 2)]))
+def test_running_aggregates_equal_windows(spark, rows, inclusive, groups):
     data = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t long, id long, v long")
     aggs = {"s": ("sum", F.col("v")), "c": ("count", F.col("v")), "mx": ("max", F.col("v")),
             "mn": ("min", F.col("v"))}
-    got = running_aggregates(df, ["k"], ["t", "id"], F.floor(F.col("t") / 7), aggs, inclusive)
+    got = running_aggregates(df, ["k"], ["t", "id"], F.floor(F.col("t") / 7), aggs, inclusive,
+                             groups)
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, end)
     expected = df.select("id", F.sum("v").over(w).alias("s"), F.count("v").over(w).alias("c"),
@@ -32,6 +34,32 @@ def test_running_aggregates_equal_windows(spark, rows, inclusive):
     assert g == e
 
 
+def test_levels_follow_the_number_of_buckets():
+    assert [len(bucket_groups(n, 10)) for n in (0, 10, 11, 91, 92, 900)] == [0, 0, 1, 1, 2, 2]
+    for per_task in (2, 3, 10):
+        for first in range(30):
+            left = set(range(first, first + 200))
+            for size in bucket_groups(200, per_task):
+                assert max(sum(b // size == g for b in left) for g in {b // size for b in left}) <= per_task
+                left = {b // size for b in left}
+            assert len(left) <= per_task
+
+
+def test_running_word_count_over_many_levels(spark):
+    # ids with gaps and below 0; "a" stands in every text
+    texts = [(3 * i - 50, "a b\na" if i % 5 else None if i % 2 else "c a") for i in range(80)]
+    seen, expected = {}, set()
+    for doc_id, text in texts:
+        for line_no, line in enumerate((text or "").split("\n")):
+            for pos, word in enumerate(line.split()):
+                seen[word] = seen.get(word, 0) + 1
+                expected.add((doc_id, line_no, pos, word, seen[word]))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = running_word_count(docs, docs_per_bucket=2, buckets_per_task=4).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+    assert running_word_count(docs.limit(0)).count() == 0
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows_strategy)
 def test_previous_and_next_values_equal_lag_lead(spark, rows):

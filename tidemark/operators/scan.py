@@ -15,6 +15,9 @@ column).  Then:
 3. a window partitioned by ``(keys, bucket)`` gives the running value inside the bucket;
 4. the two are joined on ``(keys, bucket)`` and combined.
 
+Where a key may have more buckets than one task should hold, step 2 is such a scan itself, over
+groups of buckets, and so on (:func:`bucket_groups`).
+
 The big side is shuffled once, by ``(keys, bucket)``, which the window and the join share.
 Only sum, count, max and min are supported: they are the decomposable aggregates.
 """
@@ -56,9 +59,24 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
     return F.least(before, inside)
 
 
+def bucket_groups(buckets: int, per_task: int = 4096) -> list[int]:
+    """How many buckets, then groups of buckets, to put together until one task can hold the rest.
+
+    The levels follow the number of ``buckets`` a key may have: none up to ``per_task``, one up to
+    its square, and so on.
+    """
+    if per_task < 2:
+        raise ValueError("a task must hold two buckets at least")
+    sizes = []
+    while buckets > per_task:
+        sizes.append(per_task)
+        buckets = -(-(buckets - 1) // per_task) + 1  # the first group may begin before the buckets
+    return sizes
+
+
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                        bucket: Column, aggs: Mapping[str, tuple[str, Column]],
-                       inclusive: bool = True) -> DataFrame:
+                       inclusive: bool = True, groups: Sequence[int] = ()) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over the rows of the same key that
     come before the row in ``order`` (and the row itself when ``inclusive``).
 
@@ -66,9 +84,20 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     within a key.  ``aggs`` maps an output name to ``(kind, expression)`` with ``kind`` one of
     ``sum``, ``count``, ``max``, ``min``.  Nulls are skipped like in SQL aggregates; a sum or
     extreme over no non-null value is null, a count is 0.  Keys compare null-safe.
+
+    ``groups``, from :func:`bucket_groups`, splits the buckets of a key over several tasks; the
+    bucket must then be a whole number.
     """
+    plain, plain_keys = _plain_keys(df, keys)
+    return _scan(plain, plain_keys, order, bucket, aggs, inclusive, groups) \
+        .select(*df.columns, *aggs)
+
+
+def _scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,
+          aggs: Mapping[str, tuple[str, Column]], inclusive: bool, groups: Sequence[int]
+          ) -> DataFrame:
+    """:func:`running_aggregates` for keys that are never null."""
     columns = df.columns
-    df, keys = _plain_keys(df, keys)
     names = list(aggs)
     b = "__scan_bucket"
     value = {n: f"__scan_v{i}" for i, n in enumerate(names)}
@@ -81,10 +110,19 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
     totals = d.groupBy(*keys, b).agg(
         *[_PARTIAL[aggs[n][0]](value[n]).alias(total[n]) for n in names])
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    prior_tbl = totals.select(
-        *[F.col(k).alias(key_alias[k]) for k in keys], F.col(b).alias("__scan_b"),
-        *[_MERGE[aggs[n][0]](total[n]).over(earlier).alias(prior[n]) for n in names])
+    totals = totals.withColumnRenamed(b, "__scan_b")
+    if groups:
+        merged = {prior[n]: ("sum" if aggs[n][0] == "count" else aggs[n][0], F.col(total[n]))
+                  for n in names}
+        summed = _scan(totals, keys, ["__scan_b"], F.floor(F.col("__scan_b") / groups[0]), merged,
+                       False, groups[1:])
+    else:
+        earlier = Window.partitionBy(*keys).orderBy("__scan_b") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        summed = totals.select("*", *[_MERGE[aggs[n][0]](total[n]).over(earlier).alias(prior[n])
+                                      for n in names])
+    prior_tbl = summed.select(*[F.col(k).alias(key_alias[k]) for k in keys],
+                              F.col("__scan_b").alias("__scan_at"), *prior.values())
 
     frame_end = Window.currentRow if inclusive else -1
     within = (Window.partitionBy(*keys, b).orderBy(*order)
@@ -92,13 +130,12 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     d = d.select("*", *[_PARTIAL[aggs[n][0]](value[n]).over(within).alias(inner[n])
                         for n in names])
 
-    cond = [F.col(b) == F.col("__scan_b")]
+    cond = [F.col(b) == F.col("__scan_at")]
     cond += [F.col(k) == F.col(key_alias[k]) for k in keys]
     joined = d.join(prior_tbl, on=cond, how="left")
-    out = joined.select(
+    return joined.select(
         *columns,
         *[_combine(aggs[n][0], F.col(prior[n]), F.col(inner[n])).alias(n) for n in names])
-    return out
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,

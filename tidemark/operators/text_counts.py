@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import line_tokens, lines
-from tidemark.operators.scan import running_aggregates
+from tidemark.operators.scan import bucket_groups, running_aggregates
 
 DOCS_PER_BUCKET = 256
 
@@ -24,16 +24,21 @@ def word_count(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def running_word_count(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                       docs_per_bucket: int = DOCS_PER_BUCKET) -> DataFrame:
+                       docs_per_bucket: int = DOCS_PER_BUCKET,
+                       buckets_per_task: int = 4096) -> DataFrame:
     """Per occurrence, occurrences of the same word so far in ``(doc_id, line_no, pos)`` order.
 
-    Frequent words are not sent to one task: the running count is a two-level scan over
-    buckets of ``docs_per_bucket`` consecutive document ids.
+    Frequent words are not sent to one task: the running count is a scan over buckets of
+    ``docs_per_bucket`` consecutive document ids, with as many levels as it takes for no task to
+    hold more than ``buckets_per_task`` buckets of a word.  The range of ids is read first.
     """
+    first, last = df.agg(F.min(doc_id), F.max(doc_id)).first()
+    buckets = 0 if first is None else last // docs_per_bucket - first // docs_per_bucket + 1
     tokens = tokenize(df, text, keep=(doc_id,))
     bucket: Column = F.floor(F.col(doc_id) / F.lit(docs_per_bucket)).cast("long")
     out = running_aggregates(tokens, ["word"], [doc_id, "line_no", "pos"], bucket,
-                             {"cnt": ("count", F.lit(1))})
+                             {"cnt": ("count", F.lit(1))},
+                             groups=bucket_groups(buckets, buckets_per_task))
     return out.select(doc_id, "line_no", "pos", "word", F.col("cnt").cast("long"))
 
 
