@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from conftest import assert_same_rows
+from tidemark.operators import custom as runners
 from tidemark.plans import custom, sensors
 
 
@@ -52,3 +57,57 @@ def test_writer_receipts_cover_every_row(spark, sf001):
     assert sum(r.rows for r in receipts) == spark.read.parquet(
         f"{sf001}/url_visits.parquet").count()
     assert all(len(r.receipt) == 64 for r in receipts)
+
+
+@pytest.fixture()
+def small_batches(spark):
+    """Python sees four rows at a time, so that groups begin, go on and end across batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 4)
+    yield
+    spark.conf.set(setting, before)
+
+
+def _key_and(*names):
+    return StructType([StructField("k", StringType()), *[StructField(n, LongType()) for n in names]])
+
+
+def test_windows_longer_than_a_batch_are_whole(spark, small_batches):
+    sizes = {"a": 1, "b": 23, None: 9, "c": 4, "d": 8, "e": 2}
+    rows = [(k, i) for k, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, i long").withColumn("ts", F.timestamp_seconds("i"))
+
+    def summary(key, group):
+        yield key[0], len(group), int(group["i"].is_monotonic_increasing and group["i"].nunique())
+
+    got = runners.process_window(df, ["k"], "ts", "1 hour", summary, _key_and("n", "in_order"))
+    assert {r.k: (r.n, r.in_order) for r in got.collect()} == {k: (n, n) for k, n in sizes.items()}
+    assert runners.process_window(df.limit(0), ["k"], "ts", "1 hour", summary,
+                                  _key_and("n", "in_order")).count() == 0
+
+
+def test_pairwise_reduce_merges_the_parts_of_each_key(spark, small_batches):
+    df = spark.range(0, 200, numPartitions=7).selectExpr(
+        "CASE WHEN id % 3 > 0 THEN concat('k', id % 3) END AS k", "id * 37 % 101 AS v")
+    got = runners.reduce_by_key(df, ["k"], "v", max, _key_and("v"))
+    assert_same_rows(got, df.groupBy("k").agg(F.max("v").alias("v")).toPandas())
+
+
+def test_custom_writer_gets_every_row_in_batches(spark, tmp_dir, small_batches):
+    class LineWriter:
+        """Writes its partition's ids to one file, a line for each batch."""
+
+        def __init__(self, folder, partition):
+            self.file = open(os.path.join(folder, str(partition)), "w", encoding="utf-8")
+
+        def write(self, batch):
+            self.file.write(" ".join(map(str, batch["id"])) + "\n")
+
+        def close(self):
+            self.file.close()
+
+    runners.write_custom(spark.range(0, 30, numPartitions=3), lambda part: LineWriter(tmp_dir, part))
+    lines = [line.split() for name in os.listdir(tmp_dir) for line in open(os.path.join(tmp_dir, name))]
+    assert sorted(int(i) for line in lines for i in line) == list(range(30))
+    assert max(map(len, lines)) == 4 and len(lines) == 9

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.grouped import apply_sorted_groups
+from tidemark.operators.grouped import Fold, apply_sorted_groups, fold_sorted_groups
 
 
 def map_with_setup(df: DataFrame, setup: Callable[[], Any],
@@ -86,17 +86,21 @@ def custom_aggregate(df: DataFrame, keys: Sequence[str], create: Callable[[], An
         if accs:
             yield flush()
 
-    partials = df.mapInPandas(fold, partial_schema)
-    names = [f.name for f in schema.fields]
+    class Merge(Fold):
+        """Merges the partial accumulators of one key after another."""
+
+        def start(self, key: tuple) -> None:
+            self.key, self.parts = key, 0
+
+        def step(self, row: dict) -> None:
+            part = pickle.loads(row["__acc"])
+            self.acc = merge(self.acc, part) if self.parts else part
+            self.parts += 1
 
-    def finish(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for blob in pdf["__acc"]:
-            part = pickle.loads(blob)
-            acc = part if acc is None else merge(acc, part)
-        return pd.DataFrame([(*key, *result(acc))], columns=names)
+        def finish(self) -> Iterable[tuple]:
+            yield (*self.key, *result(self.acc))
 
-    return partials.groupBy(*keys).applyInPandas(finish, schema)
+    return fold_sorted_groups(df.mapInPandas(fold, partial_schema), keys, [], Merge, schema)
 
 
 def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str,
@@ -237,13 +241,6 @@ def hand_to_writer(df: DataFrame, make_writer: Callable[[int], Any]) -> DataFram
 
 
 def write_custom(df: DataFrame, make_writer: Callable[[int], Any]) -> None:
-    """Hand a finished result to a user writer, one writer per partition (an action)."""
-    from pyspark import TaskContext
-
-    def run(rows: Iterable) -> None:
-        writer = make_writer(TaskContext.get().partitionId())
-        for row in rows:
-            writer.write(pd.DataFrame([row.asDict()]))
-        writer.close()
-
-    df.foreachPartition(run)
+    """Hand a result to a user writer as :func:`hand_to_writer` does, and drop the receipts (an
+    action)."""
+    hand_to_writer(df, make_writer).write.format("noop").mode("overwrite").save()

@@ -43,18 +43,23 @@ def apply_sorted_groups(df: DataFrame, groups: Sequence[str], order: Sequence[st
         return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
+        open_group: list[pd.DataFrame] = []  # its parts are put together once, when it ends
         for batch in batches:
-            if carry is not None and len(carry):
-                batch = pd.concat([carry, batch], ignore_index=True)
-            ids = batch.groupby(groups, sort=False, dropna=False).ngroup()
-            last = ids.iloc[-1]
-            carry = batch[ids == last]
-            rows = apply(batch[ids != last])
+            if batch.empty:
+                continue
+            before = [part[groups].tail(1) for part in open_group[-1:]]
+            ids = pd.concat([*before, batch[groups]], ignore_index=True) \
+                .groupby(groups, sort=False, dropna=False).ngroup().to_numpy()
+            if open_group and ids[0] == ids[-1]:
+                open_group.append(batch)
+                continue
+            ended = ids[len(before):] != ids[-1]
+            rows = apply(pd.concat([*open_group, batch[ended]], ignore_index=True))
+            open_group = [batch[~ended]]
             if rows:
                 yield _frame(rows, names, schema)
-        if carry is not None and len(carry):
-            rows = apply(carry)
+        if open_group:
+            rows = apply(pd.concat(open_group, ignore_index=True))
             if rows:
                 yield _frame(rows, names, schema)
 
