@@ -20,7 +20,7 @@ from tidemark.operators.windows import sliding_counts
 from tidemark.plans import behavior
 from tidemark.plans import visits as visit_plans
 from tidemark.sinks import tables
-from tidemark.sources.tables import SCHEMAS, read_table_stream
+from tidemark.sources.tables import SCHEMAS, read_table, read_table_stream
 from tidemark.streaming import jobs, windows
 
 
@@ -430,3 +430,52 @@ def test_log_word_count_stream_per_batch(spark, data_root, tmp_dir):
     expected = word_count(logs.select(decode_utf8("body").alias("text")))
     assert_same_rows(total.select("word", F.col("cnt").cast("long").alias("cnt")),
                      expected.toPandas())
+
+
+def _future_visit(table, visit_id):
+    """One made-up visit far after the month, which closes every earlier window of its feed."""
+    when = dt.datetime(2027, 6, 1, tzinfo=dt.timezone.utc)
+    row = {**table.slice(0, 1).to_pylist()[0], "visit_id": visit_id, "ts": when, "arrival_ts": when}
+    return pa.Table.from_pylist([row], schema=table.schema)
+
+
+def test_merged_streams_wait_for_the_slower_one(spark, data_root, tmp_dir):
+    base = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(f"{base}/url_visits.parquet")
+    feeds = [os.path.join(tmp_dir, name) for name in ("web", "app")]
+    for i, feed in enumerate(feeds):
+        os.makedirs(feed)
+        _write(table.filter(pc.equal(pc.bit_wise_and(table["visit_id"], 1), i)),
+               os.path.join(feed, "part-000.parquet"))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+
+    def count():
+        merged = jobs.union_event_streams(*[read_table_stream(spark, f, "url_visits") for f in feeds])
+        _run(merged.groupBy(F.window("ts", "1 hour").alias("w")).count().writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        return {r.w.start: r["count"] for r in spark.read.parquet(out).collect()}
+
+    expected = {r.w.start: r["count"] for r in read_table(spark, base, "url_visits")
+                .groupBy(F.window("ts", "1 hour").alias("w")).count().collect() if r.w is not None}
+    first = count()
+    assert first.items() < expected.items()
+    _write(_future_visit(table, 10**12), os.path.join(feeds[0], "part-001.parquet"))
+    assert count() == first
+    for i, feed in enumerate(feeds):
+        _write(_future_visit(table, 10**12 + 1 + i), os.path.join(feed, f"part-{2 - i:03d}.parquet"))
+    assert count() == expected
+
+
+def test_resumed_stream_writes_each_row_once(spark, data_root, tmp_dir):
+    base = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tmp_dir, "src")
+    table = _slices(spark, base, "url_visits", ["visit_id"], 1, src)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    for i in range(3):
+        query = jobs.run_resumable(read_table_stream(spark, src, "url_visits"), out, ckpt, "1 second")
+        query.processAllAvailable()
+        query.stop()
+        assert query.exception() is None
+        ids = sorted(r.visit_id for r in spark.read.parquet(out).select("visit_id").collect())
+        assert ids == sorted([*table["visit_id"].to_pylist(), *range(10**12, 10**12 + i)])
+        _write(_future_visit(table, 10**12 + i), os.path.join(src, f"part-{i + 1:03d}.parquet"))

@@ -257,7 +257,8 @@ def as_event_table(df: DataFrame, name: str, columns: dict[str, str], time_col:
 def union_event_streams(*dfs: DataFrame, ts: str = "ts", delay: str = "0 seconds"
                         ) -> DataFrame:
     """Merge same-shaped feeds, each with its own watermark; the merged feed advances at the
-    pace of its slowest input (Spark's default ``multipleWatermarkPolicy=min``)."""
+    pace of its slowest input (Spark's default ``multipleWatermarkPolicy=min``).  After a restart
+    it waits until each input has brought a row again."""
     marked = [d.withWatermark(ts, delay) for d in dfs]
     out = marked[0]
     for d in marked[1:]:
