@@ -60,6 +60,17 @@ def test_running_word_count_over_many_levels(spark):
     assert running_word_count(docs.limit(0)).count() == 0
 
 
+def test_running_word_count_moves_texts_and_not_tokens(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a"), (1, "a  \n  \n\na"), (1, "a"),
+                                  (900, "a"), (901, None)], "doc_id long, text string")
+    counted = running_word_count(docs)
+    assert sorted(r.cnt for r in counted.where("word = 'a'").collect()) == [1, 2, 3, 4, 5, 6]
+    assert {(r.doc_id, r.word, r.cnt) for r in counted.where("doc_id = 900 or word = ''").collect()} \
+        == {(900, "a", 6), (1, "", 1)}
+    after_split = counted._jdf.queryExecution().executedPlan().toString().split("posexplode")[0]
+    assert "Window" in after_split and "Exchange" not in after_split
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows_strategy)
 def test_previous_and_next_values_equal_lag_lead(spark, rows):

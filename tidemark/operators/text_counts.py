@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import line_tokens, lines
 from tidemark.operators.scan import bucket_groups, running_aggregates
 
 DOCS_PER_BUCKET = 256
+#: Bytes of text whose words one task sorts at once.
+TEXT_PER_TASK = 16 << 20
 
 
 def tokenize(df: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -28,18 +30,53 @@ def running_word_count(df: DataFrame, doc_id: str = "doc_id", text: str = "text"
                        buckets_per_task: int = 4096) -> DataFrame:
     """Per occurrence, occurrences of the same word so far in ``(doc_id, line_no, pos)`` order.
 
-    Frequent words are not sent to one task: the running count is a scan over buckets of
-    ``docs_per_bucket`` consecutive document ids, with as many levels as it takes for no task to
-    hold more than ``buckets_per_task`` buckets of a word.  The range of ids is read first.
+    Frequent words are not sent to one task: the documents are dealt out by buckets of
+    ``docs_per_bucket`` consecutive ids, and each bucket gets one more row per word, with the
+    word's count in all earlier buckets.  So texts move between tasks as they are, not as one row
+    per token.  The earlier counts are a scan with as many levels as it takes for no task to hold
+    more than ``buckets_per_task`` buckets of a word.  The range of ids and the size of all texts
+    are read first.
     """
-    first, last = df.agg(F.min(doc_id), F.max(doc_id)).first()
+    first, last, size = df.agg(F.min(doc_id), F.max(doc_id), F.sum(F.octet_length(text))).first()
     buckets = 0 if first is None else last // docs_per_bucket - first // docs_per_bucket + 1
-    tokens = tokenize(df, text, keep=(doc_id,))
-    bucket: Column = F.floor(F.col(doc_id) / F.lit(docs_per_bucket)).cast("long")
-    out = running_aggregates(tokens, ["word"], [doc_id, "line_no", "pos"], bucket,
-                             {"cnt": ("count", F.lit(1))},
-                             groups=bucket_groups(buckets, buckets_per_task))
-    return out.select(doc_id, "line_no", "pos", "word", F.col("cnt").cast("long"))
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                -(-(size or 0) // TEXT_PER_TASK))
+    bucket = F.floor(F.col(doc_id) / F.lit(docs_per_bucket)).cast("long").alias("__bucket")
+    docs = df.where(F.col(text).isNotNull()).select(
+        bucket, F.col(doc_id).alias("__id"), F.col(text).alias("__text"))
+    totals = tokenize(docs, "__text", keep=("__bucket",)).groupBy("word", "__bucket") \
+        .agg(F.count(F.lit(1)).alias("__n"))
+    earlier = _earlier_counts(totals, bucket_groups(buckets, buckets_per_task))
+
+    # A row of earlier counts has no id, so that it comes before the words of its bucket.
+    dealt = docs.unionByName(earlier, allowMissingColumns=True).repartition(tasks, "__bucket")
+    per_line = dealt.select("__bucket", "__id", "word", "__before",
+                            F.posexplode_outer(lines("__text")).alias("line_no", "__line"))
+    tokens = per_line.select(
+        "__bucket", "__id", "word", "__before", "line_no",
+        F.posexplode_outer(line_tokens(F.col("__line"))).alias("pos", "__token")) \
+        .where(F.col("pos").isNotNull() | F.col("__before").isNotNull()) \
+        .select("__bucket", "__id", "line_no", "pos", "__before",
+                F.coalesce("__token", "word").alias("word"))
+    so_far = Window.partitionBy("__bucket", "word").orderBy("__id", "line_no", "pos") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = tokens.withColumn("cnt", F.sum(F.coalesce("__before", F.lit(1))).over(so_far))
+    return counted.where(F.col("__before").isNull()) \
+        .select(F.col("__id").alias(doc_id), "line_no", "pos", "word", "cnt")
+
+
+def _earlier_counts(totals: DataFrame, groups: list[int]) -> DataFrame:
+    """``word, __bucket, __before``: the sum of ``__n`` over the word's earlier buckets, if any."""
+    if groups:
+        summed = running_aggregates(totals, ["word"], ["__bucket"],
+                                    F.floor(F.col("__bucket") / groups[0]),
+                                    {"__before": ("sum", F.col("__n"))}, inclusive=False,
+                                    groups=groups[1:])
+    else:
+        before = Window.partitionBy("word").orderBy("__bucket") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        summed = totals.withColumn("__before", F.sum("__n").over(before))
+    return summed.where(F.col("__before").isNotNull()).select("word", "__bucket", "__before")
 
 
 def batch_word_count(df: DataFrame, batch_ts: str, text: Column, every_us: int) -> DataFrame:
