@@ -18,6 +18,7 @@ from tidemark.operators.patterns import alert_streaks, match_sequence_wide, next
     payment_timeout
 from tidemark.operators.quality import Rule, run_checks, store_metrics, violations
 from tidemark.operators.stays import merge_stays
+from tidemark.operators.windows import sliding_counts
 from tidemark.plans.visits import early_window_counts
 
 T0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -254,3 +255,22 @@ def test_quality_rules_and_store(spark):
     again = store_metrics(m, m.where(F.col("dt") == d2).withColumn("value_max", F.lit(1e9)))
     assert again.count() == m.count()
     assert again.where((F.col("dt") == d2) & (F.col("value_max") == 1e9)).count() == 4
+
+
+def test_sliding_counts_write_windows_without_gathering_them(spark):
+    # (item, second, the second after which windows count it): overlaps, pauses, a null item
+    rows = [(k, t, after) for k in (1, 2, None) for t, after in
+            [(0, None), (3, 14), (9, None), (10, 25), (10, None), (31, 33), (200, None), (210, 900)]]
+    df = spark.createDataFrame(rows, "item long, t long, after long") \
+        .withColumn("ts", F.timestamp_seconds("t"))
+    got = sliding_counts(df, ["item"], size="20 seconds", slide="5 seconds",
+                         counted_after_us=F.col("after") * 1_000_000)
+    expected = {}
+    for item, t, after in rows:
+        for end in range(t - t % 5 + 5, t - t % 5 + 25, 5):
+            if after is None or end > after:
+                expected[item, end] = expected.get((item, end), 0) + 1
+    found = got.select("item", F.unix_seconds("window_end").alias("end"), "cnt").collect()
+    assert len(found) == len(expected) and {(r.item, r.end): r.cnt for r in found} == expected
+    after_windows = got._jdf.queryExecution().executedPlan().toString().split("explode(sequence")[0]
+    assert "Aggregate" not in after_windows and "Exchange" not in after_windows

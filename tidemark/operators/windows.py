@@ -1,15 +1,15 @@
 """Event-time and arrival-time window aggregates.
 
-Sliding windows are counted pane by pane: rows are first counted per ``slide``-wide pane,
-and only those partial counts are fanned out to the ``size / slide`` windows that contain the
-pane.  The fan-out therefore multiplies aggregated groups, never input rows.
+Sliding windows are counted pane by pane: rows are first counted per ``slide``-wide pane.  Each
+pane then changes the running count of its key twice, where its first window starts to count it
+and after its last one.  So neither rows nor panes are multiplied by the number of windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import duration_us, floor_us, from_micros, micros
@@ -45,12 +45,9 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str = "ts", size: str
                .where(F.col("__first") <= F.col("__last"))
                .groupBy(*keys, "__first", "__last").agg(F.sum("__w").alias("__n")))
     if slide_us == size_us:
-        ends = panes.select(*keys, F.col("__first").alias("__end"), "__n")
+        counts = panes.groupBy(*keys, F.col("__first").alias("__end")).agg(F.sum("__n").alias(out))
     else:
-        ends = panes.select(
-            *keys, "__n",
-            F.explode(F.sequence("__first", "__last", F.lit(slide_us))).alias("__end"))
-    counts = ends.groupBy(*keys, "__end").agg(F.sum("__n").alias(out))
+        counts = _counts_between_changes(panes, keys, slide_us, out)
     return counts.select(
         *keys,
         from_micros(F.col("__end") - F.lit(size_us)).alias("window_start"),
@@ -58,6 +55,28 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str = "ts", size: str
         F.col(out))
 
 
+def _counts_between_changes(panes: DataFrame, keys: Sequence[str], slide_us: int, out: str
+                            ) -> DataFrame:
+    """``keys..., __end, out`` for panes that count in all windows from ``__first`` to ``__last``.
+
+    A pane raises the key's count at its first window and lowers it after its last one.  Between
+    two such changes the count stays, so that the windows are written out one after the other and
+    none has to be kept in memory.
+    """
+    changes = panes.select(*keys, F.inline(F.array(
+        F.struct(F.col("__first").alias("__at"), F.col("__n").alias("__change")),
+        F.struct((F.col("__last") + F.lit(slide_us)).alias("__at"),
+                 (-F.col("__n")).alias("__change")))))
+    along = Window.partitionBy(*keys).orderBy("__at")
+    running = changes.select(
+        *keys, "__at", F.lead("__at").over(along).alias("__next"),
+        F.sum("__change").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .alias(out))
+    return running.where((F.col(out) > 0) & (F.col("__next") > F.col("__at"))).select(
+        *keys, out, F.explode(F.sequence("__at", F.col("__next") - F.lit(slide_us),
+                                         F.lit(slide_us))).alias("__end"))
+
+
 def tumbling_counts(df: DataFrame, keys: Sequence[str], ts: str = "ts", size: str = "5 seconds",
                     out: str = "cnt") -> DataFrame:
     """Rows per key and epoch-aligned tumbling window of ``ts``: ``keys, window_start,
