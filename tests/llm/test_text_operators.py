@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,7 @@ from tidemark.llm import (
     token_files,
     vector_search,
 )
+from tidemark.llm.common import map_arrow
 
 #: Made-up rows: null, empty, blank, repeated and long texts, repeated rows, clashing columns.
 LONG = " ".join(f"word{i % 997}" for i in range(30_000))
@@ -77,6 +79,27 @@ def test_encoding_equals_the_library_and_decodes_back(odd):
     assert Counter((r.doc_id, r.text) for r in back) == Counter((i, t or "") for i, t in ODD)
 
 
+def test_encoder_keeps_little_memory_for_many_different_words():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(3000)]  # made up
+    codec = bpe.Codec(bpe.Vocabulary(read("byte_bpe_50k.json")))
+    tracemalloc.start()
+    try:
+        for start in range(0, len(words), 1000):
+            list(codec.encode([" ".join(words[start:start + 1000])]))
+        assert tracemalloc.get_traced_memory()[0] < 10e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_large_batches_are_mapped_in_parts(spark):
+    def run(batch):
+        return [[batch.num_rows] * batch.num_rows]
+
+    rows = map_arrow(spark.range(0, 25, 1, 1), run, "n long", rows=10).collect()
+    assert [(r.id, r.n) for r in rows] == [(i, 10 if i < 20 else 5) for i in range(25)]
+
+
 def test_grammar_blocks_decode_at_random_places():
     rng = np.random.default_rng(0)
     for _ in range(300):

@@ -18,8 +18,12 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: A white-space run less its last character, where another word follows: one word of its own.
 BLANK = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUN = re.compile(f"([{BLANK}]{{2,}}(?=[{BLANK}][^{BLANK}])|[{BLANK}]{{2,}}\\Z)")
-KEPT_WORDS = 400_000
-KEPT_NODES = 1_500_000
+#: What a worker keeps for later texts: about 70 and 20 MB.
+KEPT_PARTS = 400_000
+KEPT_PAIRS = 200_000
+#: Characters and rows that are encoded at once.
+HELD = 2_000_000
+ROWS = 1_000
 
 
 def byte_signs() -> dict[str, int]:
@@ -84,48 +88,54 @@ class PrefixTrie:
     that of a shorter one plus a last token, and there is exactly one token for which the two
     last tokens may stand side by side, that is, for which merging their bytes gives the same
     two tokens again. A node thus follows from the nodes above it, and is worked out once for
-    all words below it. Words are inserted in sorted order, so that nodes are made depth first.
+    all words below it. Words are given in sorted order, so that the trie is walked depth first;
+    only the nodes on the path to the last word are kept.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.clear()
-
-    def clear(self) -> None:
-        self.pairs.clear()
-        self.children: dict[int, int] = {}
-        self.last: list[int] = [-1]
+        self.pairs: dict[int, bool] = {}
+        self.word = b""
+        self.path = [-1]
 
     def encode(self, word: bytes) -> list[int]:
-        children, last, path, node = self.children, self.last, [0], 0
-        for depth, byte in enumerate(word, 1):
-            key = node << 8 | byte
-            if (below := children.get(key)) is None:
-                last.append(self.last_token(word, depth, path))
-                children[key] = below = len(last) - 1
-            path.append(node := below)
+        path, texts = self.path, self.vocabulary.texts
+        shared = shared_bytes(self.word, word)
+        self.word = b""  # in case a byte has no token
+        del path[shared + 1:]
+        for depth in range(shared + 1, len(word) + 1):
+            path.append(self.last_token(word, depth))
+        self.word = word
         ids, end = [], len(word)
         while end:
-            ids.append(token := last[path[end]])
-            end -= len(self.vocabulary.texts[token])
+            ids.append(token := path[end])
+            end -= len(texts[token])
         return ids[::-1]
 
-    def last_token(self, word: bytes, depth: int, path: list[int]) -> int:
-        ids, last, pairs = self.vocabulary.ids, self.last, self.pairs
+    def last_token(self, word: bytes, depth: int) -> int:
+        ids, path, pairs = self.vocabulary.ids, self.path, self.pairs
         for start in range(max(0, depth - self.vocabulary.longest), depth):
             if (token := ids.get(word[start:depth])) is None:
                 continue
             if not start:
                 return token
-            pair = last[path[start]], token
+            pair = path[start] << 32 | token
             if (fits := pairs.get(pair)) is None:
-                pairs[pair] = fits = self.vocabulary.stay_apart(*pair)
+                if len(pairs) >= KEPT_PAIRS:
+                    pairs.clear()
+                pairs[pair] = fits = self.vocabulary.stay_apart(path[start], token)
             if fits:
                 return token
         raise ValueError(f"the vocabulary has no token for byte {word[depth - 1]}")
 
 
+def shared_bytes(a: bytes, b: bytes) -> int:
+    """Length of the longest common prefix."""
+    n = min(len(a), len(b))
+    differ = int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])
+    return n - (differ.bit_length() + 7 >> 3)
+
+
 def pack(ids: list[int]) -> bytes:
     """``ids`` as little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -148,8 +158,6 @@ class Codec:
 
     def through_trie(self, parts: list[str]) -> Iterable[bytes]:
         """The packed ids of each part; each distinct word in them is encoded once."""
-        if len(self.trie.last) > KEPT_NODES:
-            self.trie.clear()
         split = [[p] if RUN.fullmatch(p) else self.words.findall(p) for p in parts]
         words = sorted({w for ws in split for w in ws})
         packed = {w: pack(self.trie.encode(w.encode())) for w in words}
@@ -178,9 +186,9 @@ class Codec:
         return parts
 
     def learn(self, parts: set[str]) -> None:
-        """Encode the parts not seen yet."""
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+        """Encode the parts not seen yet. Of too many known ones, those in ``parts`` stay."""
+        if len(self.known) > KEPT_PARTS:
+            self.known = {p: self.known[p] for p in parts if p in self.known}
         self.known.update((t, pack([i])) for t, i in self.vocabulary.special.items())
         new = list(parts.difference(self.known))
         self.known.update(zip(new, self.encode_parts(new), strict=True))
@@ -192,7 +200,7 @@ class Codec:
         for text in texts:
             held.append(self.cut(text))
             size += len(text)
-            if size > 2_000_000:
+            if size > HELD:
                 yield from self.finish(held)
                 held, size = [], 0
         yield from self.finish(held)
@@ -266,7 +274,7 @@ def with_codec(df: DataFrame, vocabulary: bytes, text_col: str, fill: Callable,
         texts = (t.as_py() or "" for t in batch.column(text_col))
         return fill(codec, list(codec.encode(texts)))
 
-    return map_arrow(df, run, added, drop=[text_col])
+    return map_arrow(df, run, added, drop=[text_col], rows=ROWS)
 
 
 def document_encodings(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None,

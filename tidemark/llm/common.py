@@ -92,10 +92,12 @@ def per_process(key: tuple, build: Callable[[], Any]) -> Any:
 
 
 def map_arrow(df: DataFrame, fn: Callable[[pa.RecordBatch], Sequence[Any]],
-              added: str, drop: Sequence[str] = ()) -> DataFrame:
+              added: str, drop: Sequence[str] = (), rows: int | None = None) -> DataFrame:
     """Append the columns ``added`` (a DDL string) that ``fn`` computes from each Arrow batch.
 
     Input columns in ``drop``, and those named like an added column, are left out of the result.
+    With ``rows``, larger batches are handed to ``fn`` in parts of that many rows, for results
+    that take much more memory than the input.
     """
     new = T.StructType.fromDDL(added)
     kept = [f for f in df.schema.fields if f.name not in {*drop, *new.names}]
@@ -106,7 +108,9 @@ def map_arrow(df: DataFrame, fn: Callable[[pa.RecordBatch], Sequence[Any]],
         from pyspark.sql.pandas.types import to_arrow_schema
 
         target = to_arrow_schema(schema)
-        for batch in batches:
+        parts = batches if rows is None else (
+            b.slice(start, rows) for b in batches for start in range(0, b.num_rows, rows))
+        for batch in parts:
             made = fn(batch)
             columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
             columns += [x if isinstance(x, pa.Array) else pa.array(x, target.field(f.name).type)
