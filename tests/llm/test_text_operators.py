@@ -92,6 +92,40 @@ def test_encoder_keeps_little_memory_for_many_different_words():
         tracemalloc.stop()
 
 
+def test_encoder_looks_up_few_tokens_for_each_letter():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+        def __contains__(self, key):
+            self.lookups += 1
+            return super().__contains__(key)
+
+    rng = random.Random(4)
+    words = sorted("".join(rng.choices("aeinst", k=12)).encode() for _ in range(3000))  # made up
+    vocabulary = bpe.Vocabulary(read("byte_bpe_50k.json"))
+    trie = bpe.PrefixTrie(vocabulary)
+    vocabulary.ids = ids = Counted(vocabulary.ids)
+    for word in words:
+        trie.encode(word)
+    assert ids.lookups < 12 * len(words)
+
+
+def test_encoder_may_forget_what_it_learnt(monkeypatch):
+    from tokenizers import Tokenizer
+
+    vocabulary = read("byte_bpe_50k.json")
+    monkeypatch.setattr(bpe, "KEPT_PAIRS", 5)
+    monkeypatch.setattr(bpe, "KEPT_STEPS", 5)
+    texts = random_texts(500, seed=5)
+    wanted = Tokenizer.from_str(vocabulary.decode()).encode_batch(texts, add_special_tokens=False)
+    packed = bpe.Codec(bpe.Vocabulary(vocabulary)).encode(texts)
+    assert [np.frombuffer(p, "<u4").tolist() for p in packed] == [e.ids for e in wanted]
+
+
 def test_large_batches_are_mapped_in_parts(spark):
     def run(batch):
         return [[batch.num_rows] * batch.num_rows]

@@ -18,9 +18,10 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: A white-space run less its last character, where another word follows: one word of its own.
 BLANK = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUN = re.compile(f"([{BLANK}]{{2,}}(?=[{BLANK}][^{BLANK}])|[{BLANK}]{{2,}}\\Z)")
-#: What a worker keeps for later texts: about 70 and 20 MB.
+#: What a worker keeps for later texts: about 70, 20 and 20 MB.
 KEPT_PARTS = 400_000
 KEPT_PAIRS = 200_000
+KEPT_STEPS = 200_000
 #: Characters and rows that are encoded at once.
 HELD = 2_000_000
 ROWS = 1_000
@@ -90,43 +91,73 @@ class PrefixTrie:
     two tokens again. A node thus follows from the nodes above it, and is worked out once for
     all words below it. Words are given in sorted order, so that the trie is walked depth first;
     only the nodes on the path to the last word are kept.
+
+    A node also holds its tail, the longest end of the prefix with which some token begins. All
+    tokens that may come last are ends of the tail, and the next tail follows from it and the
+    next byte. Tails are numbered; there are no more of them than beginnings of tokens.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.begun = {t[:n] for t in vocabulary.ids for n in range(len(t) + 1)}
+        self.numbers = {b"": 0}
+        self.tails = [b""]
+        self.ends: list[tuple[tuple[int, int], ...]] = [()]
+        self.next_tails: dict[int, int] = {}
         self.pairs: dict[int, bool] = {}
         self.word = b""
-        self.path = [-1]
+        self.path = [(-1, 0, 0)]
 
     def encode(self, word: bytes) -> list[int]:
-        path, texts = self.path, self.vocabulary.texts
-        shared = shared_bytes(self.word, word)
+        path, ends, next_tails, pairs = self.path, self.ends, self.next_tails, self.pairs
+        depth = shared_bytes(self.word, word)
         self.word = b""  # in case a byte has no token
-        del path[shared + 1:]
-        for depth in range(shared + 1, len(word) + 1):
-            path.append(self.last_token(word, depth))
+        del path[depth + 1:]
+        tail = path[depth][2]
+        for byte in word[depth:]:
+            depth += 1
+            step = tail << 8 | byte
+            if (tail := next_tails.get(step)) is None:
+                tail = self.next_tail(step)
+            for token, size in ends[tail]:
+                if size == depth:
+                    break
+                pair = path[depth - size][0] << 32 | token
+                if (fits := pairs.get(pair)) is None:
+                    fits = self.stay_apart(pair)
+                if fits:
+                    break
+            else:
+                raise ValueError(f"the vocabulary has no token for byte {byte}")
+            path.append((token, depth - size, tail))
         self.word = word
-        ids, end = [], len(word)
-        while end:
-            ids.append(token := path[end])
-            end -= len(texts[token])
-        return ids[::-1]
-
-    def last_token(self, word: bytes, depth: int) -> int:
-        ids, path, pairs = self.vocabulary.ids, self.path, self.pairs
-        for start in range(max(0, depth - self.vocabulary.longest), depth):
-            if (token := ids.get(word[start:depth])) is None:
-                continue
-            if not start:
-                return token
-            pair = path[start] << 32 | token
-            if (fits := pairs.get(pair)) is None:
-                if len(pairs) >= KEPT_PAIRS:
-                    pairs.clear()
-                pairs[pair] = fits = self.vocabulary.stay_apart(path[start], token)
-            if fits:
-                return token
-        raise ValueError(f"the vocabulary has no token for byte {word[depth - 1]}")
+        ids = []
+        while depth:
+            token, depth, _ = path[depth]
+            ids.append(token)
+        ids.reverse()
+        return ids
+
+    def next_tail(self, step: int) -> int:
+        """The number of the tail that follows a tail and a byte, ``step`` in one number."""
+        ids, tail = self.vocabulary.ids, self.tails[step >> 8] + bytes([step & 255])
+        while tail not in self.begun:
+            tail = tail[1:]
+        if (number := self.numbers.get(tail)) is None:
+            self.numbers[tail] = number = len(self.tails)
+            self.tails.append(tail)
+            self.ends.append(tuple((ids[tail[i:]], len(tail) - i) for i in range(len(tail))
+                                   if tail[i:] in ids))
+        if len(self.next_tails) >= KEPT_STEPS:
+            self.next_tails.clear()
+        self.next_tails[step] = number
+        return number
+
+    def stay_apart(self, pair: int) -> bool:
+        if len(self.pairs) >= KEPT_PAIRS:
+            self.pairs.clear()
+        self.pairs[pair] = fits = self.vocabulary.stay_apart(pair >> 32, pair & 0xFFFFFFFF)
+        return fits
 
 
 def shared_bytes(a: bytes, b: bytes) -> int:
