@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import text_counts
 from tidemark.operators.scan import bucket_groups, previous_values, running_aggregates
 from tidemark.operators.text_counts import running_word_count
 
@@ -71,6 +72,21 @@ def test_running_word_count_moves_texts_and_not_tokens(spark):
     assert "Window" in after_split and "Exchange" not in after_split
 
 
+def test_running_word_count_moves_texts_once_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(text_counts, "TEXT_PER_TASK", 100)
+    texts = spark.range(-600, 600, 3).select(F.col("id").cast("int").alias("doc_id"),
+                                             F.lit("a b a").alias("text"))
+    counted = running_word_count(texts)
+    assert {(r.doc_id, r.pos, r.cnt) for r in counted.where("word = 'a'").collect()} == \
+        {(i, 2 * k, 2 * n + k + 1) for n, i in enumerate(range(-600, 600, 3)) for k in (0, 1)}
+    assert dict(counted.dtypes)["doc_id"] == "int"
+    plan = counted._jdf.queryExecution().executedPlan()
+    counted.collect()
+    final = plan.toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final                 # one exchange of texts for both readers
+    assert "hashpartitioning(word" in final and ", 20), REPARTITION_BY_NUM" in final
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows_strategy)
 def test_previous_and_next_values_equal_lag_lead(spark, rows):

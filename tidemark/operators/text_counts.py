running_word_count: count the words of a bucket where its texts are

Symptom: running_word_count spilled to disk, and on 0.51 GB of documents it was stopped for taking over 2.3 GB of disk.
Evidence: a task sorted the words of 16 MB of text at once, and the counts per word and bucket moved three times between tasks. With six tasks in a 1.5 GB heap, 0.10 GB of documents spilled 643 MB to disk.
Fix: texts move once, in shares of 4 MB, and both the totals and the running counts read that one exchange; the earlier counts are dealt over as many tasks as the texts.
Effect: at 1 GB of input CPU 1870 -> 1568 s, shuffle 5.65 -> 3.95 GB, spill 0.35 -> 0.00 GB, read 2.91 -> 1.94 GB, longest task 45 -> 6 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 12618 -> 10430 s, shuffle 45.31 -> 39.29 GB, spill 5.77 -> 0.00 GB, read 17.67 -> 11.78 GB, longest task 65 -> 15 s, peak JVM execution memory of a task 839 -> 675 MB; with hot keys, at 1 GB of input CPU 458 -> 454 s, shuffle 1.11 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -9,8 +9,8 @@ from tidemark.functions.text import line_tokens, lines
 from tidemark.operators.scan import bucket_groups, running_aggregates
 
 DOCS_PER_BUCKET = 256
-#: Bytes of text whose words one task sorts at once.
-TEXT_PER_TASK = 16 << 20
+#: Bytes of text whose words one task sorts at once; a sorted word takes many times its own bytes.
+TEXT_PER_TASK = 4 << 20
 
 
 def tokenize(df: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -33,40 +33,42 @@ def running_word_count(df: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Frequent words are not sent to one task: the documents are dealt out by buckets of
     ``docs_per_bucket`` consecutive ids, and each bucket gets one more row per word, with the
     word's count in all earlier buckets.  So texts move between tasks as they are, not as one row
-    per token.  The earlier counts are a scan with as many levels as it takes for no task to hold
-    more than ``buckets_per_task`` buckets of a word.  The range of ids and the size of all texts
-    are read first.
+    per token, and they move once: a bucket's words are counted where its texts are.  The earlier
+    counts are a scan with as many levels as it takes for no task to hold more than
+    ``buckets_per_task`` buckets of a word.  The range of ids and the size of all texts are read
+    first.
     """
     first, last, size = df.agg(F.min(doc_id), F.max(doc_id), F.sum(F.octet_length(text))).first()
     buckets = 0 if first is None else last // docs_per_bucket - first // docs_per_bucket + 1
     tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                 -(-(size or 0) // TEXT_PER_TASK))
-    bucket = F.floor(F.col(doc_id) / F.lit(docs_per_bucket)).cast("long").alias("__bucket")
-    docs = df.where(F.col(text).isNotNull()).select(
-        bucket, F.col(doc_id).alias("__id"), F.col(text).alias("__text"))
-    totals = tokenize(docs, "__text", keep=("__bucket",)).groupBy("word", "__bucket") \
-        .agg(F.count(F.lit(1)).alias("__n"))
-    earlier = _earlier_counts(totals, bucket_groups(buckets, buckets_per_task))
-
-    # A row of earlier counts has no id, so that it comes before the words of its bucket.
-    dealt = docs.unionByName(earlier, allowMissingColumns=True).repartition(tasks, "__bucket")
-    per_line = dealt.select("__bucket", "__id", "word", "__before",
-                            F.posexplode_outer(lines("__text")).alias("line_no", "__line"))
-    tokens = per_line.select(
-        "__bucket", "__id", "word", "__before", "line_no",
-        F.posexplode_outer(line_tokens(F.col("__line"))).alias("pos", "__token")) \
-        .where(F.col("pos").isNotNull() | F.col("__before").isNotNull()) \
-        .select("__bucket", "__id", "line_no", "pos", "__before",
-                F.coalesce("__token", "word").alias("word"))
-    so_far = Window.partitionBy("__bucket", "word").orderBy("__id", "line_no", "pos") \
+    bucket = F.expr(f"__id div {docs_per_bucket}")
+    dealt = df.where(F.col(text).isNotNull()) \
+        .select(F.col(doc_id).alias("__id"), F.col(text).alias("__text")).repartition(tasks, bucket)
+    # An id is its bucket and its place in it: both readers of the texts then need the same columns,
+    # so that they share one exchange, and the bucket alone says where a row is.
+    docs = dealt.select(bucket.alias("__bucket"), (F.col("__id") % docs_per_bucket).alias("__place"),
+                        "__text")
+    tokens = tokenize(docs, "__text", keep=("__bucket", "__place"))
+    totals = tokens.groupBy("word", "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = _earlier_counts(totals, bucket_groups(buckets, buckets_per_task), tasks) \
+        .repartition(tasks, "__bucket")
+
+    # A row of earlier counts has no place, so that it comes before the words of its bucket.
+    so_far = Window.partitionBy("word", "__bucket").orderBy("__place", "line_no", "pos") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = tokens.withColumn("cnt", F.sum(F.coalesce("__before", F.lit(1))).over(so_far))
+    counted = tokens.unionByName(earlier, allowMissingColumns=True) \
+        .withColumn("cnt", F.sum(F.coalesce("__before", F.lit(1))).over(so_far))
+    whole_id = (F.col("__bucket") * docs_per_bucket + F.col("__place")).cast(df.schema[doc_id].dataType)
     return counted.where(F.col("__before").isNull()) \
-        .select(F.col("__id").alias(doc_id), "line_no", "pos", "word", "cnt")
+        .select(whole_id.alias(doc_id), "line_no", "pos", "word", "cnt")
 
 
-def _earlier_counts(totals: DataFrame, groups: list[int]) -> DataFrame:
-    """``word, __bucket, __before``: the sum of ``__n`` over the word's earlier buckets, if any."""
+def _earlier_counts(totals: DataFrame, groups: list[int], tasks: int) -> DataFrame:
+    """``word, __bucket, __before``: the sum of ``__n`` over the word's earlier buckets, if any.
+
+    Without ``groups`` the words are dealt over ``tasks``.
+    """
     if groups:
         summed = running_aggregates(totals, ["word"], ["__bucket"],
                                     F.floor(F.col("__bucket") / groups[0]),
@@ -75,7 +77,8 @@ def _earlier_counts(totals: DataFrame, groups: list[int]) -> DataFrame:
     else:
         before = Window.partitionBy("word").orderBy("__bucket") \
             .rowsBetween(Window.unboundedPreceding, -1)
-        summed = totals.withColumn("__before", F.sum("__n").over(before))
+        summed = totals.repartition(tasks, "word") \
+            .withColumn("__before", F.sum("__n").over(before))
     return summed.where(F.col("__before").isNotNull()).select("word", "__bucket", "__before")
 
 
