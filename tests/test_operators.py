@@ -107,6 +107,24 @@ def test_control_filter(spark):
                                    "id long, url string, ts timestamp")
     got = sorted(r.id for r in filter_by_control(events, controls, "url").collect())
     assert got == [2, 4, 6]
+    # a control without a time always holds; without controls the value stays the initial one
+    timeless = controls.union(spark.createDataFrame([(3, "x", None)], controls.schema))
+    assert sorted(r.id for r in filter_by_control(events, timeless, "url").collect()) == [1, 2, 3, 4, 6]
+    assert [r.id for r in filter_by_control(events, controls.limit(0), "url").collect()] == [6]
+
+
+def test_control_filter_compares_an_event_with_few_ranges(spark):
+    # one value set again and again, at uneven times: "x" from each even control to the next one
+    times = [i * i for i in range(300)]
+    controls = spark.createDataFrame([(i, "y" if i % 2 else "x", at(t)) for i, t in enumerate(times)],
+                                     "control_id long, target string, ts timestamp")
+    events = spark.range(-5, times[-1] + 5).select(
+        "id", F.lit("x").alias("url"), F.timestamp_seconds(F.col("id") + int(at(0).timestamp())).alias("ts"))
+    kept = filter_by_control(events, controls, "url")
+    assert {r.id for r in kept.collect()} == \
+        {t for start, end in zip(times[::2], times[1::2]) for t in range(start, end)}
+    keys = kept._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")[1].split("\n")[0]
+    assert "(__slot" in keys
 
 
 def test_timed_gate(spark):

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import duration_us, floor_us, from_micros, micros
 from tidemark.operators.scan import running_aggregates
 
+#: Few enough to compare an event with each, enough that a range seldom lies in two slots.
+CONTROLS_PER_SLOT = 8
+
 
 def _index(us: Column, width: int) -> Column:
     """Exact bucket number of epoch microseconds ``us`` for buckets of ``width``."""
@@ -124,17 +127,31 @@ def filter_by_control(events: DataFrame, controls: DataFrame, col: str, value: s
                       initial: str = "") -> DataFrame:
     """Keep events whose ``col`` equals the control value in force at the event's ``ts``.
 
-    The ranges table has one row per control; the join is an equi-join on the value, so the
-    events are never shuffled when adaptive execution broadcasts the (measured) small side.
+    The ranges table has about one row per control.  It is joined on the value and on slots of
+    time that hold a few controls each, so that an event meets the ranges of its slot and not all
+    that ever had its value.  The events are never shuffled when adaptive execution broadcasts the
+    (measured) small side.  The times of the controls are read first, for the width of the slots.
     """
-    ranges = control_ranges(controls, value, control_ts, tie, initial)
+    us = micros(control_ts)
+    first, last, timed, timeless = controls.agg(
+        F.min(us), F.max(us), F.count(us), F.count_if(us.isNull())).first()
+    first, last = first or 0, last or 0
+    # A control without a time holds in every slot, so the more there are, the fewer slots.
+    width = (last - first) // max(timed // (CONTROLS_PER_SLOT * (1 + timeless)), 1) + 1
+
+    def slot(time: Column) -> Column:
+        """Slot of a time; before the first control it is the first one, after the last the last."""
+        return _index(F.greatest(F.least(time, F.lit(last)), F.lit(first)), width)
+
     t = micros(ts)
-    cond = (F.col(col) == F.col("__cv")) & \
+    cond = (F.col(col) == F.col("__cv")) & (F.col("__slot") == F.col("__in")) & \
         (F.col("__from").isNull() | (F.col("__from") <= t)) & \
         (F.col("__to").isNull() | (t < F.col("__to")))
-    r = ranges.select(F.col(value).alias("__cv"), F.col("valid_from_us").alias("__from"),
-                      F.col("valid_to_us").alias("__to"))
-    return events.join(r, cond, "left_semi")
+    slots = F.sequence(slot(F.coalesce("valid_from_us", F.lit(first))), slot(F.col("valid_to_us")))
+    r = control_ranges(controls, value, control_ts, tie, initial).select(
+        F.col(value).alias("__cv"), F.col("valid_from_us").alias("__from"),
+        F.col("valid_to_us").alias("__to"), F.explode(slots).alias("__in"))
+    return events.withColumn("__slot", slot(t)).join(r, cond, "left_semi").select(*events.columns)
 
 
 def timed_gate(events: DataFrame, switches: DataFrame, key: str, event_id: str,
