@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 from collections import Counter
 
-from tidemark.plans import behavior, logs, quality, sensors
+import pytest
+
+from tidemark.plans import behavior, logs, quality, reports, sensors
+from tidemark.sources.tables import SCHEMAS
 
 
 def _logs(spark, base):
@@ -134,3 +138,32 @@ def test_metric_history_rerun(spark, sf001):
             day != dt.date(2026, 11, 15)
         want = first[key].value_max * (2 if doubled else 1)
         assert row.value_max == want and row.value == first[key].value
+
+
+@pytest.mark.parametrize("gap", [30, 400])
+def test_user_sessions_brute_force(spark, tmp_dir, gap):
+    # many actions are a whole number of half hours apart, so that sessions end at the gap exactly,
+    # and user 1 never pauses for longer than that
+    chance, day = random.Random(7), dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    minutes = [(1, m) for m in range(0, 4000, 30)] + [
+        (chance.choice([2, 3, None]), chance.choice([30 * chance.randrange(130), chance.random() * 4000]))
+        for _ in range(260)]
+    rows = [(seq, user, chance.choice([None, 1, 2, 3]), None, chance.choice(["pv", "buy", "cart", None]),
+             day + dt.timedelta(minutes=m), day) for seq, (user, m) in enumerate(minutes)]
+    rows += [rows[200], (len(rows), 2, 1, None, "pv", None, day)]
+    spark.createDataFrame(rows, SCHEMAS["user_behavior"]).write.parquet(f"{tmp_dir}/user_behavior.parquet")
+
+    sessions = []
+    for row in sorted((r for r in rows if r[5]), key=lambda r: (r[1] or 0, r[5])):
+        last = sessions[-1][-1] if sessions else None
+        if last and last[1] == row[1] and row[5] - last[5] <= dt.timedelta(minutes=gap):
+            sessions[-1].append(row)
+        else:
+            sessions.append([row])
+    expected = Counter(
+        (s[0][1], s[0][5], s[-1][5], len(s), sum(r[4] == "pv" for r in s), sum(r[4] == "buy" for r in s),
+         len({r[2] for r in s} - {None})) for s in sessions)
+    got = Counter((r.user_id, r.session_start.astimezone(dt.timezone.utc),
+                   r.session_end.astimezone(dt.timezone.utc), r.actions, r.views, r.purchases, r["items"])
+                  for r in reports.user_sessions(spark, tmp_dir, f"{gap} minutes").collect())
+    assert got == expected

@@ -3,6 +3,8 @@ job sends raw input rows through a single-partition exchange."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tidemark.plans import behavior, logins, orders, quality, reports, sensors, visits
@@ -46,6 +48,11 @@ def test_sessions_are_not_merged_or_held_in_one_task(spark, sf001):
     assert "MergingSessions" not in plan and "collect_set" not in plan
 
 
+def test_most_sessions_are_summed_up_where_their_actions_were_dealt_to(spark, sf001):
+    plan = _plan(reports.user_sessions(spark, sf001))
+    assert re.match(r" hashpartitioning\(user_id#\w+, part#", plan.split("Exchange", 1)[1])
+
+
 def test_quality_reads_only_needed_days(spark, sf001):
     plan = _plan(quality.null_count_metric(spark, sf001))
     assert "PushedFilters: [IsNotNull(dt), GreaterThanOrEqual(dt,2026-11-01)" in plan

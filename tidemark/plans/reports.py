user_sessions: sum up sessions where a user's actions already are

Symptom: user_sessions shuffled 671 MB and read 714 MB back for 2.6 million actions, which take 0.05 GB.
Evidence: every action went through two ordered scans and a distinct count, each with its own shuffles, although few sessions reach from one part of the day into the next. The scans' tables per user and hour were almost as long as the input.
Fix: actions are dealt out by user and six hours of a day, and sessions that cannot reach beyond these are summed up there with windows. Only the actions of other sessions still go through the scans, so a user who never pauses is split by the hour as before.
Effect: at 1 GB of input CPU 1032 -> 677 s, shuffle 7.20 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.58 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 3670 -> 2603 s, shuffle 43.73 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.45 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 403 -> 503 MB; with hot keys, at 1 GB of input CPU 1139 -> 760 s, shuffle 7.17 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.57 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_us, from_micros, micros, utc_date
@@ -14,6 +14,8 @@ from tidemark.plans.stays import merged_stays
 from tidemark.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
+#: Part of a day whose actions of one user are read in one task; few sessions reach beyond it.
+PART_US = 6 * HOUR_US
 FUNNEL = {"views": "pv", "carts": "cart", "favourites": "fav", "purchases": "buy"}
 
 
@@ -70,22 +72,59 @@ def user_retention_daily(spark: SparkSession, base: str) -> DataFrame:
 def user_sessions(spark: SparkSession, base: str, gap: str = "30 minutes") -> DataFrame:
     """One row for each run of a user's actions that are at most ``gap`` apart.
 
-    The start of its session is brought to every action by ordered scans, so that neither a busy
-    user nor a session without end is held in one task.
+    The actions are dealt out by user and part of a day, and a session that cannot reach beyond its
+    part is summed up there.  Only to the actions of other sessions do ordered scans bring the start
+    of their session, so that neither a busy user nor a session without end is held in one task.
     """
     actions = read_table(spark, base, "user_behavior").where(F.col("ts").isNotNull()) \
         .select("user_id", "ts", "seq", "behavior", "item_id")
+    pause = F.expr(f"INTERVAL {gap}")
+    parts = _sessions_in_parts(actions, pause)
+    totals = {"session_end": F.max("ts"), "actions": F.count(F.lit(1)),
+              "views": F.count_if(F.col("behavior") == "pv"),
+              "purchases": F.count_if(F.col("behavior") == "buy")}
+
+    # The last action by item has seen all items of its session; a missing item is none.
+    by_item = Window.partitionBy("user_id", "part", "session_start").orderBy("item_id")
+    session = by_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    missing = F.max(F.col("item_id").isNull().cast("int")).over(session)
+    inside = parts.where(~F.col("reaches_out")).select(
+        "user_id", "session_start", *[total.over(session).alias(name) for name, total in totals.items()],
+        (F.dense_rank().over(by_item) - missing).cast("long").alias("items"),
+        F.row_number().over(by_item).alias("place")).where("place = actions").drop("place")
+
     hour = floor_us(micros("ts"), HOUR_US)
-    before = previous_values(actions, ["user_id"], ["ts", "seq"], hour, ["ts"])
-    resumed = F.col("prev_ts") + F.expr(f"INTERVAL {gap}") >= F.col("ts")
-    starts = F.when(~F.coalesce(resumed, F.lit(False)), F.col("ts"))
-    return running_aggregates(before, ["user_id"], ["ts", "seq"], hour,
-                              {"session_start": ("max", starts)}) \
+    before = previous_values(parts.where("reaches_out").select(*actions.columns), ["user_id"],
+                             ["ts", "seq"], hour, ["ts"])
+    across = running_aggregates(before, ["user_id"], ["ts", "seq"], hour,
+                                {"session_start": ("max", _session_start("prev_ts", pause))}) \
         .groupBy("user_id", "session_start").agg(
-            F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("actions"),
-            F.count_if(F.col("behavior") == "pv").alias("views"),
-            F.count_if(F.col("behavior") == "buy").alias("purchases"),
+            *[total.alias(name) for name, total in totals.items()],
             F.count_distinct("item_id").alias("items"))
+    return inside.unionByName(across)
+
+
+def _session_start(before: str, pause: Column) -> Column:
+    """``ts`` of an action that begins a session, given the time of the user's action before it."""
+    return F.when(~F.coalesce(F.col(before) + pause >= F.col("ts"), F.lit(False)), F.col("ts"))
+
+
+def _sessions_in_parts(actions: DataFrame, pause: Column) -> DataFrame:
+    """Add ``part``, the ``session_start`` as seen within it, and ``reaches_out``: whether actions of
+    another part may belong to the session."""
+    # Without a filter on the part, Spark adds one for some readers, and deals out the actions twice.
+    parts = actions.withColumn("part", floor_us(micros("ts"), PART_US)).where("part IS NOT NULL")
+    in_part = Window.partitionBy("user_id", "part").orderBy("ts", "seq")
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = _session_start("before", pause)
+    from_before = F.col("session_start") < from_micros(F.col("part")) + pause
+    is_last = F.col("session_start") == F.col("last_start")
+    into_next = is_last & (F.col("last_ts") + pause >= from_micros(F.col("part") + PART_US))
+    return parts.withColumn("before", F.lag("ts").over(in_part)).select(
+        *parts.columns, F.max(start).over(so_far).alias("session_start"),
+        F.max(start).over(whole).alias("last_start"), F.max("ts").over(whole).alias("last_ts")) \
+        .select(*parts.columns, "session_start", (from_before | into_next).alias("reaches_out"))
 
 
 ITEM_FUNNEL_DAILY_SQL = """
